@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 
 def month_start(year: int, month: int) -> dt.date:
     return dt.date(year, month, 1)
@@ -40,3 +43,13 @@ def as_date(value: dt.date | str) -> dt.date:
 
 def start_of(day: dt.date) -> dt.datetime:
     return dt.datetime(day.year, day.month, day.day)
+
+
+def micros_between(start: str, end: str) -> Column:
+    """Microseconds from column ``start`` to column ``end`` (wall-clock times)."""
+    return F.expr(f"timestampdiff(MICROSECOND, `{start}`, `{end}`)")
+
+
+def seconds_between(start: str, end: str) -> Column:
+    """Seconds from ``start`` to ``end`` as a double with microsecond fraction."""
+    return micros_between(start, end) / F.lit(1_000_000.0)

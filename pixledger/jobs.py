@@ -9,14 +9,16 @@ reporting day fixed by ``as_of``; the clock is never read.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pixledger.functions.dates import month_bounds
 from pixledger.operators.filters import Filters
 from pixledger.operators.ledger import build_ledger
-from pixledger.plans import balances, cards, charts, facets, statement
+from pixledger.plans import activity, balances, cards, changes, charts, facets, quality, sketches, statement
 from pixledger.sources.tables import Sources, read_parquet_sources
+from pixledger.sources.workspace import new_folder
 
 AS_OF = dt.date(2024, 6, 15)
 
@@ -174,3 +176,123 @@ def net_position_job(spark: SparkSession, source_dir: str, merchant: str | None
 
 def balance_reconciliation_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return balances.balance_reconciliation(_sources(spark, source_dir))
+
+
+# --- data quality -----------------------------------------------------------
+
+def validate_sources_job(spark: SparkSession, source_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Check the sources; offending rows go to a quarantine folder (a new one by default)."""
+    folder = quarantine_dir or new_folder(spark, "quarantine")
+    return quality.validate_sources(_sources(spark, source_dir), folder)
+
+
+def net_consistency_check_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.net_consistency_check(_sources(spark, source_dir))
+
+
+def duplicate_withdrawals_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.duplicate_withdrawals(_sources(spark, source_dir))
+
+
+def orphan_transactions_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.orphan_transactions(_sources(spark, source_dir))
+
+
+def status_mix_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.status_mix(_sources(spark, source_dir))
+
+
+def late_charges_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.late_charges(_sources(spark, source_dir))
+
+
+# --- activity and operations ------------------------------------------------
+
+def merchant_monthly_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.merchant_monthly_summary(_sources(spark, source_dir))
+
+
+def monthly_fee_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.monthly_fee_revenue(_sources(spark, source_dir))
+
+
+def settlement_latency_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.settlement_latency(_sources(spark, source_dir))
+
+
+def open_charge_aging_job(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return activity.open_charge_aging(_sources(spark, source_dir), as_of)
+
+
+def expiry_rate_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.expiry_rate(_sources(spark, source_dir))
+
+
+def dormant_merchants_job(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return activity.dormant_merchants(_sources(spark, source_dir), as_of)
+
+
+def merchant_activity_span_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.merchant_activity_span(_sources(spark, source_dir))
+
+
+def stuck_withdrawals_job(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF,
+                          min_days: int = 3) -> DataFrame:
+    return activity.stuck_withdrawals(_sources(spark, source_dir), as_of, min_days)
+
+
+def inactive_merchant_activity_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.inactive_merchant_activity(_sources(spark, source_dir))
+
+
+def large_transactions_job(spark: SparkSession, source_dir: str,
+                           threshold: Decimal = Decimal("50000.00")) -> DataFrame:
+    return activity.large_transactions(_sources(spark, source_dir), threshold)
+
+
+def rolling_volume_7d_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.rolling_volume_7d(_sources(spark, source_dir))
+
+
+def hourly_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.hourly_profile(_sources(spark, source_dir))
+
+
+def weekday_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.weekday_profile(_sources(spark, source_dir))
+
+
+def merchant_fee_rate_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.merchant_fee_rate(_sources(spark, source_dir))
+
+
+def status_transitions_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.status_transitions(read_parquet_sources(spark, source_dir))
+
+
+def namesake_groups_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.namesake_groups(_sources(spark, source_dir))
+
+
+def message_search_job(spark: SparkSession, source_dir: str, term: str = "pedido") -> DataFrame:
+    return activity.message_search(_sources(spark, source_dir), term)
+
+
+# --- sketches -----------------------------------------------------------------
+
+def approx_ticket_quantiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.approx_ticket_quantiles(_sources(spark, source_dir))
+
+
+def approx_latency_quantiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.approx_latency_quantiles(_sources(spark, source_dir))
+
+
+def approx_active_merchants_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.approx_active_merchants(_sources(spark, source_dir))
+
+
+# --- change log ---------------------------------------------------------------
+
+def apply_charge_updates_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return changes.charges_after_updates(read_parquet_sources(spark, source_dir))
