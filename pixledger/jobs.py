@@ -16,8 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pixledger.functions.dates import month_bounds
 from pixledger.operators.filters import Filters
 from pixledger.operators.ledger import build_ledger
-from pixledger.plans import activity, balances, cards, changes, charts, facets, quality, sketches, statement
-from pixledger.sources.tables import Sources, read_parquet_sources
+from pixledger.plans import (activity, balances, cards, changes, charts, facets, models, quality, sketches,
+                             statement)
+from pixledger.sources import export, ingest, snapshot
+from pixledger.streaming import jobs as streams
+from pixledger.sources.tables import Sources, read_parquet_sources, read_table, table_path
 from pixledger.sources.workspace import new_folder
 
 AS_OF = dt.date(2024, 6, 15)
@@ -296,3 +299,107 @@ def approx_active_merchants_job(spark: SparkSession, source_dir: str) -> DataFra
 
 def apply_charge_updates_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return changes.charges_after_updates(read_parquet_sources(spark, source_dir))
+
+
+# --- storage: ingest, snapshots, incremental refresh, export --------------------
+
+def ingest_sources_job(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Store the five source tables as typed Parquet; row counts per table."""
+    return ingest.ingest_parquet(spark, source_dir, target or new_folder(spark, "ingest"))
+
+
+def refresh_snapshot_job(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild the ledger as a new published version; returns the current version."""
+    root = root or new_folder(spark, "snapshots")
+    snapshot.refresh_snapshot(spark, _sources(spark, source_dir), root)
+    return snapshot.current_snapshot(spark, root)
+
+
+def incremental_ledger_refresh_job(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Apply new status changes to the stored ledger under ``root``."""
+    root = root or new_folder(spark, "incremental")
+    return snapshot.incremental_ledger_refresh(spark, read_parquet_sources(spark, source_dir), root)
+
+
+def statement_csv_export_job(spark: SparkSession, source_dir: str, start: dt.date | None = None,
+                             end: dt.date | None = None, merchant: str | None = None,
+                             as_of: dt.date = AS_OF, export_root: str | None = None) -> DataFrame:
+    """Write the period's statement lines as CSV and return the rows read back."""
+    start, end = _period(as_of, start, end)
+    lines = statement_lines_job(spark, source_dir, start, end, merchant, as_of)
+    path = export.export_path(export_root or new_folder(spark, "exports"), start, end, merchant)
+    export.write_statement_csv(lines, path)
+    return export.read_statement_csv(spark, path)
+
+
+# --- streaming ------------------------------------------------------------------
+
+UNTIL_CAUGHT_UP = {"availableNow": True}
+
+
+def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = new_folder(spark, f"streams/{name}")
+    return f"{root}/checkpoint", f"{root}/table"
+
+
+def _stream(spark: SparkSession, source_dir: str, table: str):
+    return streams.read_stream(spark, table_path(source_dir, table), table)
+
+
+def stream_daily_flows_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    checkpoint, table = _stream_folders(spark, "daily_flows")
+    q = streams.start_daily_flows(_stream(spark, source_dir, "charges"), _stream(spark, source_dir, "withdrawals"),
+                                  read_table(spark, source_dir, "merchants"), checkpoint, table, UNTIL_CAUGHT_UP)
+    q.awaitTermination()
+    return streams.read_daily_flows(spark, table)
+
+
+def stream_charge_status_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    checkpoint, table = _stream_folders(spark, "charge_status")
+    q = streams.start_charge_status(_stream(spark, source_dir, "charge_updates"), checkpoint, table, UNTIL_CAUGHT_UP)
+    q.awaitTermination()
+    return streams.read_charge_status(spark, table)
+
+
+def stream_today_cash_in_job(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    checkpoint, table = _stream_folders(spark, "today_cash_in")
+    q = streams.start_today_cash_in(_stream(spark, source_dir, "charges"), read_table(spark, source_dir, "merchants"),
+                                    read_table(spark, source_dir, "balances"), as_of, checkpoint, table,
+                                    UNTIL_CAUGHT_UP)
+    q.awaitTermination()
+    return streams.read_today_cash_in(spark, table)
+
+
+def stream_hourly_volume_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    checkpoint, table = _stream_folders(spark, "hourly_volume")
+    q = streams.start_hourly_volume(_stream(spark, source_dir, "charges"), checkpoint, table, UNTIL_CAUGHT_UP)
+    q.awaitTermination()
+    return streams.read_hourly_volume(spark, table)
+
+
+def stream_hourly_volume_watermark_job(spark: SparkSession, source_dir: str,
+                                       allowed_lateness: str = "2 hours") -> DataFrame:
+    checkpoint, table = _stream_folders(spark, "hourly_volume_watermarked")
+    q = streams.start_hourly_volume_watermarked(_stream(spark, source_dir, "charges"), checkpoint, table,
+                                                UNTIL_CAUGHT_UP, allowed_lateness)
+    q.awaitTermination()
+    return streams.read_hourly_volume(spark, table)
+
+
+def stream_merchant_totals_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    checkpoint, table = _stream_folders(spark, "merchant_totals")
+    q = streams.start_merchant_totals(_stream(spark, source_dir, "charges"), _stream(spark, source_dir, "withdrawals"),
+                                      checkpoint, table, UNTIL_CAUGHT_UP)
+    q.awaitTermination()
+    return streams.read_merchant_totals(spark, table)
+
+
+# --- models ---------------------------------------------------------------------
+
+def expiry_prediction_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.expiry_prediction(_sources(spark, source_dir))
+
+
+def volume_forecast_job(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF,
+                        horizon_days: int = 28) -> DataFrame:
+    return models.volume_forecast(_sources(spark, source_dir), as_of, horizon_days)
