@@ -208,3 +208,35 @@ NEGATIVE_BALANCE_DAYS_SQL = _statement_sql() + """
 SELECT merchant_name, event_date, net_in, net_out, running_balance
 FROM statement WHERE running_balance < 0
 """
+
+
+def _brl_sql(value: str, digits: int) -> str:
+    if digits == 0:
+        return f"translate(format('{{:,}}', CAST({value} AS BIGINT)), ',', '.')"
+    return f"translate(format('{{:,.{digits}f}}', {value}), ',.', '.,')"
+
+
+_LINE_SQL = (
+    ("Empresa:", "COALESCE(merchant_name, '')", False),
+    ("Cash-In:", "strftime(event_date, '%d/%m/%Y')", False),
+    ("Recebido Cash-In", _brl_sql("amount_in", 2), False),
+    ("Qtd. Cash-In", _brl_sql("count_in", 0), False),
+    ("Taxa Cash-In", _brl_sql("fee_in", 2), False),
+    ("Menos a Taxa Cash-In", _brl_sql("net_in", 2), False),
+    ("Ticket Médio Cash-In", _brl_sql("avg_ticket_in", 2), False),
+    ("Cash-Out:", "''", False),
+    ("Pago Cash-Out", _brl_sql("amount_out", 2), False),
+    ("Qtd. Cash-Out", _brl_sql("count_out", 0), False),
+    ("Taxa Cash-Out", _brl_sql("fee_out", 2), False),
+    ("Mais a Taxa Cash-Out", _brl_sql("net_out", 2), False),
+    ("Ticket Médio Cash-Out", _brl_sql("avg_ticket_out", 2), False),
+    ("Saldo Acumulado", _brl_sql("running_balance", 2), True),
+    ("-" * 20, "'" + "-" * 10 + "'", False),
+)
+
+STATEMENT_LINES_SQL = f"""
+WITH period AS ({STATEMENT_PERIOD_SQL})
+""" + "\nUNION ALL\n".join(
+    f"SELECT merchant_name, event_date, position, {n} AS line_no, '{label}' AS label, "
+    f"{value} AS value, {str(flag).upper()} AS is_balance FROM period"
+    for n, (label, value, flag) in enumerate(_LINE_SQL, start=1))

@@ -22,8 +22,16 @@ CSV_OPTIONS = {
     "escape": '"',
     "encoding": "UTF-8",
     "dateFormat": "yyyy-MM-dd",
+    # Values are written exactly: no trimming of leading or trailing spaces.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
+# Reading back: quoted fields may span lines. A null is written as an empty
+# unquoted field and an empty string as "", so only the unquoted empty field
+# may read as null; the null marker is set to a character text never holds.
+READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "nullValue": "\u0000"}
+
 LINES_SCHEMA = T.StructType([
     T.StructField("merchant_name", T.StringType()), T.StructField("event_date", T.DateType()),
     T.StructField("position", T.IntegerType()), T.StructField("line_no", T.IntegerType()),
@@ -43,4 +51,4 @@ def write_statement_csv(lines: DataFrame, path: str) -> None:
 
 
 def read_statement_csv(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(LINES_SCHEMA).options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(LINES_SCHEMA).options(**READ_OPTIONS).csv(path)

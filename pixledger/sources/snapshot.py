@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pixledger.operators.keys import join_null_safe
-from pixledger.operators.ledger import build_ledger
+from pixledger.operators.ledger import LEDGER_SQL, build_ledger
+from pixledger.plans.changes import APPLY_CHARGE_UPDATES_SQL as CHARGES_AFTER_UPDATES_SQL
 from pixledger.plans.changes import apply_charge_updates, latest_changes
 from pixledger.schemas import CHARGE_UPDATES, LEDGER_COLUMNS, PIX_IN
 from pixledger.sources.tables import Sources
@@ -128,3 +129,9 @@ def incremental_ledger_refresh(spark: SparkSession, sources: Sources, root: str)
      .option("partitionOverwriteMode", "dynamic").partitionBy(*month).parquet(ledger_path))
     new.write.mode("append").parquet(applied_path)
     return read_ledger(spark, ledger_path)
+
+
+# Reference SQL: the stored ledger after applying the whole change log equals
+# the ledger over the updated charges (DuckDB).
+INCREMENTAL_LEDGER_REFRESH_SQL = LEDGER_SQL.replace(
+    "FROM charges\n", "FROM (" + CHARGES_AFTER_UPDATES_SQL + ") updated_charges\n", 1)

@@ -266,3 +266,58 @@ def start_merchant_totals(charges: DataFrame, withdrawals: DataFrame, checkpoint
 
 def read_merchant_totals(spark: SparkSession, table: str) -> DataFrame:
     return read_latest(spark, table, ["merchant_id"], TOTALS_SCHEMA)
+
+
+# Reference SQL of each stream's final result over the whole tables (DuckDB).
+_FLOWS_SQL = """
+WITH tx AS (
+    SELECT merchant_id, 'PIX_IN' AS direction, CAST(paid_at AS DATE) AS event_date, amount, fee, net
+    FROM charges WHERE status IN ('CONCLUIDO', 'CONCLUIDA')
+    UNION ALL
+    SELECT merchant_id, 'PIX_OUT', CAST(requested_at AS DATE), amount, fee, net
+    FROM withdrawals WHERE status IN ('executed', 'processing')
+)
+"""
+
+STREAM_DAILY_FLOWS_SQL = _FLOWS_SQL + """
+SELECT m.merchant_name, tx.event_date,
+    CAST(COALESCE(SUM(CASE WHEN direction = 'PIX_IN' THEN amount END), 0) AS DECIMAL(28,2)) AS amount_in,
+    COUNT(CASE WHEN direction = 'PIX_IN' THEN 1 END) AS count_in,
+    CAST(COALESCE(SUM(CASE WHEN direction = 'PIX_IN' THEN fee END), 0) AS DECIMAL(28,2)) AS fee_in,
+    CAST(COALESCE(SUM(CASE WHEN direction = 'PIX_IN' THEN net END), 0) AS DECIMAL(28,2)) AS net_in,
+    CAST(COALESCE(SUM(CASE WHEN direction = 'PIX_OUT' THEN amount END), 0) AS DECIMAL(28,2)) AS amount_out,
+    COUNT(CASE WHEN direction = 'PIX_OUT' THEN 1 END) AS count_out,
+    CAST(COALESCE(SUM(CASE WHEN direction = 'PIX_OUT' THEN fee END), 0) AS DECIMAL(28,2)) AS fee_out,
+    CAST(COALESCE(SUM(CASE WHEN direction = 'PIX_OUT' THEN net END), 0) AS DECIMAL(28,2)) AS net_out
+FROM tx JOIN merchants m ON m.merchant_id = tx.merchant_id
+GROUP BY m.merchant_name, tx.event_date
+"""
+
+STREAM_MERCHANT_TOTALS_SQL = _FLOWS_SQL + """
+, t AS (
+    SELECT merchant_id,
+        COUNT(CASE WHEN direction = 'PIX_IN' THEN 1 END) AS count_in,
+        CAST(COALESCE(SUM(CASE WHEN direction = 'PIX_IN' THEN amount END), 0) AS DECIMAL(28,2)) AS amount_in,
+        CAST(COALESCE(SUM(CASE WHEN direction = 'PIX_IN' THEN net END), 0) AS DECIMAL(28,2)) AS net_in,
+        COUNT(CASE WHEN direction = 'PIX_OUT' THEN 1 END) AS count_out,
+        CAST(COALESCE(SUM(CASE WHEN direction = 'PIX_OUT' THEN amount END), 0) AS DECIMAL(28,2)) AS amount_out,
+        CAST(COALESCE(SUM(CASE WHEN direction = 'PIX_OUT' THEN net END), 0) AS DECIMAL(28,2)) AS net_out
+    FROM tx GROUP BY merchant_id
+)
+SELECT *, CAST(net_in - net_out AS DECIMAL(29,2)) AS net_position FROM t
+"""
+
+STREAM_CHARGE_STATUS_SQL = """
+SELECT charge_id, arg_max({'s': status, 'p': paid_at}, k).s AS status,
+       arg_max({'s': status, 'p': paid_at}, k).p AS paid_at, MAX(changed_at) AS changed_at,
+       COUNT(*) AS changes
+FROM (SELECT *, (changed_at, status, COALESCE(paid_at, TIMESTAMP '0001-01-01')) AS k FROM charge_updates)
+GROUP BY charge_id
+"""
+
+STREAM_HOURLY_VOLUME_SQL = """
+SELECT date_trunc('hour', paid_at) AS window_start, COUNT(*) AS charges,
+       CAST(COALESCE(SUM(amount), 0) AS DECIMAL(28,2)) AS amount
+FROM charges WHERE status IN ('CONCLUIDO', 'CONCLUIDA') AND paid_at IS NOT NULL
+GROUP BY 1
+"""
