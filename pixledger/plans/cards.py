@@ -97,10 +97,17 @@ def card_figures(tx: DataFrame, sources: Sources, f: Filters, cards: list[Card])
         for m in card.sums:
             partials[f"{card.prefix}__{m}"] = F.sum(F.when(card.fact, F.col(m)))
     per_merchant = tx.groupBy("merchant_id").agg(*[c.alias(n) for n, c in partials.items()])
-    rows = attach_merchants(per_merchant, sources, repeated=list(partials))
-
-    name_ok = F.col("merchant_name") == F.lit(f.merchant) if f.merchant is not None else F.lit(True)
-    status_ok = F.col("merchant_status").isin(list(f.merchant_statuses()))
+    if len(cards) == 1:
+        # One card: its merchant filters become filters on the merchants
+        # scan, so they are pushed down and shrink the join.
+        statuses = f.merchant_statuses() if cards[0].merchant_status else None
+        rows = attach_merchants(per_merchant, sources, repeated=list(partials),
+                                name=f.merchant, merchant_statuses=statuses)
+        name_ok = status_ok = F.lit(True)
+    else:
+        rows = attach_merchants(per_merchant, sources, repeated=list(partials))
+        name_ok = F.col("merchant_name") == F.lit(f.merchant) if f.merchant is not None else F.lit(True)
+        status_ok = F.col("merchant_status").isin(list(f.merchant_statuses()))
     figures = []
     for card in cards:
         keep = name_ok

@@ -100,46 +100,49 @@ def expiry_prediction(sources: Sources) -> DataFrame:
 # ---- volume forecast -------------------------------------------------------------
 
 
-def volume_forecast(sources: Sources, as_of: dt.date, horizon_days: int = 28, history_weeks: int = 8) -> DataFrame:
+def volume_forecast(sources: Sources, as_of: dt.date, horizon_days: int = 28, history_weeks: int = 8,
+                    ticket_weeks: int = 26) -> DataFrame:
     """Forecast of daily settled cash-in and cash-out per merchant account.
 
-    For each merchant, direction and weekday, the forecast is the mean daily
-    amount and count on that weekday over the ``history_weeks`` weeks up to
-    ``as_of`` (idle days count as zero). Forecasts cover the
-    ``horizon_days`` days after ``as_of`` for every known merchant that
-    moved money in that window.
+    For each merchant, direction and weekday, the expected number of
+    transactions is the mean count on that weekday over the
+    ``history_weeks`` weeks up to ``as_of`` (idle days count as zero). The
+    expected amount is that count times the merchant's median ticket in
+    that direction over ``ticket_weeks`` weeks: a median, because rare
+    amounts in the millions would otherwise dominate a mean. Forecasts cover
+    the ``horizon_days`` days after ``as_of`` for every known merchant that
+    moved money in the history window.
     """
     start = as_of - dt.timedelta(days=7 * history_weeks - 1)
+    ticket_start = as_of - dt.timedelta(days=7 * max(ticket_weeks, history_weeks) - 1)
     tx = transactions(sources, charge_statuses=SETTLED_CHARGE, withdrawal_statuses=SETTLED_WITHDRAWAL,
-                      event=(start, as_of + dt.timedelta(days=1)))
+                      event=(ticket_start, as_of + dt.timedelta(days=1)))
     known = tx.join(sources.merchants.select("merchant_id"), "merchant_id", "left_semi")
     is_in, is_out = F.col("direction") == PIX_IN, F.col("direction") == PIX_OUT
-    per_weekday = known.groupBy("merchant_id", F.weekday("event_date").alias("weekday")).agg(
-        F.sum(F.when(is_in, F.col("amount"))).alias("in_amount"),
-        F.count(F.when(is_in, 1)).alias("in_count"),
-        F.sum(F.when(is_out, F.col("amount"))).alias("out_amount"),
-        F.count(F.when(is_out, 1)).alias("out_count"))
+    tickets = known.groupBy("merchant_id").agg(
+        F.percentile_approx(F.when(is_in, F.col("amount").cast("double")), 0.5, 1000).alias("in_ticket"),
+        F.percentile_approx(F.when(is_out, F.col("amount").cast("double")), 0.5, 1000).alias("out_ticket"))
+    recent = known.where(F.col("event_date") >= F.lit(start))
     weeks = F.lit(float(history_weeks))
-    means = per_weekday.select(
-        "merchant_id", "weekday",
-        (F.coalesce(F.col("in_amount"), F.lit(0)).cast("double") / weeks).alias("cash_in"),
-        (F.col("in_count") / weeks).alias("charges"),
-        (F.coalesce(F.col("out_amount"), F.lit(0)).cast("double") / weeks).alias("cash_out"),
-        (F.col("out_count") / weeks).alias("withdrawals"))
+    per_weekday = recent.groupBy("merchant_id", F.weekday("event_date").alias("weekday")).agg(
+        (F.count(F.when(is_in, 1)) / weeks).alias("charges"),
+        (F.count(F.when(is_out, 1)) / weeks).alias("withdrawals"))
     first = as_of + dt.timedelta(days=1)
     last = as_of + dt.timedelta(days=horizon_days)
     # Each active merchant gets its own horizon of dates from a generator.
-    days = (means.select("merchant_id").distinct()
+    days = (per_weekday.select("merchant_id").distinct()
             .withColumn("forecast_date", F.explode(F.sequence(F.lit(first), F.lit(last))))
             .withColumn("weekday", F.weekday("forecast_date")))
-    joined = days.join(means, ["merchant_id", "weekday"], "left")
-    named = joined.join(sources.merchants.select("merchant_id", "merchant_name"), "merchant_id")
+    joined = (days.join(per_weekday, ["merchant_id", "weekday"], "left")
+              .join(tickets, "merchant_id", "left")
+              .join(sources.merchants.select("merchant_id", "merchant_name"), "merchant_id"))
+    charges = F.coalesce("charges", F.lit(0.0))
+    withdrawals = F.coalesce("withdrawals", F.lit(0.0))
+    cash_in = charges * F.coalesce("in_ticket", F.lit(0.0))
+    cash_out = withdrawals * F.coalesce("out_ticket", F.lit(0.0))
     money = T.DecimalType(18, 2)
-    return named.select(
+    return joined.select(
         "merchant_id", "merchant_name", "forecast_date",
-        F.round(F.coalesce("cash_in", F.lit(0.0)), 2).cast(money).alias("cash_in"),
-        F.coalesce("charges", F.lit(0.0)).alias("expected_charges"),
-        F.round(F.coalesce("cash_out", F.lit(0.0)), 2).cast(money).alias("cash_out"),
-        F.coalesce("withdrawals", F.lit(0.0)).alias("expected_withdrawals"),
-        (F.round(F.coalesce("cash_in", F.lit(0.0)) - F.coalesce("cash_out", F.lit(0.0)), 2))
-        .cast(money).alias("net_flow"))
+        F.round(cash_in, 2).cast(money).alias("cash_in"), charges.alias("expected_charges"),
+        F.round(cash_out, 2).cast(money).alias("cash_out"), withdrawals.alias("expected_withdrawals"),
+        F.round(cash_in - cash_out, 2).cast(money).alias("net_flow"))
