@@ -61,9 +61,32 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+# Tables of this application whose stored schema was found to equal the
+# declared one; they are read with the declared schema directly afterwards.
+_MATCHING: set[tuple[str, str]] = set()
+
+
+def _same_fields(actual: T.StructType, declared: T.StructType) -> bool:
+    return [(f.name, f.dataType) for f in actual.fields] == [(f.name, f.dataType) for f in declared.fields]
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one source table from ``folder`` under its declared schema."""
-    return conform(spark.read.parquet(table_path(folder, name)), SOURCE_SCHEMAS[name], name)
+    """Read one source table from ``folder`` under its declared schema.
+
+    The first read in an application checks the stored schema (and casts if
+    it differs). When it matches exactly, later reads pass the declared
+    schema to the reader and skip inferring it from the files again.
+    """
+    path = table_path(folder, name)
+    declared = SOURCE_SCHEMAS[name]
+    key = (spark.sparkContext.applicationId, path)
+    if key in _MATCHING:
+        return spark.read.schema(declared).parquet(path)
+    raw = spark.read.parquet(path)
+    typed = conform(raw, declared, name)
+    if _same_fields(raw.schema, declared):
+        _MATCHING.add(key)
+    return typed
 
 
 @dataclass(frozen=True)
