@@ -64,7 +64,11 @@ def statement_period(sources: Sources, start: dt.date, end: dt.date,
     """
     full = daily_statement(sources, merchant)
     rows = full.where(F.col("event_date").between(F.lit(start), F.lit(end)))
-    return _positions(rows)
+    # Positions need the rows twice (counts per date and ranks within a
+    # date). The period's rows are few next to the history behind them, so
+    # they are materialized once in the checkpoint folder rather than
+    # recomputed from all transactions.
+    return _positions(rows.checkpoint())
 
 
 # Lines of a rendered statement row: label and the column shown, in order.
