@@ -403,3 +403,21 @@ def expiry_prediction_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def volume_forecast_job(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF,
                         horizon_days: int = 28) -> DataFrame:
     return models.volume_forecast(_sources(spark, source_dir), as_of, horizon_days)
+
+
+# --- building blocks ------------------------------------------------------------
+
+def daily_cash_in_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return statement.daily_cash_in(_sources(spark, source_dir))
+
+
+def daily_cash_out_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return statement.daily_cash_out(_sources(spark, source_dir))
+
+
+def direction_pivot_job(spark: SparkSession, source_dir: str, merchant: str | None = None) -> DataFrame:
+    return balances.direction_pivot(_sources(spark, source_dir), merchant)
+
+
+def creation_calendar_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return facets.creation_calendar(_sources(spark, source_dir))

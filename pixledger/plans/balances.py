@@ -41,6 +41,19 @@ def net_position(sources: Sources, merchant: str | None = None) -> DataFrame:
     )
 
 
+def direction_pivot(sources: Sources, merchant: str | None = None) -> DataFrame:
+    """Settled net per merchant name with one column per direction, zero-filled.
+
+    The pivot values are fixed, so Spark needs no extra pass to find them.
+    """
+    tx = transactions(sources, statuses=SETTLED)
+    per_merchant = tx.groupBy("merchant_id", "direction").agg(F.sum("net").alias("net"))
+    rows = attach_merchants(per_merchant, sources, repeated=["net"], name=merchant)
+    pivoted = (rows.where(F.col("merchant_name").isNotNull())
+               .groupBy("merchant_name").pivot("direction", [PIX_IN, PIX_OUT]).agg(F.sum("net")))
+    return pivoted.select("merchant_name", or_zero(PIX_IN).alias(PIX_IN), or_zero(PIX_OUT).alias(PIX_OUT))
+
+
 def balance_reconciliation(sources: Sources) -> DataFrame:
     """Stored balance against the net of settled transactions, per merchant id."""
     tx = transactions(sources, charge_statuses=SETTLED_CHARGE,
@@ -99,3 +112,12 @@ SELECT m.merchant_id, m.merchant_name, COALESCE(bal.balance_rows, 0) AS balance_
        CAST(CASE WHEN bal.balance_rows = 1 THEN bal.b END - COALESCE(net.computed_net, 0) AS DECIMAL(30,2)) AS difference
 FROM merchants m LEFT JOIN bal USING (merchant_id) LEFT JOIN net USING (merchant_id)
 """
+
+DIRECTION_PIVOT_SQL = with_ledger("""
+SELECT merchant_name,
+       CAST(COALESCE(SUM(CASE WHEN direction = 'PIX_IN' THEN net END), 0) AS DECIMAL(28,2)) AS PIX_IN,
+       CAST(COALESCE(SUM(CASE WHEN direction = 'PIX_OUT' THEN net END), 0) AS DECIMAL(28,2)) AS PIX_OUT
+FROM ledger
+WHERE status IN ('CONCLUIDO', 'CONCLUIDA', 'executed', 'processing') AND merchant_name IS NOT NULL
+GROUP BY merchant_name
+""")

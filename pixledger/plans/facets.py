@@ -65,6 +65,22 @@ def available_statuses(sources: Sources) -> DataFrame:
     return keys.where(F.col("status").isNotNull()).select("status").distinct()
 
 
+def creation_calendar(sources: Sources) -> DataFrame:
+    """Creation day, month and year of every ledger transaction.
+
+    Creation dates sit on the ledger row itself (charge creation or
+    withdrawal request), so no second query has to be matched to it.
+    """
+    tx = transactions(sources).select("charge_id", "merchant_id", "direction", "created_date")
+    named = attach_merchants(tx, sources, repeated=[])
+    copies = sources.balances.select("merchant_id")
+    return named.join(copies, "merchant_id", "left").select(
+        "charge_id", "merchant_id", "direction", "created_date",
+        F.dayofmonth("created_date").alias("created_day"),
+        F.month("created_date").alias("created_month"),
+        F.year("created_date").alias("created_year"))
+
+
 AVAILABLE_YEARS_SQL = with_ledger("SELECT DISTINCT year FROM ledger WHERE year IS NOT NULL")
 
 AVAILABLE_MONTHS_SQL = with_ledger("""
@@ -79,3 +95,11 @@ AVAILABLE_MERCHANTS_SQL = with_ledger(
 
 AVAILABLE_STATUSES_SQL = with_ledger(
     "SELECT DISTINCT status FROM ledger WHERE status IS NOT NULL")
+
+CREATION_CALENDAR_SQL = with_ledger("""
+SELECT charge_id, merchant_id, direction, created_date,
+       CAST(day(created_date) AS INTEGER) AS created_day,
+       CAST(month(created_date) AS INTEGER) AS created_month,
+       CAST(year(created_date) AS INTEGER) AS created_year
+FROM ledger
+""")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pixledger.functions.formatting import format_brl, format_date_br
+from pixledger.functions.money import safe_average
 from pixledger.operators.flows import daily_flows, with_running_balance
 from pixledger.operators.ledger import transactions, merchant_view
 from pixledger.schemas import SETTLED_CHARGE, SETTLED_WITHDRAWAL
@@ -244,3 +245,35 @@ WITH period AS ({STATEMENT_PERIOD_SQL})
     f"SELECT merchant_name, event_date, position, {n} AS line_no, '{label}' AS label, "
     f"{value} AS value, {str(flag).upper()} AS is_balance FROM period"
     for n, (label, value, flag) in enumerate(_LINE_SQL, start=1))
+
+
+def _one_side(sources: Sources, side: str) -> DataFrame:
+    flows = daily_flows(sources)
+    count = F.col(f"count_{side}")
+    rows = flows.where(count > 0)
+    return rows.select(
+        "merchant_name", "event_date", F.col(f"amount_{side}").alias("amount"), count.alias("count"),
+        F.col(f"fee_{side}").alias("fee"), F.col(f"net_{side}").alias("net"),
+        safe_average(f"amount_{side}", f"count_{side}").alias("avg_ticket"))
+
+
+def daily_cash_in(sources: Sources) -> DataFrame:
+    """Settled cash-in per merchant name and payment day, on its own."""
+    return _one_side(sources, "in")
+
+
+def daily_cash_out(sources: Sources) -> DataFrame:
+    """Settled cash-out per merchant name and request day, on its own."""
+    return _one_side(sources, "out")
+
+
+def _one_side_sql(side: str) -> str:
+    return _statement_sql() + f"""
+SELECT merchant_name, event_date, amount_{side} AS amount, count_{side} AS count, fee_{side} AS fee,
+       net_{side} AS net, avg_ticket_{side} AS avg_ticket
+FROM statement WHERE count_{side} > 0
+"""
+
+
+DAILY_CASH_IN_SQL = _one_side_sql("in")
+DAILY_CASH_OUT_SQL = _one_side_sql("out")
