@@ -1,12 +1,12 @@
 """Exact order statistics per group without sorting a whole group in one task.
 
-The k-th smallest value of a group is found in three distributed steps:
+The k-th smallest value of a group is found in three distributed passes:
 
 1. per group, the count n and approximate quantiles just below and above
-   the target rank (a mergeable sketch, aggregated partially per task);
-2. per group, the number of values below the lower bound (a count);
-3. the values between the two bounds, a thin slice of the group, are ranked
-   and the one at position ``k - below`` is taken.
+   each target rank (a mergeable sketch, aggregated partially per task);
+2. per group, the number of values below each lower bound (a count);
+3. the values between the bounds, a thin slice of the group, are ranked and
+   the one at position ``k - below`` is taken.
 
 The sketch's rank error is at most ``n / ACCURACY``, and the bounds sit
 ``2 n / ACCURACY`` ranks away from the target, so the slice always holds the
@@ -39,6 +39,7 @@ def kth_smallest(
     the rank is near and ``rank(n)`` the exact 1-based rank wanted.
     """
     keys = list(keys)
+    names = list(targets)
     margin = 2.0 / ACCURACY
     probes = []
     for q, _ in targets.values():
@@ -48,20 +49,29 @@ def kth_smallest(
         F.percentile_approx(value, probes, ACCURACY).alias("_probes"))
     small = F.col("_n") <= SMALL_GROUP
     bounds = {}
-    for i, name in enumerate(targets):
-        bounds[f"_lo_{name}"] = F.when(~small, F.col("_probes")[2 * i])
-        bounds[f"_hi_{name}"] = F.when(~small, F.col("_probes")[2 * i + 1])
+    for i, name in enumerate(names):
+        bounds[f"_lo{i}"] = F.when(~small, F.col("_probes")[2 * i])
+        bounds[f"_hi{i}"] = F.when(~small, F.col("_probes")[2 * i + 1])
+        bounds[f"_rank{i}"] = targets[name][1](F.col("_n"))
     stats = stats.withColumns(bounds).drop("_probes")
 
     joined = join_null_safe(df.select(*keys, value), stats, keys)
-    results = stats.select(*keys, "_n")
-    for name, (_, rank) in targets.items():
-        lo, hi = F.col(f"_lo_{name}"), F.col(f"_hi_{name}")
-        below = joined.where(F.col(value) < lo).groupBy(*keys).agg(F.count(F.lit(1)).alias("_below"))
-        in_slice = lo.isNull() | F.col(value).between(lo, hi)
-        ranked = joined.where(in_slice).withColumn(
-            "_pos", F.row_number().over(Window.partitionBy(*keys).orderBy(value)))
-        target = join_null_safe(ranked, below, keys, "left").where(
-            F.col("_pos") == rank(F.col("_n")) - F.coalesce(F.col("_below"), F.lit(0)))
-        results = join_null_safe(results, target.select(*keys, F.col(value).alias(name)), keys, "left")
-    return results.withColumnRenamed("_n", "n")
+    v = F.col(value)
+    # Pass 2: values below every lower bound, all targets in one aggregate.
+    below = joined.groupBy(*keys).agg(*[
+        F.count(F.when(v < F.col(f"_lo{i}"), 1)).alias(f"_below{i}") for i in range(len(names))])
+    # Pass 3: each value joins the slices that hold it, tagged by target.
+    tags = F.array_compact(F.array(*[
+        F.when(F.col(f"_lo{i}").isNull() | v.between(F.col(f"_lo{i}"), F.col(f"_hi{i}")), F.lit(i))
+        for i in range(len(names))]))
+    sliced = joined.withColumn("_t", F.explode(tags))
+    sliced = sliced.withColumn("_pos", F.row_number().over(Window.partitionBy(*keys, "_t").orderBy(value)))
+    sliced = join_null_safe(sliced, below, keys)
+    wanted = F.lit(None)
+    for i in range(len(names)):
+        wanted = F.when(F.col("_t") == i, F.col(f"_rank{i}") - F.col(f"_below{i}")).otherwise(wanted)
+    picked = sliced.where(F.col("_pos") == wanted)
+    pivot = picked.groupBy(*keys).agg(*[
+        F.max(F.when(F.col("_t") == i, v)).alias(name) for i, name in enumerate(names)])
+    result = join_null_safe(stats.select(*keys, F.col("_n").alias("n")), pivot, keys, "left")
+    return result

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pixledger.functions.money import safe_average, zero
+from pixledger.functions.money import or_zero, safe_average, zero
 from pixledger.operators.filters import Filters
 from pixledger.operators.ledger import attach_merchants, transactions, with_ledger
 from pixledger.schemas import EXPIRED, MONEY_SUM, OPEN, PIX_IN, SETTLED
@@ -88,26 +88,18 @@ def lifetime_card(f: Filters) -> Card:
     return Card("lifetime", fact, ("fee",), merchant_status=False)
 
 
-def card_figures(tx: DataFrame, sources: Sources, f: Filters, cards: list[Card]) -> DataFrame:
-    """One row with ``<prefix>_transactions`` and ``<prefix>_<measure>`` per card."""
+def _per_merchant_cards(tx: DataFrame, cards: list[Card], extra: dict[str, Column] | None = None) -> DataFrame:
     partials: dict[str, Column] = {}
     for card in cards:
         counted = F.col("amount") if card.count_amounts else F.lit(1)
         partials[f"{card.prefix}__n"] = F.count(F.when(card.fact, counted))
         for m in card.sums:
             partials[f"{card.prefix}__{m}"] = F.sum(F.when(card.fact, F.col(m)))
-    per_merchant = tx.groupBy("merchant_id").agg(*[c.alias(n) for n, c in partials.items()])
-    if len(cards) == 1:
-        # One card: its merchant filters become filters on the merchants
-        # scan, so they are pushed down and shrink the join.
-        statuses = f.merchant_statuses() if cards[0].merchant_status else None
-        rows = attach_merchants(per_merchant, sources, repeated=list(partials),
-                                name=f.merchant, merchant_statuses=statuses)
-        name_ok = status_ok = F.lit(True)
-    else:
-        rows = attach_merchants(per_merchant, sources, repeated=list(partials))
-        name_ok = F.col("merchant_name") == F.lit(f.merchant) if f.merchant is not None else F.lit(True)
-        status_ok = F.col("merchant_status").isin(list(f.merchant_statuses()))
+    partials.update(extra or {})
+    return tx.groupBy("merchant_id").agg(*[c.alias(n) for n, c in partials.items()])
+
+
+def _figures(rows: DataFrame, cards: list[Card], name_ok: Column, status_ok: Column) -> DataFrame:
     figures = []
     for card in cards:
         keep = name_ok
@@ -122,6 +114,26 @@ def card_figures(tx: DataFrame, sources: Sources, f: Filters, cards: list[Card])
     return rows.agg(*figures)
 
 
+def _card_columns(cards: list[Card]) -> list[str]:
+    return [f"{c.prefix}__n" for c in cards] + [f"{c.prefix}__{m}" for c in cards for m in c.sums]
+
+
+def card_figures(tx: DataFrame, sources: Sources, f: Filters, cards: list[Card]) -> DataFrame:
+    """One row with ``<prefix>_transactions`` and ``<prefix>_<measure>`` per card."""
+    per_merchant = _per_merchant_cards(tx, cards)
+    if len(cards) == 1:
+        # One card: its merchant filters become filters on the merchants
+        # scan, so they are pushed down and shrink the join.
+        statuses = f.merchant_statuses() if cards[0].merchant_status else None
+        rows = attach_merchants(per_merchant, sources, repeated=_card_columns(cards),
+                                name=f.merchant, merchant_statuses=statuses)
+        return _figures(rows, cards, F.lit(True), F.lit(True))
+    rows = attach_merchants(per_merchant, sources, repeated=_card_columns(cards))
+    name_ok = F.col("merchant_name") == F.lit(f.merchant) if f.merchant is not None else F.lit(True)
+    status_ok = F.col("merchant_status").isin(list(f.merchant_statuses()))
+    return _figures(rows, cards, name_ok, status_ok)
+
+
 def _one_card(sources: Sources, f: Filters, card: Card, **scan) -> DataFrame:
     tx = transactions(sources, **scan)
     return card_figures(tx, sources, f, [card])
@@ -221,15 +233,41 @@ def total_balance(sources: Sources, f: Filters) -> DataFrame:
 
 
 def kpi_cards(sources: Sources, f: Filters) -> DataFrame:
-    """Every card for one set of filter choices, from one transaction scan."""
+    """Every card for one set of filter choices, from one transaction scan.
+
+    One chain of aggregates: per merchant account (one column per card and a
+    flag for settled activity), per merchant name (each card's merchant
+    filters applied, plus the lowest account id with settled activity, whose
+    stored balance the balance card counts), then one global row.
+    """
     cards = [settled_card(f), Card("avg", _settled_month(f), ("amount",), count_amounts=True),
              today_card(f), created_card(f), open_card(f), expired_card(f), lifetime_card(f)]
-    figures = card_figures(transactions(sources), sources, f, cards)
-    balance = total_balance(sources, f).select("total_balance")
-    # Two one-row results become one row through a union and a global
-    # aggregate; each column is non-null in exactly one of the two rows.
-    both = figures.unionByName(balance, allowMissingColumns=True)
-    one = both.agg(*[F.max(c).alias(c) for c in both.columns])
+    settled_any = F.count(F.when(F.col("status").isin(list(SETTLED)), 1))
+    per_merchant = _per_merchant_cards(transactions(sources), cards, {"_settled_any": settled_any})
+    rows = attach_merchants(per_merchant, sources, repeated=_card_columns(cards))
+    name_ok = F.col("merchant_name") == F.lit(f.merchant) if f.merchant is not None else F.lit(True)
+    status_ok = F.col("merchant_status").isin(list(f.merchant_statuses()))
+
+    per_name = []
+    for card in cards:
+        keep = name_ok & status_ok if card.merchant_status else name_ok
+        per_name.append(F.sum(F.when(keep, F.col(f"{card.prefix}__n"))).alias(f"{card.prefix}__n"))
+        for m in card.sums:
+            keep_sum = keep & F.col("merchant_name").isNotNull() if card.named_sums else keep
+            per_name.append(F.sum(F.when(keep_sum, F.col(f"{card.prefix}__{m}"))).alias(f"{card.prefix}__{m}"))
+    holder = F.min(F.when((F.col("_settled_any") > 0) & name_ok, F.col("merchant_id")))
+    names = rows.groupBy("merchant_name").agg(*per_name, holder.alias("merchant_id"))
+    smallest = sources.balances.groupBy("merchant_id").agg(F.min("balance").alias("_balance"))
+    names = names.join(smallest, "merchant_id", "left")
+
+    figures = []
+    for card in cards:
+        n = F.coalesce(F.sum(f"{card.prefix}__n"), F.lit(0)).cast(T.LongType())
+        figures.append(n.alias(f"{card.prefix}_transactions"))
+        for m in card.sums:
+            figures.append(or_zero(F.sum(f"{card.prefix}__{m}")).alias(f"{card.prefix}_{m}"))
+    figures.append(or_zero(F.sum("_balance")).alias("total_balance"))
+    one = names.agg(*figures)
     return one.select(
         "settled_transactions",
         F.col("settled_amount"),
