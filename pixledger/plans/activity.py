@@ -222,17 +222,21 @@ def status_transitions(sources: Sources) -> DataFrame:
 
 
 def namesake_groups(sources: Sources) -> DataFrame:
-    """Merchant accounts whose names collide after normalization."""
+    """Merchant accounts whose names collide after normalization.
+
+    One aggregate per normalized name. Merchant ids are unique, so some raw
+    name is shared by two ids exactly when the group has more ids than
+    distinct raw names.
+    """
     m = sources.merchants.where(F.col("merchant_name").isNotNull()).select(
         "merchant_id", "merchant_name", normalized_col("merchant_name").alias("normalized_name"))
-    per_name = m.groupBy("normalized_name", "merchant_name").agg(F.count(F.lit(1)).alias("ids"))
-    exact = per_name.groupBy("normalized_name").agg(
-        F.max(F.col("ids") >= 2).alias("exact_namesakes"),
-        F.sort_array(F.collect_list("merchant_name")).alias("names"))
-    ids = m.groupBy("normalized_name").agg(
-        F.count(F.lit(1)).alias("merchants"), F.sort_array(F.collect_list("merchant_id")).alias("merchant_ids"))
-    return ids.where(F.col("merchants") >= 2).join(exact, "normalized_name").select(
-        "normalized_name", "merchants", "merchant_ids", "names", "exact_namesakes")
+    groups = m.groupBy("normalized_name").agg(
+        F.count(F.lit(1)).alias("merchants"),
+        F.sort_array(F.collect_list("merchant_id")).alias("merchant_ids"),
+        F.sort_array(F.collect_set("merchant_name")).alias("names"))
+    return groups.where(F.col("merchants") >= 2).select(
+        "normalized_name", "merchants", "merchant_ids", "names",
+        (F.col("merchants") > F.size("names")).alias("exact_namesakes"))
 
 
 def message_search(sources: Sources, term: str) -> DataFrame:

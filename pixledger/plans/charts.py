@@ -142,7 +142,8 @@ def year_over_year_volume(sources: Sources, year: int, as_of: dt.date) -> DataFr
     )
     calendar = rows.sparkSession.range(1, 13).select(F.col("id").cast(T.IntegerType()).alias("month"))
     zero = F.lit(0).cast(MONEY_SUM)
-    joined = calendar.join(monthly, "month", "left")
+    # At most twelve monthly rows: broadcast them to the calendar.
+    joined = calendar.join(F.broadcast(monthly), "month", "left")
     current = F.coalesce("amount_current", zero).cast(MONEY_SUM)
     previous = F.coalesce("amount_previous", zero).cast(MONEY_SUM)
     return joined.select(
@@ -193,7 +194,8 @@ def gap_filled_daily_volume(sources: Sources, start: dt.date, end: dt.date) -> D
     spark = rows.sparkSession
     calendar = spark.range(1).select(
         F.explode(F.sequence(F.lit(start), F.lit(end), F.expr("INTERVAL 1 DAY"))).alias("event_date"))
-    return calendar.join(daily, "event_date", "left").select(
+    # One row per day of the range at most: broadcast to the calendar.
+    return calendar.join(F.broadcast(daily), "event_date", "left").select(
         "event_date",
         F.coalesce("transactions", F.lit(0)).cast(T.LongType()).alias("transactions"),
         F.coalesce("amount", F.lit(0)).cast(MONEY_SUM).alias("amount"),

@@ -14,6 +14,7 @@ from pixledger.operators.flows import daily_flows, with_running_balance
 from pixledger.operators.ledger import transactions, merchant_view
 from pixledger.schemas import SETTLED_CHARGE, SETTLED_WITHDRAWAL
 from pixledger.sources.tables import Sources
+from pixledger.sources.workspace import shared_root
 
 
 def average_sql(total: str, count: str) -> str:
@@ -69,6 +70,7 @@ def statement_period(sources: Sources, start: dt.date, end: dt.date,
     # date). The period's rows are few next to the history behind them, so
     # they are materialized once in the checkpoint folder rather than
     # recomputed from all transactions.
+    shared_root(rows.sparkSession)
     return _positions(rows.checkpoint())
 
 

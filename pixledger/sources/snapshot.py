@@ -28,6 +28,7 @@ from pixledger.plans.changes import APPLY_CHARGE_UPDATES_SQL as CHARGES_AFTER_UP
 from pixledger.plans.changes import apply_charge_updates, latest_changes
 from pixledger.schemas import CHARGE_UPDATES, LEDGER_COLUMNS, PIX_IN
 from pixledger.sources.tables import Sources
+from pixledger.sources.workspace import shared_root
 
 LOG_SCHEMA = "version string, path string, rows long, published_at timestamp_ntz"
 
@@ -99,6 +100,7 @@ def incremental_ledger_refresh(spark: SparkSession, sources: Sources, root: str)
     Every step can be repeated: a run stopped part-way leaves the changes
     unrecorded, and the next run rewrites the same months to the same rows.
     """
+    shared_root(spark)  # checkpoints below go to the shared folder
     ledger_path = os.path.join(root, "ledger")
     applied_path = os.path.join(root, "applied")
     updates = sources.table("charge_updates").distinct()
