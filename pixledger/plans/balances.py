@@ -20,7 +20,7 @@ def net_position(sources: Sources, merchant: str | None = None) -> DataFrame:
 
     Counts ledger rows (balance-row repetition included) with any of the
     settled statuses in either direction. The overall row also covers
-    merchants without a name. Both levels come from one rollup.
+    merchants without a name and is present even when nothing is selected.
     """
     tx = transactions(sources, statuses=SETTLED)
     per_merchant = tx.groupBy("merchant_id").agg(
@@ -28,15 +28,15 @@ def net_position(sources: Sources, merchant: str | None = None) -> DataFrame:
         F.sum(F.when(F.col("direction") == PIX_OUT, F.col("net"))).alias("net_out"),
     )
     rows = attach_merchants(per_merchant, sources, repeated=["net_in", "net_out"], name=merchant)
-    rolled = rows.rollup("merchant_name").agg(
-        total("net_in").alias("net_in"), total("net_out").alias("net_out"),
-        F.grouping("merchant_name").alias("g"),
-    )
-    kept = rolled.where((F.col("g") == 1) | F.col("merchant_name").isNotNull())
-    return kept.select(
-        F.when(F.col("g") == 0, F.col("merchant_name")).alias("merchant_name"),
-        (F.col("g") == 1).alias("is_total"),
-        "net_in", "net_out",
+    sums = [total("net_in").alias("net_in"), total("net_out").alias("net_out")]
+    detail = (rows.where(F.col("merchant_name").isNotNull()).groupBy("merchant_name").agg(*sums)
+              .withColumn("is_total", F.lit(False)))
+    # A global aggregate always gives the overall row, zeros included.
+    overall = rows.agg(*sums).select(F.lit(None).cast("string").alias("merchant_name"), "net_in", "net_out",
+                                     F.lit(True).alias("is_total"))
+    both = detail.unionByName(overall)
+    return both.select(
+        "merchant_name", "is_total", "net_in", "net_out",
         (F.col("net_in") - F.col("net_out")).cast(NET_POSITION).alias("net_position"),
     )
 
