@@ -18,7 +18,7 @@ from pixledger.operators.filters import Filters
 from pixledger.operators.ledger import build_ledger
 from pixledger.plans import (activity, balances, cards, changes, charts, facets, models, quality, sketches,
                              statement)
-from pixledger.sources import export, ingest, snapshot
+from pixledger.sources import charges_table, export, ingest, snapshot
 from pixledger.streaming import jobs as streams
 from pixledger.sources.tables import Sources, read_parquet_sources, read_table, table_path
 from pixledger.sources.workspace import new_folder
@@ -297,8 +297,13 @@ def approx_active_merchants_job(spark: SparkSession, source_dir: str) -> DataFra
 
 # --- change log ---------------------------------------------------------------
 
-def apply_charge_updates_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return changes.charges_after_updates(read_parquet_sources(spark, source_dir))
+def apply_charge_updates_job(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
+    """Upsert the change log into a stored charges table (created from the sources if absent)."""
+    src = read_parquet_sources(spark, source_dir)
+    path = table or charges_table.charges_table_job_folder(new_folder(spark, "charges_table"))
+    if table is None:
+        charges_table.create_charges_table(src.charges, path)
+    return charges_table.upsert_charge_updates(spark, path, src.table("charge_updates"))
 
 
 # --- storage: ingest, snapshots, incremental refresh, export --------------------

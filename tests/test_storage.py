@@ -85,3 +85,26 @@ def test_csv_export_round_trip(spark, scratch):
     text = "".join(open(os.path.join(path, f), encoding="utf-8").read()
                    for f in sorted(os.listdir(path)) if f.endswith(".csv"))
     assert '"Loja ""Boa"", Ltda"' in text and "Ticket Médio Cash-In" in text and "1.234,50" in text
+
+
+def test_charges_table_upsert_is_idempotent_and_monotone(spark, scratch):
+    from pixledger.sources import charges_table
+    updates = [
+        (1000, "2024-03-01 00:00:00", "CANCELADO", None),
+        (1000, "2024-03-05 00:00:00", "CONCLUIDO", "2024-03-05 00:00:00"),
+        (1004, "2024-03-20 00:00:00", "CONCLUIDO", "2024-03-20 10:00:00"),
+    ]
+    src = golden_sources(spark, updates=updates)
+    path = f"{scratch}/charges"
+    charges_table.create_charges_table(src.charges, path)
+    once = charges_table.upsert_charge_updates(spark, path, src.charge_updates)
+    want = apply_charge_updates(src.charges, src.charge_updates)
+    assert once.exceptAll(want).count() == 0 and want.exceptAll(once).count() == 0
+    # The whole log again, then only its oldest row again: nothing changes.
+    # Each result is checked before the next upsert replaces its files.
+    expected = sorted(want.collect(), key=lambda r: r.charge_id)
+    twice = charges_table.upsert_charge_updates(spark, path, src.charge_updates)
+    assert sorted(twice.collect(), key=lambda r: r.charge_id) == expected
+    older = golden_sources(spark, updates=updates[:1]).charge_updates
+    thrice = charges_table.upsert_charge_updates(spark, path, older)
+    assert sorted(thrice.collect(), key=lambda r: r.charge_id) == expected
