@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pixledger.functions.dates import month_bounds
 from pixledger.operators.filters import Filters
 from pixledger.operators.ledger import build_ledger
-from pixledger.plans import (activity, balances, cards, changes, charts, facets, models, quality, sketches,
-                             statement)
+from pixledger.plans import activity, balances, cards, charts, facets, models, quality, sketches, statement
 from pixledger.sources import charges_table, export, ingest, snapshot
 from pixledger.streaming import jobs as streams
 from pixledger.sources.tables import Sources, read_parquet_sources, read_table, table_path

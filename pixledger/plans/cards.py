@@ -11,7 +11,6 @@ merchant predicate. A single card prunes its scan to its own period;
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame

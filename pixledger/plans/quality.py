@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pixledger.functions.dates import micros_between
 from pixledger.functions.money import total
 from pixledger.operators.repeat import repeat_rows
-from pixledger.schemas import CHARGE_STATUSES, MONEY, PIX_IN, PIX_OUT, SETTLED, SETTLED_CHARGE
+from pixledger.schemas import CHARGE_STATUSES, PIX_IN, PIX_OUT, SETTLED, SETTLED_CHARGE
 from pixledger.sources.tables import Sources
 
 WITHDRAWAL_KEY = ("merchant_id", "requested_at", "status", "amount", "fee", "net")
