@@ -425,3 +425,7 @@ def direction_pivot_job(spark: SparkSession, source_dir: str, merchant: str | No
 
 def creation_calendar_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return facets.creation_calendar(_sources(spark, source_dir))
+
+
+def merchant_statement_by_account_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return statement.merchant_statement_by_account(_sources(spark, source_dir))

@@ -94,18 +94,19 @@ def daily_flows(sources: Sources, merchant: str | None = None) -> DataFrame:
     return finish_flows(daily).select(*FLOW_COLUMNS)
 
 
-def with_running_balance(flows: DataFrame) -> DataFrame:
-    """Add average tickets and the running balance over all of a name's days.
+def with_running_balance(flows: DataFrame, keys: tuple[str, ...] = ("merchant_name",)) -> DataFrame:
+    """Add average tickets and the running balance over all of a key's days.
 
     The balance sums ``net_in - net_out`` from the first day up to and
-    including each day, the null-date row first.
+    including each day, the null-date row first. ``keys`` name the statement
+    owner: the merchant name, or the account id and its name.
     """
-    order = (Window.partitionBy("merchant_name")
+    order = (Window.partitionBy(keys[0])
              .orderBy(F.col("event_date").asc_nulls_first())
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     delta = F.col("net_in") - F.col("net_out")
     return flows.select(
-        "merchant_name", "event_date",
+        *keys, "event_date",
         "amount_in", "count_in", "fee_in", "net_in",
         safe_average("amount_in", "count_in").alias("avg_ticket_in"),
         "amount_out", "count_out", "fee_out", "net_out",

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from pixledger.functions.formatting import format_brl, format_date_br
 from pixledger.functions.money import safe_average
-from pixledger.operators.flows import daily_flows, with_running_balance
+from pixledger.operators.flows import daily_flows, finish_flows, flow_partials, settled_flows, with_running_balance
 from pixledger.operators.ledger import transactions, merchant_view
 from pixledger.schemas import SETTLED_CHARGE, SETTLED_WITHDRAWAL
 from pixledger.sources.tables import Sources
@@ -279,3 +279,48 @@ FROM statement WHERE count_{side} > 0
 
 DAILY_CASH_IN_SQL = _one_side_sql("in")
 DAILY_CASH_OUT_SQL = _one_side_sql("out")
+
+
+def merchant_statement_by_account(sources: Sources) -> DataFrame:
+    """The full-history daily statement per merchant account instead of per name.
+
+    Reports merge namesakes; this statement keeps every account apart, for
+    reviewing the accounts behind a merged name. Flows are aggregated per
+    account and day (partially in every task) before the balance window,
+    which then sees one row per day of an account.
+    """
+    tx = settled_flows(sources)
+    per_account = tx.groupBy("merchant_id", "event_date").agg(*flow_partials(tx, []))
+    named = per_account.join(sources.merchants.select("merchant_id", "merchant_name"), "merchant_id")
+    return with_running_balance(finish_flows(named), ("merchant_id", "merchant_name"))
+
+
+MERCHANT_STATEMENT_BY_ACCOUNT_SQL = """
+WITH tx AS (
+    SELECT merchant_id, 'PIX_IN' AS direction, CAST(paid_at AS DATE) AS event_date, amount, fee, net
+    FROM charges WHERE status IN ('CONCLUIDO', 'CONCLUIDA')
+    UNION ALL
+    SELECT merchant_id, 'PIX_OUT', CAST(requested_at AS DATE), amount, fee, net
+    FROM withdrawals WHERE status IN ('executed', 'processing')
+), daily AS (
+    SELECT m.merchant_id, m.merchant_name, tx.event_date,
+        CAST(COALESCE(SUM(CASE WHEN direction = 'PIX_IN' THEN amount END), 0) AS DECIMAL(28,2)) AS amount_in,
+        COUNT(CASE WHEN direction = 'PIX_IN' THEN 1 END) AS count_in,
+        CAST(COALESCE(SUM(CASE WHEN direction = 'PIX_IN' THEN fee END), 0) AS DECIMAL(28,2)) AS fee_in,
+        CAST(COALESCE(SUM(CASE WHEN direction = 'PIX_IN' THEN net END), 0) AS DECIMAL(28,2)) AS net_in,
+        CAST(COALESCE(SUM(CASE WHEN direction = 'PIX_OUT' THEN amount END), 0) AS DECIMAL(28,2)) AS amount_out,
+        COUNT(CASE WHEN direction = 'PIX_OUT' THEN 1 END) AS count_out,
+        CAST(COALESCE(SUM(CASE WHEN direction = 'PIX_OUT' THEN fee END), 0) AS DECIMAL(28,2)) AS fee_out,
+        CAST(COALESCE(SUM(CASE WHEN direction = 'PIX_OUT' THEN net END), 0) AS DECIMAL(28,2)) AS net_out
+    FROM tx JOIN merchants m ON m.merchant_id = tx.merchant_id
+    GROUP BY m.merchant_id, m.merchant_name, tx.event_date
+)
+""" + f"""
+SELECT merchant_id, merchant_name, event_date, amount_in, count_in, fee_in, net_in,
+       CAST({average_sql('amount_in', 'count_in')} AS DECIMAL(38,2)) AS avg_ticket_in,
+       amount_out, count_out, fee_out, net_out,
+       CAST({average_sql('amount_out', 'count_out')} AS DECIMAL(38,2)) AS avg_ticket_out,
+       CAST(SUM(net_in - net_out) OVER (PARTITION BY merchant_id ORDER BY event_date NULLS FIRST
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,2)) AS running_balance
+FROM daily
+"""
