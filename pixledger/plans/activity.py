@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pixledger.functions.dates import seconds_between
+from pixledger.functions.dates import micros_between, seconds_between
 from pixledger.functions.money import total
 from pixledger.functions.text import normalize_text, normalized_col
 from pixledger.operators.flows import finish_flows, flow_partials
@@ -51,15 +51,22 @@ def _paid_latencies(sources: Sources) -> DataFrame:
                               & (F.col("paid_at") >= F.col("created_at")))
     return c.select("merchant_id", F.year("created_at").cast(INT).alias("year"),
                     F.month("created_at").cast(INT).alias("month"),
-                    seconds_between("created_at", "paid_at").alias("latency"))
+                    seconds_between("created_at", "paid_at").alias("latency"),
+                    micros_between("created_at", "paid_at").alias("latency_micros"))
 
 
 def settlement_latency(sources: Sources) -> DataFrame:
-    """Exact time-to-payment statistics per merchant and creation month."""
+    """Exact time-to-payment statistics per merchant and creation month.
+
+    The mean is taken over exact integer microseconds (summed as decimals),
+    so it does not depend on how rows are split across tasks.
+    """
     lat = _paid_latencies(sources)
     keys = ["merchant_id", "year", "month"]
+    micros_sum = F.sum(F.col("latency_micros").cast(T.DecimalType(38, 0)))
+    mean = (micros_sum / F.count(F.lit(1))).cast(T.DoubleType()) / F.lit(1_000_000.0)
     basic = lat.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("paid_charges"), F.avg("latency").alias("mean_seconds"),
+        F.count(F.lit(1)).alias("paid_charges"), mean.alias("mean_seconds"),
         F.max("latency").alias("max_seconds"))
     ranks = kth_smallest(lat, keys, "latency", {
         # ceil(n / 2) and ceil(0.95 n) in integer arithmetic.
