@@ -14,6 +14,7 @@ from pixledger.functions.text import normalize_text, normalized_col
 from pixledger.operators.flows import finish_flows, flow_partials
 from pixledger.operators.keys import join_null_safe
 from pixledger.operators.ledger import transactions
+from pixledger.operators.numbering import number_rows
 from pixledger.operators.order_stats import kth_smallest
 from pixledger.schemas import (ACTIVE, EXPIRED, MONEY_SUM, OPEN, PIX_IN, PIX_OUT, SETTLED_CHARGE,
                                SETTLED_WITHDRAWAL, WITHDRAWAL_IN_FLIGHT)
@@ -220,10 +221,20 @@ def merchant_fee_rate(sources: Sources) -> DataFrame:
 
 
 def status_transitions(sources: Sources) -> DataFrame:
-    """Counts of consecutive status pairs in each charge's change log."""
+    """Counts of consecutive status pairs in each charge's change log.
+
+    Distinct change rows are numbered in one global order (charge, then
+    change time, status and payment time); a row's predecessor is the row
+    numbered one less when it belongs to the same charge. The pairing is an
+    equi-join on unique numbers, so a charge with very many changes is
+    spread over many tasks instead of sorted in one.
+    """
     u = sources.charge_updates.distinct()
-    order = Window.partitionBy("charge_id").orderBy("changed_at", "status", F.col("paid_at").asc_nulls_first())
-    pairs = u.withColumn("from_status", F.lag("status").over(order)).where(F.col("from_status").isNotNull())
+    order = [F.col("charge_id"), F.col("changed_at"), F.col("status"), F.col("paid_at").asc_nulls_first()]
+    numbered = number_rows(u, order).select("charge_id", "status", "position")
+    previous = numbered.select(F.col("charge_id").alias("_prev_charge"), F.col("status").alias("from_status"),
+                               (F.col("position") + 1).alias("position"))
+    pairs = numbered.join(previous, "position").where(F.col("_prev_charge") == F.col("charge_id"))
     return pairs.groupBy("from_status", F.col("status").alias("to_status")).agg(
         F.count(F.lit(1)).alias("transitions"))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,7 +14,7 @@ from pixledger.operators.flows import daily_flows, finish_flows, flow_partials,
 from pixledger.operators.ledger import transactions, merchant_view
 from pixledger.schemas import SETTLED_CHARGE, SETTLED_WITHDRAWAL
 from pixledger.sources.tables import Sources
-from pixledger.sources.workspace import shared_root
+from pixledger.operators.numbering import number_rows
 
 
 def average_sql(total: str, count: str) -> str:
@@ -39,22 +39,10 @@ def daily_statement(sources: Sources, merchant: str | None = None) -> DataFrame:
 
 
 def _positions(rows: DataFrame) -> DataFrame:
-    """Number rows 1, 2, ... by date descending, then name ascending, nulls last.
-
-    A row's position is the number of rows on later dates plus its rank
-    within its own date. Rows per date are counted by an aggregate whose size
-    is the number of dates in the range; only ranks within one date need a
-    sort, so no single task sorts the whole output.
-    """
-    per_date = rows.groupBy("event_date").agg(F.count(F.lit(1)).alias("n"))
-    # One row per date of the range: bounded by the range, not by the data.
-    later = Window.orderBy(F.desc("event_date")).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_date.select("event_date", F.coalesce(F.sum("n").over(later), F.lit(0)).alias("offset"))
-    within = Window.partitionBy("event_date").orderBy(F.col("merchant_name").asc_nulls_last())
-    ranked = rows.withColumn("_rank", F.row_number().over(within))
-    joined = ranked.join(F.broadcast(offsets), "event_date")
-    position = (F.col("offset") + F.col("_rank")).cast(T.IntegerType()).alias("position")
-    return joined.select(*rows.columns, position)
+    """Number rows 1, 2, ... by date descending, then name ascending, nulls last."""
+    order = [F.col("event_date").desc(), F.col("merchant_name").asc_nulls_last()]
+    numbered = number_rows(rows, order)
+    return numbered.select(*rows.columns, F.col("position").cast(T.IntegerType()).alias("position"))
 
 
 def statement_period(sources: Sources, start: dt.date, end: dt.date,
@@ -66,12 +54,9 @@ def statement_period(sources: Sources, start: dt.date, end: dt.date,
     """
     full = daily_statement(sources, merchant)
     rows = full.where(F.col("event_date").between(F.lit(start), F.lit(end)))
-    # Positions need the rows twice (counts per date and ranks within a
-    # date). The period's rows are few next to the history behind them, so
-    # they are materialized once in the checkpoint folder rather than
-    # recomputed from all transactions.
-    shared_root(rows.sparkSession)
-    return _positions(rows.checkpoint())
+    # Numbering materializes the sorted period rows once, so the history
+    # behind them is aggregated only once.
+    return _positions(rows)
 
 
 # Lines of a rendered statement row: label and the column shown, in order.
