@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def month_start(year: int, month: int) -> dt.date:
@@ -45,6 +46,17 @@ def start_of(day: dt.date) -> dt.datetime:
     return dt.datetime(day.year, day.month, day.day)
 
 
+def wall_clock(value: dt.datetime | dt.date) -> Column:
+    """A ``timestamp_ntz`` literal for a wall-clock time.
+
+    Built from text, so neither the Python process's time zone nor the
+    session's shifts it; a date means its midnight.
+    """
+    if not isinstance(value, dt.datetime):
+        value = start_of(value)
+    return F.lit(value.isoformat(sep=" ")).cast(T.TimestampNTZType())
+
+
 def micros_between(start: str, end: str) -> Column:
     """Microseconds from column ``start`` to column ``end`` (wall-clock times)."""
     return F.expr(f"timestampdiff(MICROSECOND, `{start}`, `{end}`)")

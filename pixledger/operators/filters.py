@@ -29,9 +29,15 @@ class Filters:
 
     @classmethod
     def for_day(cls, as_of: dt.date, **choices) -> "Filters":
-        """Filters whose period is the month of ``as_of``."""
-        choices.setdefault("year", as_of.year)
-        choices.setdefault("month", as_of.month)
+        """Filters whose period defaults to the month of ``as_of``.
+
+        A year or month of 0 (or None) also means "the current one", taken
+        from ``as_of`` rather than the clock.
+        """
+        if not choices.get("year"):
+            choices["year"] = as_of.year
+        if not choices.get("month"):
+            choices["month"] = as_of.month
         return cls(as_of=as_of, **choices)
 
     def directions(self) -> tuple[str, ...]:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pixledger.functions.dates import start_of
+from pixledger.functions.dates import wall_clock
 from pixledger.schemas import DIRECTIONS, LEDGER_COLUMNS, PIX_IN, PIX_OUT
 from pixledger.sources.tables import Sources
 
@@ -39,7 +39,7 @@ def _in_range(ts: Column, bounds: DateRange | None) -> Column | None:
     if bounds is None:
         return None
     start, end = bounds
-    return (ts >= F.lit(start_of(start))) & (ts < F.lit(start_of(end)))
+    return (ts >= wall_clock(start)) & (ts < wall_clock(end))
 
 
 def _status_in(status: Column, statuses: Sequence[str] | None) -> Column | None:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pixledger.functions.dates import micros_between, seconds_between
+from pixledger.functions.dates import micros_between, seconds_between, wall_clock
 from pixledger.functions.money import total
 from pixledger.functions.text import normalize_text, normalized_col
 from pixledger.operators.flows import finish_flows, flow_partials
@@ -83,8 +83,8 @@ AGE_BANDS = (("0-1", 0, 1), ("2-7", 2, 7), ("8-30", 8, 30), ("31-90", 31, 90))
 
 def open_charge_aging(sources: Sources, as_of: dt.date) -> DataFrame:
     """Open charges per merchant by age band on ``as_of``."""
-    day_after = dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time())
-    c = sources.charges.where((F.col("status") == OPEN) & (F.col("created_at") < F.lit(day_after)))
+    day_after = as_of + dt.timedelta(days=1)
+    c = sources.charges.where((F.col("status") == OPEN) & (F.col("created_at") < wall_clock(day_after)))
     age = F.datediff(F.lit(as_of), F.to_date("created_at"))
     band = F.lit("91+")
     for label, lo, hi in reversed(AGE_BANDS):
@@ -110,9 +110,9 @@ def expiry_rate(sources: Sources) -> DataFrame:
 def dormant_merchants(sources: Sources, as_of: dt.date, days: int = 90) -> DataFrame:
     """Active merchants with no settled payment in the ``days`` up to ``as_of``."""
     first = as_of - dt.timedelta(days=days - 1)
-    until = dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time())
+    until = as_of + dt.timedelta(days=1)
     paid = sources.charges.where(F.col("status").isin(list(SETTLED_CHARGE))
-                                 & (F.col("paid_at") < F.lit(until)))
+                                 & (F.col("paid_at") < wall_clock(until)))
     last = paid.groupBy("merchant_id").agg(F.max(F.to_date("paid_at")).alias("last_paid_date"))
     active = sources.merchants.where(F.col("merchant_status") == ACTIVE)
     joined = active.join(last, "merchant_id", "left")
@@ -139,9 +139,9 @@ def merchant_activity_span(sources: Sources) -> DataFrame:
 def stuck_withdrawals(sources: Sources, as_of: dt.date, min_days: int = 3) -> DataFrame:
     """Withdrawals still in flight or pending ``min_days`` after the request."""
     latest = as_of - dt.timedelta(days=min_days)
-    until = dt.datetime.combine(latest + dt.timedelta(days=1), dt.time())
+    until = latest + dt.timedelta(days=1)
     w = sources.withdrawals.where(F.col("status").isin(list(WITHDRAWAL_IN_FLIGHT))
-                                  & (F.col("requested_at") < F.lit(until)))
+                                  & (F.col("requested_at") < wall_clock(until)))
     return w.select("merchant_id", "requested_at", "status", "amount",
                     F.datediff(F.lit(as_of), F.to_date("requested_at")).cast(INT).alias("age_days"))
 

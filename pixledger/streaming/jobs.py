@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from pixledger.functions.dates import wall_clock
 from pixledger.functions.money import or_zero
 from pixledger.operators.flows import FLOW_COLUMNS
 from pixledger.schemas import (MERCHANT_STATUSES, MONEY_SUM, PIX_IN, PIX_OUT, SETTLED, SETTLED_CHARGE,
@@ -145,10 +146,9 @@ def today_cash_in_stream(charges: DataFrame, merchants: DataFrame, balances: Dat
     Each charge counts once per balance row of its merchant, as in the
     ledger; the amount covers merchants with a name only.
     """
-    day = dt.datetime.combine(as_of, dt.time())
-    nxt = day + dt.timedelta(days=1)
-    kept = charges.where(F.col("status").isin(list(SETTLED)) & (F.col("paid_at") >= F.lit(day))
-                         & (F.col("paid_at") < F.lit(nxt)))
+    nxt = as_of + dt.timedelta(days=1)
+    kept = charges.where(F.col("status").isin(list(SETTLED)) & (F.col("paid_at") >= wall_clock(as_of))
+                         & (F.col("paid_at") < wall_clock(nxt)))
     m = merchants.where(F.col("merchant_status").isin(
         [merchant_status] if merchant_status in MERCHANT_STATUSES else list(MERCHANT_STATUSES)))
     if merchant is not None:

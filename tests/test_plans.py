@@ -38,3 +38,20 @@ def test_month_filter_reaches_the_parquet_scan(spark, small_dir):
 def test_top_merchants_is_a_take_ordered(spark, small_dir):
     src = read_parquet_sources(spark, small_dir)
     assert "TakeOrderedAndProject" in plan_text(charts.top_merchants(src, Filters.for_day(dt.date(2024, 6, 15))))
+
+
+def test_periods_do_not_shift_with_the_session_time_zone(spark):
+    from decimal import Decimal
+
+    from tests.golden import AS_OF, golden_sources
+    src = golden_sources(spark)
+    f = Filters.for_day(AS_OF)
+    utc = [tuple(r) for r in cards.kpi_cards(src, f).collect()]
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("America/Sao_Paulo", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert [tuple(r) for r in cards.kpi_cards(src, f).collect()] == utc
+            assert [tuple(r) for r in cards.settled_total(src, f).collect()] == [(8, Decimal("1400.00"))]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

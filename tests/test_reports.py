@@ -211,3 +211,12 @@ def test_settled_charge_without_payment_date_feeds_later_balances(spark):
     got = sorted(rows(statement.daily_statement(src).select("event_date", "running_balance")),
                  key=lambda r: (r[0] is not None, r[0]))
     assert got == [(None, D("9.90")), (dt.date(2024, 3, 2), D("14.85"))]
+
+
+def test_zero_period_means_the_month_of_as_of(src):
+    assert Filters.for_day(AS_OF, year=0, month=0) == Filters.for_day(AS_OF)
+    assert Filters.for_day(AS_OF, month=2).event_month() == (dt.date(2024, 2, 1), dt.date(2024, 3, 1))
+    assert Filters.for_day(dt.date(2024, 12, 31)).event_month() == (dt.date(2024, 12, 1), dt.date(2025, 1, 1))
+    # An unknown direction or merchant status means both.
+    odd = Filters.for_day(AS_OF, direction="Ambos", merchant_status="Ambos")
+    assert odd.directions() == ("PIX_IN", "PIX_OUT") and odd.merchant_statuses() == ("ATIVO", "INATIVO")
