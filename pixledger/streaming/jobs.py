@@ -213,15 +213,19 @@ def hourly_volume_watermarked(charges: DataFrame, allowed_lateness: str = "2 hou
     An hour closes once the latest payment time seen passes its end by
     ``allowed_lateness``; it is then emitted once and its state dropped.
     Rows for a closed hour are ignored. Watermarks work on zoned timestamps,
-    so payment times are read as such in the session time zone and the
-    window start converted back to wall-clock time.
+    so each wall-clock payment time is carried over as the instant with the
+    same microseconds since 1970 (as if it were UTC) and the window start
+    carried back the same way: no time zone, session or process, shifts an
+    hour.
     """
-    paid = _settled_paid(charges).withColumn("paid_ts", F.col("paid_at").cast(T.TimestampType()))
+    epoch = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+    paid = _settled_paid(charges).withColumn(
+        "paid_ts", F.timestamp_micros(F.expr(f"timestampdiff(MICROSECOND, {epoch}, paid_at)")))
     agg = (paid.withWatermark("paid_ts", allowed_lateness)
            .groupBy(F.window("paid_ts", "1 hour").alias("w"))
            .agg(F.count(F.lit(1)).alias("charges"), F.sum("amount").alias("amount")))
-    return agg.select(F.col("w.start").cast(T.TimestampNTZType()).alias("window_start"), "charges",
-                      or_zero("amount").alias("amount"))
+    start = F.expr(f"timestampadd(MICROSECOND, unix_micros(w.start), {epoch})")
+    return agg.select(start.alias("window_start"), "charges", or_zero("amount").alias("amount"))
 
 
 def start_hourly_volume_watermarked(charges: DataFrame, checkpoint: str, table: str, trigger: dict,
