@@ -89,14 +89,18 @@ def offending_rows(sources: Sources) -> dict[str, DataFrame]:
     }
 
 
-def write_quarantine(sources: Sources, folder: str) -> dict[str, str]:
-    """Write each table's offending rows under ``folder``, partitioned by check."""
-    paths = {}
+def write_quarantine(sources: Sources, folder: str) -> dict[str, tuple[str, T.StructType]]:
+    """Write each table's offending rows under ``folder``, partitioned by check.
+
+    Returns each table's quarantine path and row schema; the schema lets an
+    empty quarantine (no offending rows, so no files) be read back too.
+    """
+    written = {}
     for table, rows in offending_rows(sources).items():
         path = f"{folder}/{table}"
         rows.write.mode("overwrite").partitionBy("check").parquet(path)
-        paths[table] = path
-    return paths
+        written[table] = (path, rows.schema)
+    return written
 
 
 def check_counts(quarantined: dict[str, DataFrame]) -> DataFrame:
@@ -116,8 +120,8 @@ def check_counts(quarantined: dict[str, DataFrame]) -> DataFrame:
 def validate_sources(sources: Sources, quarantine_folder: str) -> DataFrame:
     """Count rows breaking each check, after setting them aside for review."""
     spark = sources.charges.sparkSession
-    paths = write_quarantine(sources, quarantine_folder)
-    return check_counts({t: spark.read.parquet(p) for t, p in paths.items()})
+    written = write_quarantine(sources, quarantine_folder)
+    return check_counts({t: spark.read.schema(schema).parquet(path) for t, (path, schema) in written.items()})
 
 
 def net_consistency_check(sources: Sources) -> DataFrame:

@@ -85,9 +85,22 @@ ACTIVE = "ATIVO"
 INACTIVE = "INATIVO"
 MERCHANT_STATUSES = (ACTIVE, INACTIVE)
 
-# The ledger's columns, in order.
-LEDGER_COLUMNS = (
-    "charge_id", "merchant_id", "merchant_name", "merchant_status", "direction",
-    "status", "event_date", "day", "month", "year", "created_date",
-    "amount", "fee", "net", "balance",
-)
+# The ledger: one row per transaction with merchant and stored balance.
+LEDGER = T.StructType([
+    T.StructField("charge_id", T.LongType()),
+    T.StructField("merchant_id", T.LongType()),
+    T.StructField("merchant_name", T.StringType()),
+    T.StructField("merchant_status", T.StringType()),
+    T.StructField("direction", T.StringType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("event_date", T.DateType()),
+    T.StructField("day", T.IntegerType()),
+    T.StructField("month", T.IntegerType()),
+    T.StructField("year", T.IntegerType()),
+    T.StructField("created_date", T.DateType()),
+    T.StructField("amount", MONEY),
+    T.StructField("fee", MONEY),
+    T.StructField("net", MONEY),
+    T.StructField("balance", MONEY),
+])
+LEDGER_COLUMNS = tuple(f.name for f in LEDGER.fields)

@@ -37,10 +37,14 @@ def _write(df: DataFrame, path: str, mode: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(path))
 
 
+STORED = T.StructType([*CHARGES.fields, T.StructField("last_changed_at", T.TimestampNTZType()),
+                       T.StructField("created_year", T.IntegerType()),
+                       T.StructField("created_month", T.IntegerType())])
+
+
 def read_charges_table(spark: SparkSession, path: str) -> DataFrame:
-    stored = spark.read.parquet(path)
-    return stored.select(*[F.col(f.name).cast(f.dataType) for f in CHARGES.fields],
-                         F.col("last_changed_at").cast(T.TimestampNTZType()))
+    """The stored charges; the declared schema also reads an empty table back."""
+    return spark.read.schema(STORED).parquet(path).select(*COLUMNS)
 
 
 def create_charges_table(charges: DataFrame, path: str) -> None:

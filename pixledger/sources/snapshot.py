@@ -26,7 +26,7 @@ from pixledger.operators.keys import join_null_safe
 from pixledger.operators.ledger import LEDGER_SQL, build_ledger
 from pixledger.plans.changes import APPLY_CHARGE_UPDATES_SQL as CHARGES_AFTER_UPDATES_SQL
 from pixledger.plans.changes import apply_charge_updates, latest_changes
-from pixledger.schemas import CHARGE_UPDATES, LEDGER_COLUMNS, PIX_IN
+from pixledger.schemas import CHARGE_UPDATES, LEDGER, PIX_IN
 from pixledger.sources.tables import Sources
 from pixledger.sources.workspace import shared_root
 
@@ -34,8 +34,7 @@ LOG_SCHEMA = "version string, path string, rows long, published_at timestamp_ntz
 
 
 def _typed_ledger(df: DataFrame) -> DataFrame:
-    return df.select(*[F.col(c).cast(T.IntegerType()).alias(c) if c in ("day", "month", "year")
-                       else F.col(c) for c in LEDGER_COLUMNS])
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in LEDGER.fields])
 
 
 def write_ledger(ledger: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -49,7 +48,8 @@ def write_ledger(ledger: DataFrame, path: str, mode: str = "errorifexists") -> N
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
-    return _typed_ledger(spark.read.parquet(path))
+    """A stored ledger; its declared schema also reads an empty one back."""
+    return _typed_ledger(spark.read.schema(LEDGER).parquet(path))
 
 
 def refresh_snapshot(spark: SparkSession, sources: Sources, root: str) -> str:
@@ -57,7 +57,7 @@ def refresh_snapshot(spark: SparkSession, sources: Sources, root: str) -> str:
     version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
     path = os.path.join(root, "versions", version)
     write_ledger(build_ledger(sources), path)
-    rows = spark.read.parquet(path).count()
+    rows = read_ledger(spark, path).count()
     entry = spark.createDataFrame(
         [(version, path, rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], LOG_SCHEMA)
     entry.coalesce(1).write.mode("append").json(os.path.join(root, "published"))
@@ -76,12 +76,12 @@ def current_snapshot(spark: SparkSession, root: str) -> DataFrame:
 # ---- incremental refresh ----------------------------------------------------------
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _exists(spark: SparkSession, path: str, schema: T.StructType) -> bool:
     try:
-        spark.read.parquet(path).limit(0).collect()
+        spark.read.schema(schema).parquet(path).limit(0).collect()
         return True
     except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return False
         raise
 
@@ -104,10 +104,10 @@ def incremental_ledger_refresh(spark: SparkSession, sources: Sources, root: str)
     ledger_path = os.path.join(root, "ledger")
     applied_path = os.path.join(root, "applied")
     updates = sources.table("charge_updates").distinct()
-    if not _exists(spark, ledger_path):
+    if not _exists(spark, ledger_path, LEDGER):
         write_ledger(build_ledger(sources), ledger_path)
     applied = (spark.read.schema(CHARGE_UPDATES).parquet(applied_path)
-               if _exists(spark, applied_path) else spark.createDataFrame([], CHARGE_UPDATES))
+               if _exists(spark, applied_path, CHARGE_UPDATES) else spark.createDataFrame([], CHARGE_UPDATES))
     new = updates.join(applied, list(updates.columns), "left_anti")
     # Materialize the small set of new changes: everything below depends on
     # it, and the ledger is about to be rewritten.

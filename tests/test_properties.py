@@ -17,7 +17,7 @@ from hypothesis import strategies as st
 
 from pixledger import jobs
 from pixledger.operators.ledger import LEDGER_SQL
-from pixledger.plans import balances, cards, charts, statement
+from pixledger.plans import activity, balances, cards, charts, facets, quality, statement
 from pixledger.schemas import BALANCES, CHARGE_UPDATES, CHARGES, MERCHANTS, WITHDRAWALS
 from tests.oracle import assert_same
 
@@ -73,3 +73,32 @@ def test_reports_match_reference_on_random_tables(spark, tmp_path_factory, data)
     _write(spark, folder, *data)
     for job, sql in CASES:
         assert_same(job(spark, folder), folder, sql)
+
+
+MORE_CASES = [
+    (jobs.daily_volume_job, charts.DAILY_VOLUME_SQL),
+    (jobs.monthly_volume_job, charts.MONTHLY_VOLUME_SQL),
+    (jobs.monthly_merchant_rank_job, charts.MONTHLY_MERCHANT_RANK_SQL),
+    (jobs.settled_total_job, cards.SETTLED_TOTAL_SQL),
+    (jobs.average_ticket_job, cards.AVERAGE_TICKET_SQL),
+    (jobs.created_total_job, cards.CREATED_TOTAL_SQL),
+    (jobs.today_cash_in_job, cards.TODAY_CASH_IN_SQL),
+    (jobs.total_balance_job, cards.TOTAL_BALANCE_SQL),
+    (jobs.available_months_job, facets.AVAILABLE_MONTHS_SQL),
+    (jobs.month_end_balances_job, statement.MONTH_END_BALANCES_SQL),
+    (jobs.validate_sources_job, quality.VALIDATE_SOURCES_SQL),
+    (jobs.orphan_transactions_job, quality.ORPHAN_TRANSACTIONS_SQL),
+    (jobs.late_charges_job, quality.LATE_CHARGES_SQL),
+    (jobs.merchant_monthly_summary_job, activity.MERCHANT_MONTHLY_SUMMARY_SQL),
+    (jobs.settlement_latency_job, activity.SETTLEMENT_LATENCY_SQL),
+    (jobs.rolling_volume_7d_job, activity.ROLLING_VOLUME_7D_SQL),
+]
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(data=tables())
+def test_more_reports_match_reference_on_random_tables(spark, tmp_path_factory, data):
+    folder = str(tmp_path_factory.mktemp("random"))
+    _write(spark, folder, *data)
+    for job, sql in MORE_CASES:
+        assert_same(job(spark, folder), folder, sql)

@@ -108,3 +108,15 @@ def test_charges_table_upsert_is_idempotent_and_monotone(spark, scratch):
     older = golden_sources(spark, updates=updates[:1]).charge_updates
     thrice = charges_table.upsert_charge_updates(spark, path, older)
     assert sorted(thrice.collect(), key=lambda r: r.charge_id) == expected
+
+
+def test_storage_jobs_accept_empty_tables(spark, scratch):
+    src = golden_sources(spark, merchants=[], balances=[], charges=[], withdrawals=[])
+    snapshot.refresh_snapshot(spark, src, f"{scratch}/snap")
+    assert snapshot.current_snapshot(spark, f"{scratch}/snap").count() == 0
+    assert snapshot.incremental_ledger_refresh(spark, src, f"{scratch}/inc").count() == 0
+    from pixledger.sources import charges_table
+    charges_table.create_charges_table(src.charges, f"{scratch}/charges")
+    assert charges_table.upsert_charge_updates(spark, f"{scratch}/charges", src.charge_updates).count() == 0
+    counts = {r.table_name: r.rows for r in ingest.store_sources(src, f"{scratch}/ingest").collect()}
+    assert set(counts.values()) == {0}
