@@ -40,7 +40,7 @@ def settled_flows(sources: Sources) -> DataFrame:
     return tx
 
 
-def flow_partials(tx: DataFrame, keys: list[str]) -> list:
+def flow_partials() -> list:
     """Conditional sums and counts of each direction."""
     is_in = F.col("direction") == PIX_IN
     is_out = F.col("direction") == PIX_OUT
@@ -84,7 +84,7 @@ def daily_flows(sources: Sources, merchant: str | None = None) -> DataFrame:
     merchants before the join.
     """
     tx = settled_flows(sources)
-    per_merchant = tx.groupBy("merchant_id", "event_date").agg(*flow_partials(tx, []))
+    per_merchant = tx.groupBy("merchant_id", "event_date").agg(*flow_partials())
     merchants = merchant_view(sources, name=merchant).select("merchant_id", "merchant_name")
     named = per_merchant.join(merchants, "merchant_id", "inner")
     # Rows are already one per account and day, so partitioning them by name

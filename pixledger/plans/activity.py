@@ -32,7 +32,7 @@ def merchant_monthly_summary(sources: Sources) -> DataFrame:
     """Settled cash-in and cash-out per merchant account and month."""
     tx = _settled(sources).where(F.col("event_date").isNotNull())
     tx = tx.withColumns({"year": F.year("event_date").cast(INT), "month": F.month("event_date").cast(INT)})
-    per = tx.groupBy("merchant_id", "year", "month").agg(*flow_partials(tx, []))
+    per = tx.groupBy("merchant_id", "year", "month").agg(*flow_partials())
     named = per.join(sources.merchants.select("merchant_id", "merchant_name"), "merchant_id")
     return finish_flows(named).select(
         "merchant_id", "merchant_name", "year", "month",

@@ -275,7 +275,7 @@ def merchant_statement_by_account(sources: Sources) -> DataFrame:
     which then sees one row per day of an account.
     """
     tx = settled_flows(sources)
-    per_account = tx.groupBy("merchant_id", "event_date").agg(*flow_partials(tx, []))
+    per_account = tx.groupBy("merchant_id", "event_date").agg(*flow_partials())
     named = per_account.join(sources.merchants.select("merchant_id", "merchant_name"), "merchant_id")
     return with_running_balance(finish_flows(named), ("merchant_id", "merchant_name"))
 
