@@ -27,7 +27,8 @@ def normalize_text(text: str | None) -> str | None:
     if text is None:
         return None
     decomposed = unicodedata.normalize("NFD", text)
-    stripped = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
+    # Combining marks are the characters of general category M (Mn, Mc, Me).
+    stripped = "".join(ch for ch in decomposed if not unicodedata.category(ch).startswith("M"))
     return " ".join(stripped.lower().split())
 
 
