@@ -120,3 +120,11 @@ def test_storage_jobs_accept_empty_tables(spark, scratch):
     assert charges_table.upsert_charge_updates(spark, f"{scratch}/charges", src.charge_updates).count() == 0
     counts = {r.table_name: r.rows for r in ingest.store_sources(src, f"{scratch}/ingest").collect()}
     assert set(counts.values()) == {0}
+
+
+def test_command_line_runs_a_job(spark, small_dir, scratch):
+    from pixledger.__main__ import _value, job_names, main
+    assert "top_merchants" in job_names() and "stream_daily_flows" in job_names()
+    assert _value("2024") == 2024 and _value("2024-06-15") == dt.date(2024, 6, 15) and _value("Alfa") == "Alfa"
+    main(["top_merchants", small_dir, f"{scratch}/top", "--param", "year=2024", "--param", "month=6"])
+    assert spark.read.parquet(f"{scratch}/top").count() == 5
