@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from pixledger.operators.keys import join_null_safe
@@ -13,18 +14,32 @@ from pixledger.plans import activity
 from tests.golden import golden_sources
 
 
-def test_number_rows_is_consecutive_in_order(spark):
+@pytest.fixture()
+def many_sort_partitions(spark):
+    """Keep every shuffle partition of a sort, so offsets across partitions are exercised."""
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    yield
+    spark.conf.set(key, previous)
+
+
+def test_number_rows_is_consecutive_in_order(spark, many_sort_partitions):
     rng = random.Random(3)
     # One hot key holds most rows; ties are broken by the second column.
     rows = [(1 if rng.random() < 0.7 else rng.randint(2, 50), rng.random()) for _ in range(5000)]
     df = spark.createDataFrame(rows, "k long, v double").repartition(7)
-    got = number_rows(df, [F.col("k").desc(), F.col("v")]).orderBy("position").collect()
+    numbered = number_rows(df, [F.col("k").desc(), F.col("v")])
+    got = numbered.orderBy("position").collect()
     want = sorted(rows, key=lambda r: (-r[0], r[1]))
     assert [r.position for r in got] == list(range(1, len(rows) + 1))
     assert [(r.k, r.v) for r in got] == want
+    # The sort really was spread: the hot key's rows came from several partitions.
+    sorted_parts = df.orderBy(F.col("k").desc(), F.col("v")).select(F.spark_partition_id().alias("p"))
+    assert sorted_parts.where("p > 0").count() > 0
 
 
-def test_transitions_of_a_charge_with_many_changes(spark):
+def test_transitions_of_a_charge_with_many_changes(spark, many_sort_partitions):
     rng = random.Random(5)
     statuses = ["ATIVA", "CONCLUIDA", "CANCELADO", "concluido"]
     start = dt.datetime(2024, 1, 1)
