@@ -20,17 +20,26 @@ from pixledger.sources.workspace import shared_root
 _ROW_BITS = 33
 
 
-def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
-    """``df`` with a 1-based ``name`` column numbering rows in ``order``."""
+def range_sorted(df: DataFrame, order: list[Column]) -> DataFrame:
+    """``df`` sorted globally, with its sort partition ``_part`` and ``_index`` within it.
+
+    The result is materialized in the checkpoint folder, so every later use
+    sees the same partitions.
+    """
     shared_root(df.sparkSession)
     tagged = df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()).checkpoint()
     part = F.shiftright(F.col("_id"), _ROW_BITS)
     index = F.col("_id") - F.shiftleft(part, _ROW_BITS)
-    tagged = tagged.withColumns({"_part": part, "_index": index})
+    return tagged.withColumns({"_part": part, "_index": index}).drop("_id")
+
+
+def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+    """``df`` with a 1-based ``name`` column numbering rows in ``order``."""
+    tagged = range_sorted(df, order)
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition of the sort: small by construction.
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     numbered = tagged.join(F.broadcast(offsets), "_part")
     position = (F.col("_offset") + F.col("_index") + 1).cast(T.LongType())
-    return numbered.withColumn(name, position).drop("_id", "_part", "_index", "_offset")
+    return numbered.withColumn(name, position).drop("_part", "_index", "_offset")

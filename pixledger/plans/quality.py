@@ -7,14 +7,13 @@ assume, without changing the sources.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pixledger.functions.dates import micros_between
 from pixledger.functions.money import total
+from pixledger.operators.numbering import range_sorted
 from pixledger.operators.repeat import repeat_rows
 from pixledger.schemas import CHARGE_STATUSES, PIX_IN, PIX_OUT, SETTLED, SETTLED_CHARGE
 from pixledger.sources.tables import Sources
@@ -172,36 +171,30 @@ def status_mix(sources: Sources) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), total("amount").alias("amount"))
 
 
-def late_charges(sources: Sources, bucket_rows: int = 1_000_000, max_late_seconds: int = 86_400) -> DataFrame:
+def late_charges(sources: Sources, max_late_seconds: int = 86_400) -> DataFrame:
     """Charges created more than a day before the newest earlier-inserted charge.
 
     ``charge_id`` rises with insertion, so a charge's high-water mark is the
-    latest ``created_at`` among charges with a smaller id. Ids are cut into
-    contiguous buckets of about ``bucket_rows`` charges: the mark is the larger
-    of the running maximum inside the bucket (a window over one bucket) and
-    the maximum of all earlier buckets (a window over one row per bucket).
+    latest ``created_at`` among charges with a smaller id. The charges are
+    sorted by id across the cluster; the range sort cuts them into contiguous
+    partitions of about equal size whatever the ids' spacing. The mark is the
+    larger of the running maximum inside the row's partition (a window over
+    one partition) and the maximum of all earlier partitions (a window over
+    one row per partition).
     """
     charges = sources.charges.select("charge_id", "merchant_id", "created_at")
-    lo, hi, n = charges.agg(F.min("charge_id"), F.max("charge_id"), F.count(F.lit(1))).first()
-    if not n:
-        return charges.select("charge_id", "merchant_id", "created_at",
-                              F.col("created_at").alias("high_water"),
-                              F.lit(0.0).alias("lateness_seconds")).limit(0)
-    buckets = max(1, math.ceil(n / bucket_rows))
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-    bucketed = charges.withColumn("_b", F.floor((F.col("charge_id") - F.lit(lo)) / F.lit(width)))
-    per_bucket = bucketed.groupBy("_b").agg(F.max("created_at").alias("_bmax"))
-    # At most `buckets` rows, about n / bucket_rows: small by construction.
-    earlier = per_bucket.select(
-        "_b", F.max("_bmax").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))
+    tagged = range_sorted(charges, [F.col("charge_id")])
+    per_part = tagged.groupBy("_part").agg(F.max("created_at").alias("_pmax"))
+    # One row per sort partition: small by construction.
+    earlier = per_part.select(
+        "_part", F.max("_pmax").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
         .alias("_prev"))
-    inside = Window.partitionBy("_b").orderBy("charge_id").rowsBetween(Window.unboundedPreceding, -1)
-    marked = bucketed.withColumn("_in", F.max("created_at").over(inside))
-    joined = marked.join(F.broadcast(earlier), "_b")
-    high = F.greatest(F.col("_in"), F.col("_prev"))
-    micros = micros_between("created_at", "high_water")
-    out = joined.withColumn("high_water", high).where(F.col("high_water").isNotNull())
-    out = out.withColumn("_late", micros).where(F.col("_late") > max_late_seconds * 1_000_000)
+    inside = Window.partitionBy("_part").orderBy("_index").rowsBetween(Window.unboundedPreceding, -1)
+    marked = tagged.withColumn("_in", F.max("created_at").over(inside))
+    joined = marked.join(F.broadcast(earlier), "_part")
+    out = joined.withColumn("high_water", F.greatest(F.col("_in"), F.col("_prev")))
+    out = out.withColumn("_late", micros_between("created_at", "high_water"))
+    out = out.where(F.col("_late") > max_late_seconds * 1_000_000)
     return out.select("charge_id", "merchant_id", "created_at", "high_water",
                       (F.col("_late") / F.lit(1_000_000.0)).alias("lateness_seconds"))
 

@@ -40,14 +40,20 @@ def test_repeat_rows_spreads_large_counts(spark):
     assert {r.k: r["count"] for r in out.groupBy("k").count().collect()} == {"a": 250, "b": 1}
 
 
-def test_late_charges_across_id_buckets(spark):
+def test_late_charges_across_sort_partitions(spark):
     base = dt.datetime(2024, 1, 1)
     created = [base + dt.timedelta(hours=6 * i) for i in range(40)]
     created[25] = base  # inserted weeks late
     created[26] = base + dt.timedelta(hours=6 * 24)  # only 0.5 day behind the newest
     charges = [(1, c.isoformat(sep=" "), None, "ATIVA", "1.00", "0.01", "0.99") for c in created]
     src = golden_sources(spark, charges=charges)
-    got = quality.late_charges(src, bucket_rows=6).collect()
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "false")  # keep several sort partitions
+    try:
+        got = quality.late_charges(src).collect()
+    finally:
+        spark.conf.set(key, previous)
     # Brute force: the newest creation time among all smaller ids.
     want = []
     for i, c in enumerate(created):
