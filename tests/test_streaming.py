@@ -120,3 +120,34 @@ def test_watermarked_hours_drop_rows_that_come_too_late(spark, scratch):
     # The 10:00 hour closed once 14:30 was seen, so the 10:45 row was dropped.
     assert got[ts("2024-01-01 10:00:00")] == 1
     assert got.get(ts("2024-01-01 14:00:00"), 2) == 2
+
+
+def _restartable_run(spark, scratch, src, start, tables):
+    """Feed tables to a stream a few files at a time, stopping between runs."""
+    staged = {t: _split(getattr(src, t), f"{scratch}/{t}", 4) for t in tables}
+    inboxes = {t: f"{scratch}/in_{t}" for t in tables}
+    for folder in inboxes.values():
+        os.makedirs(folder)
+    checkpoint, table = f"{scratch}/ck", f"{scratch}/table"
+    for first, last in ((0, 1), (1, 3), (3, 4)):
+        for t in tables:
+            _drop_files(staged[t], inboxes[t], range(first, last))
+        streams_in = [streams.read_stream(spark, inboxes[t], t, max_files=1) for t in tables]
+        _run(start, *streams_in, checkpoint, table)
+    return table
+
+
+def test_merchant_totals_survive_restarts(spark, small_dir, scratch):
+    from pixledger.sources.tables import read_parquet_sources
+    from tests.oracle import assert_same
+    src = read_parquet_sources(spark, small_dir)
+    table = _restartable_run(spark, scratch, src, streams.start_merchant_totals, ["charges", "withdrawals"])
+    assert_same(streams.read_merchant_totals(spark, table), small_dir, streams.STREAM_MERCHANT_TOTALS_SQL)
+
+
+def test_hourly_volume_survives_restarts(spark, small_dir, scratch):
+    from pixledger.sources.tables import read_parquet_sources
+    from tests.oracle import assert_same
+    src = read_parquet_sources(spark, small_dir)
+    table = _restartable_run(spark, scratch, src, streams.start_hourly_volume, ["charges"])
+    assert_same(streams.read_hourly_volume(spark, table), small_dir, streams.STREAM_HOURLY_VOLUME_SQL)
