@@ -128,3 +128,31 @@ def test_command_line_runs_a_job(spark, small_dir, scratch):
     assert _value("2024") == 2024 and _value("2024-06-15") == dt.date(2024, 6, 15) and _value("Alfa") == "Alfa"
     main(["top_merchants", small_dir, f"{scratch}/top", "--param", "year=2024", "--param", "month=6"])
     assert spark.read.parquet(f"{scratch}/top").count() == 5
+
+
+def test_jdbc_reads_split_the_key_range(spark, monkeypatch):
+    """The database read asks for the key range once, then reads in parallel stripes.
+
+    No database runs in the tests; the reader's ``jdbc`` method is replaced by
+    one that records its arguments and answers from local rows.
+    """
+    from pyspark.sql.readwriter import DataFrameReader
+    src = golden_sources(spark)
+    calls = []
+
+    def fake_jdbc(self, url, table, column=None, lowerBound=None, upperBound=None, numPartitions=None,
+                  predicates=None, properties=None):
+        calls.append((table, column, lowerBound, upperBound, numPartitions))
+        if table.startswith("(SELECT MIN("):
+            return spark.createDataFrame([(1000, 1011)], "lo long, hi long")
+        # The database types amounts as double and ids as int; reading conforms them.
+        return (src.charges.withColumn("amount", F.col("amount").cast("double"))
+                .withColumn("merchant_id", F.col("merchant_id").cast("int")))
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", fake_jdbc)
+    df = ingest.read_jdbc_table(spark, "jdbc:example://db", "cobrancas", {"user": "u"}, partitions=16,
+                                source_name="charges")
+    assert calls[0][0].startswith("(SELECT MIN(charge_id)")
+    assert calls[1] == ("cobrancas", "charge_id", 1000, 1012, 16)
+    assert df.schema == CHARGES
+    assert df.count() == src.charges.count()
