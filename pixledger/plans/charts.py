@@ -192,8 +192,11 @@ def gap_filled_daily_volume(sources: Sources, start: dt.date, end: dt.date) -> D
     daily = rows.groupBy("event_date").agg(
         F.sum("transactions").alias("transactions"), F.sum("amount").alias("amount"))
     spark = rows.sparkSession
-    calendar = spark.range(1).select(
-        F.explode(F.sequence(F.lit(start), F.lit(end), F.expr("INTERVAL 1 DAY"))).alias("event_date"))
+    if end < start:  # an empty range has no calendar days
+        calendar = spark.createDataFrame([], "event_date date")
+    else:
+        calendar = spark.range(1).select(
+            F.explode(F.sequence(F.lit(start), F.lit(end), F.expr("INTERVAL 1 DAY"))).alias("event_date"))
     # One row per day of the range at most: broadcast to the calendar.
     return calendar.join(F.broadcast(daily), "event_date", "left").select(
         "event_date",

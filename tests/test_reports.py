@@ -220,3 +220,10 @@ def test_zero_period_means_the_month_of_as_of(src):
     # An unknown direction or merchant status means both.
     odd = Filters.for_day(AS_OF, direction="Ambos", merchant_status="Ambos")
     assert odd.directions() == ("PIX_IN", "PIX_OUT") and odd.merchant_statuses() == ("ATIVO", "INATIVO")
+
+
+def test_gap_filled_calendar(src):
+    got = charts.gap_filled_daily_volume(src, dt.date(2024, 2, 27), dt.date(2024, 3, 2)).collect()
+    assert [r.event_date for r in sorted(got)] == [dt.date(2024, 2, 27) + dt.timedelta(days=i) for i in range(5)]
+    assert {r.event_date: (r.transactions, r.amount) for r in got}[dt.date(2024, 3, 1)] == (3, D("350.00"))
+    assert charts.gap_filled_daily_volume(src, dt.date(2024, 3, 2), dt.date(2024, 3, 1)).count() == 0
