@@ -113,6 +113,8 @@ def volume_forecast(sources: Sources, as_of: dt.date, horizon_days: int = 28, hi
     the ``horizon_days`` days after ``as_of`` for every known merchant that
     moved money in the history window.
     """
+    if horizon_days < 1 or history_weeks < 1:
+        raise ValueError("the horizon and the history need at least one day and one week")
     start = as_of - dt.timedelta(days=7 * history_weeks - 1)
     ticket_start = as_of - dt.timedelta(days=7 * max(ticket_weeks, history_weeks) - 1)
     tx = transactions(sources, charge_statuses=SETTLED_CHARGE, withdrawal_statuses=SETTLED_WITHDRAWAL,
