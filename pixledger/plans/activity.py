@@ -454,3 +454,23 @@ o AS (
 )
 SELECT from_status, to_status, COUNT(*) AS transitions FROM o WHERE from_status IS NOT NULL GROUP BY ALL
 """
+
+# Text normalization in DuckDB: strip_accents stands in for the canonical
+# decomposition without combining marks; both agree on the source tables.
+_NORMALIZED_SQL = r"trim(regexp_replace(lower(strip_accents({})), '\s+', ' ', 'g'))"
+
+NAMESAKE_GROUPS_SQL = f"""
+WITH m AS (
+    SELECT merchant_id, merchant_name, {_NORMALIZED_SQL.format('merchant_name')} AS normalized_name
+    FROM merchants WHERE merchant_name IS NOT NULL
+)
+SELECT normalized_name, COUNT(*) AS merchants, list_sort(list(merchant_id)) AS merchant_ids,
+       list_sort(list(DISTINCT merchant_name)) AS names,
+       COUNT(*) > COUNT(DISTINCT merchant_name) AS exact_namesakes
+FROM m GROUP BY normalized_name HAVING COUNT(*) >= 2
+"""
+
+MESSAGE_SEARCH_SQL = f"""
+SELECT charge_id, merchant_id, created_at, status, payer_message FROM charges
+WHERE payer_message IS NOT NULL AND contains({_NORMALIZED_SQL.format('payer_message')}, 'pedido')
+"""
