@@ -87,10 +87,10 @@ def daily_flows(sources: Sources, merchant: str | None = None) -> DataFrame:
     per_merchant = tx.groupBy("merchant_id", "event_date").agg(*flow_partials())
     merchants = merchant_view(sources, name=merchant).select("merchant_id", "merchant_name")
     named = per_merchant.join(merchants, "merchant_id", "inner")
-    # Rows are already one per account and day, so partitioning them by name
-    # moves at most (days x namesakes) rows per name. The name-level
-    # aggregate and the running-balance window both reuse this partitioning.
-    daily = named.repartition("merchant_name").groupBy("merchant_name", "event_date").agg(*merge_partials())
+    # Namesake accounts merge here. The merge aggregates partially before its
+    # shuffle, so even a name shared by very many accounts reaches the
+    # balance window as one row per day.
+    daily = named.groupBy("merchant_name", "event_date").agg(*merge_partials())
     return finish_flows(daily).select(*FLOW_COLUMNS)
 
 
