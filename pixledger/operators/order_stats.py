@@ -5,8 +5,9 @@ The k-th smallest value of a group is found in three distributed passes:
 1. per group, the count n and approximate quantiles just below and above
    each target rank (a mergeable sketch, aggregated partially per task);
 2. per group, the number of values below each lower bound (a count);
-3. the values between the bounds, a thin slice of the group, are ranked and
-   the one at position ``k - below`` is taken.
+3. the values between the bounds, a thin slice of the group, are counted
+   per distinct value and the value whose cumulative count first reaches
+   ``k - below`` is taken; a long run of equal values is one row.
 
 The sketch's rank error is at most ``n / ACCURACY``, and the bounds sit
 ``2 n / ACCURACY`` ranks away from the target, so the slice always holds the
@@ -61,16 +62,21 @@ def kth_smallest(
     below = joined.groupBy(*keys).agg(*[
         F.count(F.when(v < F.col(f"_lo{i}"), 1)).alias(f"_below{i}") for i in range(len(names))])
     # Pass 3: each value joins the slices that hold it, tagged by target.
+    # Equal values are counted first (partially, in every task), so a long
+    # run of one value is one row; cumulative counts over the distinct
+    # values then locate the wanted rank.
     tags = F.array_compact(F.array(*[
         F.when(F.col(f"_lo{i}").isNull() | v.between(F.col(f"_lo{i}"), F.col(f"_hi{i}")), F.lit(i))
         for i in range(len(names))]))
-    sliced = joined.withColumn("_t", F.explode(tags))
-    sliced = sliced.withColumn("_pos", F.row_number().over(Window.partitionBy(*keys, "_t").orderBy(value)))
-    sliced = join_null_safe(sliced, below, keys)
+    sliced = joined.withColumn("_t", F.explode(tags)).groupBy(*keys, "_t", value).agg(
+        F.count(F.lit(1)).alias("_c"))
+    upto = Window.partitionBy(*keys, "_t").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    sliced = join_null_safe(sliced.withColumn("_cum", F.sum("_c").over(upto)), below, keys)
+    sliced = join_null_safe(sliced, stats.select(*keys, *[f"_rank{i}" for i in range(len(names))]), keys)
     wanted = F.lit(None)
     for i in range(len(names)):
         wanted = F.when(F.col("_t") == i, F.col(f"_rank{i}") - F.col(f"_below{i}")).otherwise(wanted)
-    picked = sliced.where(F.col("_pos") == wanted)
+    picked = sliced.where((F.col("_cum") >= wanted) & (F.col("_cum") - F.col("_c") < wanted))
     pivot = picked.groupBy(*keys).agg(*[
         F.max(F.when(F.col("_t") == i, v)).alias(name) for i, name in enumerate(names)])
     result = join_null_safe(stats.select(*keys, F.col("_n").alias("n")), pivot, keys, "left")

@@ -85,3 +85,18 @@ def test_exact_order_statistics_through_thin_slices(spark, monkeypatch):
         assert r.n == n
         assert r.median == values[math.ceil(n / 2) - 1]
         assert r.p95 == values[math.ceil(0.95 * n) - 1]
+
+
+def test_exact_order_statistics_with_a_long_run_of_equal_values(spark, monkeypatch):
+    monkeypatch.setattr(order_stats, "ACCURACY", 100)
+    monkeypatch.setattr(order_stats, "SMALL_GROUP", 10)
+    rows = [(1, float(v)) for v in range(1000)] + [(1, 500.0)] * 4000  # the median sits in the run
+    df = spark.createDataFrame(rows, "k long, v double")
+    from pyspark.sql import functions as F
+    got = order_stats.kth_smallest(df, ["k"], "v", {
+        "median": (0.5, lambda n: F.floor((n + 1) / 2)),
+        "p95": (0.95, lambda n: F.floor((n * 95 + 99) / 100)),
+    }).first()
+    values = sorted(v for _, v in rows)
+    assert got.median == values[math.ceil(len(values) / 2) - 1] == 500.0
+    assert got.p95 == values[math.ceil(0.95 * len(values)) - 1]
