@@ -351,6 +351,7 @@ def _stream(spark: SparkSession, source_dir: str, table: str):
 
 
 def stream_daily_flows_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Settled cash-in and cash-out per merchant name and day, kept current from the charge and withdrawal streams."""
     checkpoint, table = _stream_folders(spark, "daily_flows")
     q = streams.start_daily_flows(_stream(spark, source_dir, "charges"), _stream(spark, source_dir, "withdrawals"),
                                   read_table(spark, source_dir, "merchants"), checkpoint, table, UNTIL_CAUGHT_UP)
@@ -359,6 +360,7 @@ def stream_daily_flows_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_charge_status_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest status, payment time and change count of every changed charge, from the change-log stream."""
     checkpoint, table = _stream_folders(spark, "charge_status")
     q = streams.start_charge_status(_stream(spark, source_dir, "charge_updates"), checkpoint, table, UNTIL_CAUGHT_UP)
     q.awaitTermination()
@@ -366,6 +368,7 @@ def stream_charge_status_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_today_cash_in_job(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """The today card kept current from the charge stream."""
     checkpoint, table = _stream_folders(spark, "today_cash_in")
     q = streams.start_today_cash_in(_stream(spark, source_dir, "charges"), read_table(spark, source_dir, "merchants"),
                                     read_table(spark, source_dir, "balances"), as_of, checkpoint, table,
@@ -375,6 +378,7 @@ def stream_today_cash_in_job(spark: SparkSession, source_dir: str, as_of: dt.dat
 
 
 def stream_hourly_volume_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Settled cash-in per clock hour of payment from the charge stream; late rows update their hour."""
     checkpoint, table = _stream_folders(spark, "hourly_volume")
     q = streams.start_hourly_volume(_stream(spark, source_dir, "charges"), checkpoint, table, UNTIL_CAUGHT_UP)
     q.awaitTermination()
@@ -383,6 +387,7 @@ def stream_hourly_volume_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_hourly_volume_watermark_job(spark: SparkSession, source_dir: str,
                                        allowed_lateness: str = "2 hours") -> DataFrame:
+    """Hourly settled cash-in with bounded state: hours close after the allowed lateness."""
     checkpoint, table = _stream_folders(spark, "hourly_volume_watermarked")
     q = streams.start_hourly_volume_watermarked(_stream(spark, source_dir, "charges"), checkpoint, table,
                                                 UNTIL_CAUGHT_UP, allowed_lateness)
@@ -391,6 +396,7 @@ def stream_hourly_volume_watermark_job(spark: SparkSession, source_dir: str,
 
 
 def stream_merchant_totals_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lifetime settled totals per merchant account from the charge and withdrawal streams."""
     checkpoint, table = _stream_folders(spark, "merchant_totals")
     q = streams.start_merchant_totals(_stream(spark, source_dir, "charges"), _stream(spark, source_dir, "withdrawals"),
                                       checkpoint, table, UNTIL_CAUGHT_UP)
