@@ -156,3 +156,29 @@ def test_jdbc_reads_split_the_key_range(spark, monkeypatch):
     assert calls[1] == ("cobrancas", "charge_id", 1000, 1012, 16)
     assert df.schema == CHARGES
     assert df.count() == src.charges.count()
+
+
+def _partition_files(root: str) -> dict[str, set[str]]:
+    out = {}
+    for year in os.listdir(root):
+        if not year.startswith("year="):
+            continue
+        for month in os.listdir(os.path.join(root, year)):
+            folder = os.path.join(root, year, month)
+            out[f"{year}/{month}"] = {f for f in os.listdir(folder) if f.endswith(".parquet")}
+    return out
+
+
+def test_incremental_refresh_rewrites_only_touched_months(spark, scratch):
+    src = golden_sources(spark)
+    snapshot.incremental_ledger_refresh(spark, src, scratch)
+    ledger = os.path.join(scratch, "ledger")
+    before = _partition_files(ledger)
+    # Rows without an event date are kept in their own partition.
+    assert any(p.startswith("year=__HIVE_DEFAULT_PARTITION__") for p in before)
+    # One change: charge 1003 (paid 15 March) becomes unpaid.
+    moved = golden_sources(spark, updates=[(1003, "2024-03-20 00:00:00", "CANCELADO", None)])
+    snapshot.incremental_ledger_refresh(spark, moved, scratch)
+    after = _partition_files(ledger)
+    changed = {p for p in set(before) | set(after) if before.get(p) != after.get(p)}
+    assert changed == {"year=2024/month=3", "year=__HIVE_DEFAULT_PARTITION__/month=__HIVE_DEFAULT_PARTITION__"}
