@@ -182,3 +182,15 @@ def test_incremental_refresh_rewrites_only_touched_months(spark, scratch):
     after = _partition_files(ledger)
     changed = {p for p in set(before) | set(after) if before.get(p) != after.get(p)}
     assert changed == {"year=2024/month=3", "year=__HIVE_DEFAULT_PARTITION__/month=__HIVE_DEFAULT_PARTITION__"}
+
+
+def test_failed_rebuild_keeps_the_previous_version(spark, scratch):
+    src = golden_sources(spark)
+    snapshot.refresh_snapshot(spark, src, scratch)
+    # A source whose amounts cannot be computed makes the rebuild fail part-way.
+    broken = src.replace(charges=src.charges.withColumn(
+        "amount", F.expr("CAST(assert_true(amount IS NULL) AS DECIMAL(18,2))")))
+    with pytest.raises(Exception):
+        snapshot.refresh_snapshot(spark, broken, scratch)
+    current = snapshot.current_snapshot(spark, scratch)
+    assert current.exceptAll(build_ledger(src)).count() == 0 and build_ledger(src).exceptAll(current).count() == 0
