@@ -4,8 +4,8 @@
         /data/pix /out/top --param year=2024 --param month=6
 
 or ``python -m pixledger top_merchants ...`` with a local session. Parameters are passed to
-the job as keyword arguments; dates are written yyyy-mm-dd and numbers as
-digits. The result is written as Parquet (or CSV with ``--format csv``).
+the job as keyword arguments; dates are written yyyy-mm-dd, numbers as
+digits and statuses as a comma-separated list. The result is written as Parquet (or CSV with ``--format csv``).
 """
 
 from __future__ import annotations
@@ -31,6 +31,14 @@ def _value(text: str):
         return text
 
 
+def parse_params(params: dict[str, str]) -> dict:
+    """Typed job parameters; ``statuses`` takes a comma-separated list."""
+    parsed = {k: _value(v) for k, v in params.items()}
+    if "statuses" in params:
+        parsed["statuses"] = tuple(params["statuses"].split(","))
+    return parsed
+
+
 def job_names() -> list[str]:
     return sorted(name[: -len("_job")] for name in dir(jobs) if name.endswith("_job"))
 
@@ -46,7 +54,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     params = dict(p.split("=", 1) for p in args.param)
     spark = SparkSession.builder.appName(f"pixledger-{args.job}").getOrCreate()
-    result = getattr(jobs, f"{args.job}_job")(spark, args.source_dir, **{k: _value(v) for k, v in params.items()})
+    result = getattr(jobs, f"{args.job}_job")(spark, args.source_dir, **parse_params(params))
     writer = result.write.mode("overwrite")
     if args.format == "csv":
         writer.option("header", "true").csv(args.output)

@@ -123,9 +123,11 @@ def test_storage_jobs_accept_empty_tables(spark, scratch):
 
 
 def test_command_line_runs_a_job(spark, small_dir, scratch):
-    from pixledger.__main__ import _value, job_names, main
+    from pixledger.__main__ import _value, job_names, main, parse_params
     assert "top_merchants" in job_names() and "stream_daily_flows" in job_names()
     assert _value("2024") == 2024 and _value("2024-06-15") == dt.date(2024, 6, 15) and _value("Alfa") == "Alfa"
+    assert parse_params({"statuses": "ATIVA,CANCELADO", "month": "6"}) == {"statuses": ("ATIVA", "CANCELADO"),
+                                                                          "month": 6}
     main(["top_merchants", small_dir, f"{scratch}/top", "--param", "year=2024", "--param", "month=6"])
     assert spark.read.parquet(f"{scratch}/top").count() == 5
 
