@@ -15,6 +15,8 @@ import datetime as dt
 from decimal import Decimal, InvalidOperation
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pixledger import jobs
 
@@ -55,6 +57,11 @@ def main(argv: list[str] | None = None) -> None:
     params = dict(p.split("=", 1) for p in args.param)
     spark = SparkSession.builder.appName(f"pixledger-{args.job}").getOrCreate()
     result = getattr(jobs, f"{args.job}_job")(spark, args.source_dir, **parse_params(params))
+    if args.format == "csv":
+        # CSV holds no nested values: arrays, maps and structs become JSON text.
+        nested = (T.ArrayType, T.MapType, T.StructType)
+        result = result.select(*[F.to_json(f.name).alias(f.name) if isinstance(f.dataType, nested)
+                                 else F.col(f.name) for f in result.schema.fields])
     writer = result.write.mode("overwrite")
     if args.format == "csv":
         writer.option("header", "true").csv(args.output)

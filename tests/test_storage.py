@@ -130,6 +130,9 @@ def test_command_line_runs_a_job(spark, small_dir, scratch):
                                                                           "month": 6}
     main(["top_merchants", small_dir, f"{scratch}/top", "--param", "year=2024", "--param", "month=6"])
     assert spark.read.parquet(f"{scratch}/top").count() == 5
+    main(["namesake_groups", small_dir, f"{scratch}/names", "--format", "csv"])
+    assert spark.read.option("header", "true").csv(f"{scratch}/names").columns[:3] == [
+        "normalized_name", "merchants", "merchant_ids"]
 
 
 def test_jdbc_reads_split_the_key_range(spark, monkeypatch):
