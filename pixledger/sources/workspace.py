@@ -18,9 +18,14 @@ from pyspark.sql import SparkSession
 def shared_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set up for local runs only."""
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = sc.getCheckpointDir()
     if root:
         return root
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if named:
+        # Named in the session but not yet applied to the context.
+        sc.setCheckpointDir(named)
+        return sc.getCheckpointDir() or named
     if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     root = tempfile.mkdtemp(prefix="pixledger-")
