@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,7 +12,7 @@ from pixledger.functions.formatting import format_brl, format_date_br
 from pixledger.functions.money import safe_average
 from pixledger.operators.flows import daily_flows, finish_flows, flow_partials, settled_flows, with_running_balance
 from pixledger.operators.ledger import transactions, merchant_view
-from pixledger.schemas import SETTLED_CHARGE, SETTLED_WITHDRAWAL
+from pixledger.schemas import BALANCE_SUM, SETTLED_CHARGE, SETTLED_WITHDRAWAL
 from pixledger.sources.tables import Sources
 from pixledger.operators.numbering import number_rows
 
@@ -125,15 +125,24 @@ def statement_merchants(sources: Sources) -> DataFrame:
 
 
 def month_end_balances(sources: Sources) -> DataFrame:
-    """Closing running balance of each name in each month it was active."""
-    full = daily_statement(sources).where(F.col("event_date").isNotNull())
-    full = full.withColumns({"year": F.year("event_date").cast(T.IntegerType()),
-                             "month": F.month("event_date").cast(T.IntegerType())})
-    last = F.max_by(F.struct("event_date", "running_balance"), "event_date")
-    closing = full.groupBy("merchant_name", "year", "month").agg(last.alias("last"))
-    return closing.select("merchant_name", "year", "month",
-                          F.col("last.event_date").alias("last_date"),
-                          F.col("last.running_balance").alias("running_balance"))
+    """Closing running balance of each name in each month it was active.
+
+    The balance at a month's last active day is the sum of every earlier
+    day's net, so it is a running sum over monthly totals: the window runs
+    over one row per name and month (the null-date row first), not per day.
+    """
+    flows = daily_flows(sources).withColumns({
+        "year": F.year("event_date").cast(T.IntegerType()),
+        "month": F.month("event_date").cast(T.IntegerType()),
+        "_delta": F.col("net_in") - F.col("net_out")})
+    monthly = flows.groupBy("merchant_name", "year", "month").agg(
+        F.sum("_delta").alias("_delta"), F.max("event_date").alias("last_date"))
+    order = (Window.partitionBy("merchant_name")
+             .orderBy(F.col("year").asc_nulls_first(), F.col("month").asc_nulls_first())
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    closing = monthly.withColumn("running_balance", F.sum("_delta").over(order).cast(BALANCE_SUM))
+    return closing.where(F.col("last_date").isNotNull()).select(
+        "merchant_name", "year", "month", "last_date", "running_balance")
 
 
 def negative_balance_days(sources: Sources) -> DataFrame:
