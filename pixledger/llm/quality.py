@@ -21,7 +21,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -95,9 +95,8 @@ def _last(gram: str, n: int) -> Column:
     return F.col(gram).bitwiseAND(F.lit((1 << 8 * n) - 1))
 
 
-def discounts(counts_of_counts: dict[int, int]) -> list[float]:
-    """What modified Kneser-Ney smoothing takes from counts of 1, 2 and more."""
-    n = [counts_of_counts.get(k, 0) for k in range(1, 5)]
+def discounts(n: list[int]) -> list[float]:
+    """What modified Kneser-Ney smoothing takes from counts of 1, 2 and more; ``n``: how many counts are 1, 2, 3 and 4."""
     if not all(n):  # too few n-grams of this order to estimate them
         return [0.5, 1.0, 1.5]
     share = n[0] / (n[0] + 2 * n[1])
@@ -106,23 +105,29 @@ def discounts(counts_of_counts: dict[int, int]) -> list[float]:
 
 def gram_costs(counts: DataFrame) -> DataFrame:
     """``gram`` and ``cost``, the negative log probability of its last byte after the others."""
-    lower = None
-    seen = counts.where("n > 0")
+    levels = {ORDER: counts.select("gram", "n")}
+    for n in range(ORDER - 1, 0, -1):
+        # Below the highest order a gram counts once for each byte that stands before it in trusted text.
+        levels[n] = levels[n + 1].groupBy(_last("gram", n).alias("gram")).agg(F.count_if(F.col("n") > 0).alias("n"))
+    frequent = reduce(DataFrame.unionByName, (
+        level.agg(F.lit(n).alias("order"), F.array(*(F.count_if(F.col("n") == k) for k in range(1, 5))).alias("counts"))
+        for n, level in levels.items()))
+    taken_of = {row["order"]: discounts(row["counts"]) for row in frequent.collect()}
+
+    found = None
+    context = Window.partitionBy(F.shiftright("gram", 8))  # one of at most 256 n-grams
     for n in range(1, ORDER + 1):
-        if n == ORDER:
-            own = seen.select("gram", F.col("n").alias("c"))
-        else:  # below the highest order a gram counts once for each byte that stands before it
-            own = seen.select(_last("gram", n + 1).alias("gram")).distinct().groupBy(_last("gram", n).alias("gram")).agg(F.count("*").alias("c"))
-        own = own.withColumn("context", F.shiftright("gram", 8))
-        d = discounts({r["c"]: r["count"] for r in own.where("c <= 4").groupBy("c").count().collect()})
-        taken = F.when(F.col("c") == 1, d[0]).when(F.col("c") == 2, d[1]).otherwise(d[2])
-        contexts = own.groupBy("context").agg(F.sum("c").alias("total"), F.sum(taken).alias("freed"))
-        grams = counts.select(_last("gram", n).alias("gram")).distinct().withColumns({"context": F.shiftright("gram", 8), "end": _last("gram", n - 1)})
-        found = grams.join(own.select("gram", "c"), "gram", "left").join(contexts, "context", "left")
-        found = found.withColumn("below", F.lit(1 / 256)) if lower is None else found.join(lower, "end")
-        chance = F.coalesce((F.coalesce(F.col("c") - taken, F.lit(0.0)) + F.col("freed") * F.col("below")) / F.col("total"), F.col("below"))
-        lower = found.select(F.col("gram").alias("end"), chance.alias("below"))
-    return lower.select(F.col("end").alias("gram"), (-F.log("below")).alias("cost"))
+        d = taken_of[n]
+        taken = F.when(F.col("n") == 0, 0.0).when(F.col("n") == 1, d[0]).when(F.col("n") == 2, d[1]).otherwise(d[2])
+        level = levels[n].withColumn("taken", taken).select(
+            "gram", (F.col("n") - F.col("taken")).alias("own"), F.sum("n").over(context).alias("total"), F.sum("taken").over(context).alias("freed"))
+        if found is None:
+            level = level.withColumn("below", F.lit(1 / 256))
+        else:
+            level = level.withColumn("end", _last("gram", n - 1)).join(found, "end")
+        chance = F.when(F.col("total") > 0, (F.col("own") + F.col("freed") * F.col("below")) / F.col("total")).otherwise(F.col("below"))
+        found = level.select(F.col("gram").alias("end"), chance.alias("below"))
+    return found.select(F.col("end").alias("gram"), (-F.log("below")).alias("cost"))
 
 
 def text_costs(docs: DataFrame, costs: DataFrame) -> DataFrame:
@@ -133,8 +138,8 @@ def text_costs(docs: DataFrame, costs: DataFrame) -> DataFrame:
     shards = costs.count() // SHARD_GRAMS + 1
     found = []
     for shard in range(shards):
-        part = costs.where(F.pmod(F.xxhash64("gram"), F.lit(shards)) == shard).toPandas().sort_values("gram")
-        known, cost = part["gram"].to_numpy(), np.append(part["cost"].to_numpy(), 0.0)
+        part = costs.where(F.pmod(F.xxhash64("gram"), F.lit(shards)) == shard).toArrow().sort_by("gram")
+        known, cost = part["gram"].to_numpy(), np.append(part["cost"].to_numpy().astype(np.float32), np.float32(0))
 
         def add_up(batches: Iterator[pa.RecordBatch], known=known, cost=cost) -> Iterator[pa.RecordBatch]:
             for batch in batches:
