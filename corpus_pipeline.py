@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixledger.llm.bpe import decode_ids, encode_texts
+from pixledger.llm.bpe import encode_and_decode
 from pixledger.llm.decontamination import find_leaks
 from pixledger.llm.language import UNDETERMINED, identify_language, learn_languages
 from pixledger.llm.pii import pii_spans, redact
@@ -47,7 +47,7 @@ def redacted(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame
 
 def tokenized(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Token ids of each document, packed as 32-bit integers, and the text they decode to."""
-    made = decode_ids(encode_texts(docs.select("doc_id", "text")))
+    made = encode_and_decode(docs.select("doc_id", "text"))
     return made.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", "text")
 
 

@@ -16,6 +16,7 @@ import json
 import os
 import struct
 import unicodedata
+from functools import partial
 
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,8 @@ from pyspark.sql import functions as F
 from pixledger.llm.rows import map_values, read_table
 
 #: Entries kept in a cache before it starts anew.
-_REMEMBERED = 300_000
+_REMEMBERED = 400_000
+_ID_BITS = 24
 
 
 def byte_alphabet() -> dict[int, str]:
@@ -61,7 +63,9 @@ class Tokenizer:
         model = spec["model"]
         self.ids = model["vocab"]
         self.suffix = model["end_of_word_suffix"] or ""
-        self.ranks = {tuple(pair): rank for rank, pair in enumerate(model["merges"])}
+        #: For two neighbouring ids, packed into one integer, the rank of their merge and the id it makes.
+        self.merges = {self.ids[a] << _ID_BITS | self.ids[b]: rank << _ID_BITS | self.ids[a + b]
+                       for rank, (a, b) in enumerate(model["merges"])}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.tokens = {i: t.encode() for t, i in (self.ids | self.special).items()}
         pattern = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
@@ -94,30 +98,33 @@ class Tokenizer:
         out, start = [], 0
         for k, pair in enumerate(zip(letters, letters[1:]), 1):
             if pair not in self.joined:
-                out += self.of_fragment[letters[start:k], False]
+                out.append(self.of_fragment[letters[start:k], False])
                 start = k
-        out += self.of_fragment[letters[start:], True]
-        return struct.pack(f"<{len(out)}I", *out)
+        out.append(self.of_fragment[letters[start:], True])
+        return b"".join(out)
 
-    def _merge(self, fragment: tuple[str, bool]) -> list[int]:
+    def _merge(self, fragment: tuple[str, bool]) -> bytes:
         """Ids of a fragment; the flag says whether its word ends there."""
         letters, ends = fragment
-        parts = list(letters)
+        ids = [self.ids[c] for c in letters]
         if ends:
-            parts[-1] += self.suffix
-        rank_of, none = self.ranks.get, len(self.ranks)
-        ranks = [rank_of(pair, none) for pair in zip(parts, parts[1:])]
-        while ranks and (least := min(ranks)) < none:
-            k = ranks.index(least)
-            while k is not None:  # every place of the pair, from the left
-                parts[k:k + 2] = [parts[k] + parts[k + 1]]
-                del ranks[k]
+            ids[-1] = self.ids[letters[-1] + self.suffix]
+        merge_of, none = self.merges.get, 1 << 62
+        merges = [merge_of(a << _ID_BITS | b, none) for a, b in zip(ids, ids[1:])]
+        merges.append(none)  # its last place ends each search
+        while (least := min(merges)) != none:
+            merges[-1], made = least, least & (1 << _ID_BITS) - 1
+            k = merges.index(least)
+            while k < len(merges) - 1:  # every place of the pair, from the left
+                ids[k] = made
+                del ids[k + 1], merges[k]
                 if k:
-                    ranks[k - 1] = rank_of((parts[k - 1], parts[k]), none)
-                if k < len(ranks):
-                    ranks[k] = rank_of((parts[k], parts[k + 1]), none)
-                k = ranks.index(least, k) if least in ranks[k:] else None
-        return [self.ids[p] for p in parts]
+                    merges[k - 1] = merge_of(ids[k - 1] << _ID_BITS | made, none)
+                if k < len(merges) - 1:
+                    merges[k] = merge_of(made << _ID_BITS | ids[k + 1], none)
+                k = merges.index(least, k)
+            merges[-1] = none
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @functools.lru_cache(maxsize=2)
@@ -137,21 +144,29 @@ def encode_texts(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     ``docs`` has a key column and a text column, in this order; ``tokenizer`` is
     a file present on every machine. Null and empty texts have no ids.
     """
-    path = tokenizer or default_tokenizer()
-    return map_values(docs.select(*docs.columns[:2]), lambda: lambda text: (load_tokenizer(path).encode(text or ""),), "ids binary")
+    return _map_ids(docs, tokenizer, lambda coder, text: (coder.encode(text or ""),), "ids binary")
 
 
 def decode_ids(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """``encoded``, a key column and packed ids, with the decoded ``text``; null ids read as none."""
-    path = tokenizer or default_tokenizer()
-    made = map_values(encoded.select(*encoded.columns[:2]),
-                      lambda: lambda ids: (ids or b"", load_tokenizer(path).decode(ids or b"")), "ids binary, text binary")
+    """The decoded ``text`` of packed ids; ``encoded`` has a key column and the ids, null read as none."""
+    made = _map_ids(encoded, tokenizer, lambda coder, ids: (coder.decode(ids or b""),), "text binary")
     return made.withColumn("text", F.col("text").cast("string"))
 
 
+def encode_and_decode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """The ``ids`` of each document, as from ``encode_texts``, and the ``text`` that they decode to."""
+    made = _map_ids(docs, tokenizer, lambda coder, text: (ids := coder.encode(text or ""), coder.decode(ids)), "ids binary, text binary")
+    return made.withColumn("text", F.col("text").cast("string"))
+
+
+def _map_ids(rows: DataFrame, tokenizer: str | None, work, fields: str) -> DataFrame:
+    path = tokenizer or default_tokenizer()
+    return map_values(rows.select(*rows.columns[:2]), lambda: partial(work, load_tokenizer(path)), fields)
+
+
 def token_digests(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Token count and digests of each document's ids and of the text they decode to."""
-    return decode_ids(encode_texts(docs, tokenizer), tokenizer).select(
+    return encode_and_decode(docs, tokenizer).select(
         docs.columns[0], (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
 
