@@ -25,12 +25,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from pixledger.llm.rows import map_batches, map_values, read_table
+from pixledger.llm.rows import broadcast_if_small, map_batches, map_values, read_table
 from pixledger.sources.workspace import new_folder
 
 MAGIC = b"\x1f\x8b\x08"
 #: Payloads below this size are stored again rather than referred to.
 LEAST_REVISIT_BYTES = 100
+#: Payload bytes of an archive file, about.
+ARCHIVE_BYTES = 64 << 20
 _LINE = re.compile(r"[\r\n]+")
 _RECORD = "type string, record_id string, refers_to string, target_uri string, payload_digest string, payload_bytes long, payload binary"
 
@@ -84,12 +86,13 @@ def write_archives(pages: DataFrame, path: str) -> None:
     firsts = (rows.where(F.col("size") >= LEAST_REVISIT_BYTES).groupBy("digest")
               .agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first"))
     revisits = F.when(F.col("first") != F.col("id"), F.col("first"))
-    told = rows.join(firsts, "digest", "left").withColumn("refers_to", revisits).drop("first")
+    told = rows.join(broadcast_if_small(firsts, 200_000), "digest", "left").withColumn("refers_to", revisits).drop("first")
     # A revisit's payload isn't needed any more.
     told = told.withColumn("payload", F.when(F.col("refers_to").isNull(), F.col("payload")))
     packed = map_values(told.select("id", F.struct("*").alias("row")), lambda: lambda row: (pack_record(row)[:-1],), "member binary")
+    files = (rows.agg(F.sum("size")).first()[0] or 0) // ARCHIVE_BYTES + 1
     # Spark ends every row with the separator: here the zero byte that ends every member.
-    packed.select(F.col("member").cast("string")).write.option("lineSep", "\0").text(path)
+    packed.select(F.col("member").cast("string")).coalesce(files).write.option("lineSep", "\0").text(path)
 
 
 def _records(pieces: Iterator[tuple[tuple, bytes]]) -> Iterator[tuple]:
