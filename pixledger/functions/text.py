@@ -1,7 +1,7 @@
 """Text normalization for name and message matching.
 
 Normalized text is the canonical decomposition (NFD) with combining marks
-removed, lower-cased, with runs of white space made one space and the ends
+removed (those that make up an emoji stay), lower-cased, with runs of white space made one space and the ends
 trimmed: 'Café  Sol ' and 'CAFE SOL' both become 'cafe sol'. Python's
 ``unicodedata`` defines the decomposition, so the work runs in an
 Arrow-batched pandas UDF; Spark SQL has no Unicode normalization function.
@@ -27,8 +27,8 @@ def normalize_text(text: str | None) -> str | None:
     if text is None:
         return None
     decomposed = unicodedata.normalize("NFD", text)
-    # Combining marks are the characters of general category M (Mn, Mc, Me).
-    stripped = "".join(ch for ch in decomposed if not unicodedata.category(ch).startswith("M"))
+    # Accents have a combining class; the marks that make up an emoji have none and stay.
+    stripped = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
     return " ".join(stripped.lower().split())
 
 

@@ -307,8 +307,14 @@ def apply_charge_updates_job(spark: SparkSession, source_dir: str, table: str |
 
 # --- storage: ingest, snapshots, incremental refresh, export --------------------
 
-def ingest_sources_job(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """Store the five source tables as typed Parquet; row counts per table."""
+def ingest_sources_job(spark: SparkSession, source_dir: str, target: str | None = None, url: str | None = None,
+                       properties: dict[str, str] | None = None) -> DataFrame:
+    """Store the five source tables as typed Parquet; row counts per table.
+
+    With ``url``, a JDBC address, the tables come from that database instead of ``source_dir``.
+    """
+    if url is not None:
+        return ingest.store_sources(ingest.read_jdbc_sources(spark, url, properties or {}), target or new_folder(spark, "ingest"))
     return ingest.ingest_parquet(spark, source_dir, target or new_folder(spark, "ingest"))
 
 
@@ -367,12 +373,13 @@ def stream_charge_status_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return streams.read_charge_status(spark, table)
 
 
-def stream_today_cash_in_job(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+def stream_today_cash_in_job(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF, merchant: str | None = None,
+                             merchant_status: str | None = None) -> DataFrame:
     """The today card kept current from the charge stream."""
     checkpoint, table = _stream_folders(spark, "today_cash_in")
     q = streams.start_today_cash_in(_stream(spark, source_dir, "charges"), read_table(spark, source_dir, "merchants"),
                                     read_table(spark, source_dir, "balances"), as_of, checkpoint, table,
-                                    UNTIL_CAUGHT_UP)
+                                    UNTIL_CAUGHT_UP, merchant=merchant, merchant_status=merchant_status)
     q.awaitTermination()
     return streams.read_today_cash_in(spark, table)
 

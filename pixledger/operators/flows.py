@@ -33,10 +33,10 @@ STATEMENT_COLUMNS = (
 )
 
 
-def settled_flows(sources: Sources) -> DataFrame:
+def settled_flows(sources: Sources, directions: tuple[str, ...] = (PIX_IN, PIX_OUT)) -> DataFrame:
     """Settled cash-in and cash-out rows of the statement."""
     tx = transactions(sources, charge_statuses=SETTLED_CHARGE,
-                      withdrawal_statuses=SETTLED_WITHDRAWAL)
+                      withdrawal_statuses=SETTLED_WITHDRAWAL, directions=directions)
     return tx
 
 
@@ -76,14 +76,15 @@ def finish_flows(df: DataFrame) -> DataFrame:
     return df.withColumns(cols)
 
 
-def daily_flows(sources: Sources, merchant: str | None = None) -> DataFrame:
+def daily_flows(sources: Sources, merchant: str | None = None,
+                directions: tuple[str, ...] = (PIX_IN, PIX_OUT)) -> DataFrame:
     """Per merchant name and day: settled amount, count, fee and net each way.
 
     Null names form one group and a null date its own row. With
     ``merchant``, only that exact name is kept; the filter is applied to
     merchants before the join.
     """
-    tx = settled_flows(sources)
+    tx = settled_flows(sources, directions)
     per_merchant = tx.groupBy("merchant_id", "event_date").agg(*flow_partials())
     merchants = merchant_view(sources, name=merchant).select("merchant_id", "merchant_name")
     named = per_merchant.join(merchants, "merchant_id", "inner")

@@ -1,83 +1,30 @@
 """Exact order statistics per group without sorting a whole group in one task.
 
-The k-th smallest value of a group is found in three distributed passes:
-
-1. per group, the count n and approximate quantiles just below and above
-   each target rank (a mergeable sketch, aggregated partially per task);
-2. per group, the number of values below each lower bound (a count);
-3. the values between the bounds, a thin slice of the group, are counted
-   per distinct value and the value whose cumulative count first reaches
-   ``k - below`` is taken; a long run of equal values is one row.
-
-The sketch's rank error is at most ``n / ACCURACY``, and the bounds sit
-``2 n / ACCURACY`` ranks away from the target, so the slice always holds the
-k-th value once ``n >= ACCURACY``. Smaller groups (at most ``SMALL_GROUP``
-values) are ranked whole, which is cheap at that size.
+All values are numbered in one global order, by group and value, whose sort is
+spread over the cluster whatever the groups' sizes. A group's k-th smallest
+value is then the row whose number is the group's first plus ``k - 1``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pixledger.operators.keys import join_null_safe
+from pixledger.operators.numbering import number_rows
 
-ACCURACY = 10_000
-SMALL_GROUP = 200_000
 
+def kth_smallest(df: DataFrame, keys: Sequence[str], value: str, targets: dict[str, Callable[[Column], Column]]) -> DataFrame:
+    """Per group of ``keys``: its size ``n`` and one column per target.
 
-def kth_smallest(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    targets: dict[str, tuple[float, Callable[[Column], Column]]],
-) -> DataFrame:
-    """Per group of ``keys``: ``n`` and one column per target.
-
-    ``targets`` maps an output name to ``(q, rank)``: ``q`` is the quantile
-    the rank is near and ``rank(n)`` the exact 1-based rank wanted.
+    ``targets`` maps an output name to the function that gives the exact
+    1-based rank wanted from the group's size.
     """
-    keys = list(keys)
-    names = list(targets)
-    margin = 2.0 / ACCURACY
-    probes = []
-    for q, _ in targets.values():
-        probes += [max(q - margin, 0.0), min(q + margin, 1.0)]
-    stats = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx(value, probes, ACCURACY).alias("_probes"))
-    small = F.col("_n") <= SMALL_GROUP
-    bounds = {}
-    for i, name in enumerate(names):
-        bounds[f"_lo{i}"] = F.when(~small, F.col("_probes")[2 * i])
-        bounds[f"_hi{i}"] = F.when(~small, F.col("_probes")[2 * i + 1])
-        bounds[f"_rank{i}"] = targets[name][1](F.col("_n"))
-    stats = stats.withColumns(bounds).drop("_probes")
-
-    joined = join_null_safe(df.select(*keys, value), stats, keys)
-    v = F.col(value)
-    # Pass 2: values below every lower bound, all targets in one aggregate.
-    below = joined.groupBy(*keys).agg(*[
-        F.count(F.when(v < F.col(f"_lo{i}"), 1)).alias(f"_below{i}") for i in range(len(names))])
-    # Pass 3: each value joins the slices that hold it, tagged by target.
-    # Equal values are counted first (partially, in every task), so a long
-    # run of one value is one row; cumulative counts over the distinct
-    # values then locate the wanted rank.
-    tags = F.array_compact(F.array(*[
-        F.when(F.col(f"_lo{i}").isNull() | v.between(F.col(f"_lo{i}"), F.col(f"_hi{i}")), F.lit(i))
-        for i in range(len(names))]))
-    sliced = joined.withColumn("_t", F.explode(tags)).groupBy(*keys, "_t", value).agg(
-        F.count(F.lit(1)).alias("_c"))
-    upto = Window.partitionBy(*keys, "_t").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    sliced = join_null_safe(sliced.withColumn("_cum", F.sum("_c").over(upto)), below, keys)
-    sliced = join_null_safe(sliced, stats.select(*keys, *[f"_rank{i}" for i in range(len(names))]), keys)
-    wanted = F.lit(None)
-    for i in range(len(names)):
-        wanted = F.when(F.col("_t") == i, F.col(f"_rank{i}") - F.col(f"_below{i}")).otherwise(wanted)
-    picked = sliced.where((F.col("_cum") >= wanted) & (F.col("_cum") - F.col("_c") < wanted))
-    pivot = picked.groupBy(*keys).agg(*[
-        F.max(F.when(F.col("_t") == i, v)).alias(name) for i, name in enumerate(names)])
-    result = join_null_safe(stats.select(*keys, F.col("_n").alias("n")), pivot, keys, "left")
-    return result
+    numbered = number_rows(df.select(*keys, value), [*(F.col(k).asc_nulls_first() for k in keys), F.col(value)], "_at")
+    groups = numbered.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min("_at").alias("_first"))
+    places = F.array(*(F.struct(F.lit(name).alias("target"), (F.col("_first") + rank(F.col("n")) - 1).cast("long").alias("_at"))
+                       for name, rank in targets.items()))
+    wanted = groups.withColumn("_place", F.explode(places)).select(*keys, "n", "_place.target", "_place._at")
+    picked = wanted.join(numbered.select("_at", F.col(value).alias("_value")), "_at")
+    return picked.groupBy(*keys, "n").agg(*(F.max(F.when(F.col("target") == name, F.col("_value"))).alias(name) for name in targets))

@@ -71,8 +71,8 @@ def settlement_latency(sources: Sources) -> DataFrame:
         F.max("latency").alias("max_seconds"))
     ranks = kth_smallest(lat, keys, "latency", {
         # ceil(n / 2) and ceil(0.95 n) in integer arithmetic.
-        "median_seconds": (0.5, lambda n: F.floor((n + 1) / 2)),
-        "p95_seconds": (0.95, lambda n: F.floor((n * 95 + 99) / 100)),
+        "median_seconds": lambda n: F.floor((n + 1) / 2),
+        "p95_seconds": lambda n: F.floor((n * 95 + 99) / 100),
     })
     out = join_null_safe(basic, ranks.drop("n"), keys)
     return out.select(*keys, "paid_charges", "mean_seconds", "median_seconds", "p95_seconds", "max_seconds")

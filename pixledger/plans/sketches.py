@@ -19,9 +19,8 @@ from pixledger.sources.tables import Sources
 
 # Rank error 1 / ACCURACY: well inside a 1% rank-error budget.
 ACCURACY = 1_000
-# log2 of the HLL sketch size: about 0.8% standard error, exact-by-coupon
-# counting for small cardinalities.
-HLL_LG_K = 14
+# log2 of the sketch's entries: counts are exact until they fill it, then within about 1%.
+THETA_LG_ENTRIES = 14
 
 
 def approx_ticket_quantiles(sources: Sources) -> DataFrame:
@@ -50,6 +49,6 @@ def approx_active_merchants(sources: Sources) -> DataFrame:
     """Approximate distinct merchants with settled activity per day."""
     tx = transactions(sources, charge_statuses=SETTLED_CHARGE, withdrawal_statuses=SETTLED_WITHDRAWAL)
     tx = tx.where(F.col("merchant_id").isNotNull() & F.col("event_date").isNotNull())
-    sketch = F.hll_sketch_agg("merchant_id", HLL_LG_K)
+    sketch = F.theta_sketch_agg("merchant_id", THETA_LG_ENTRIES)
     return tx.groupBy("event_date").agg(sketch.alias("s")).select(
-        "event_date", F.hll_sketch_estimate("s").cast(T.LongType()).alias("active_merchants"))
+        "event_date", F.theta_sketch_estimate("s").cast(T.LongType()).alias("active_merchants"))

@@ -12,7 +12,7 @@ from pixledger.functions.formatting import format_brl, format_date_br
 from pixledger.functions.money import safe_average
 from pixledger.operators.flows import daily_flows, finish_flows, flow_partials, settled_flows, with_running_balance
 from pixledger.operators.ledger import transactions, merchant_view
-from pixledger.schemas import BALANCE_SUM, SETTLED_CHARGE, SETTLED_WITHDRAWAL
+from pixledger.schemas import BALANCE_SUM, PIX_IN, PIX_OUT, SETTLED_CHARGE, SETTLED_WITHDRAWAL
 from pixledger.sources.tables import Sources
 from pixledger.operators.numbering import number_rows
 
@@ -244,7 +244,7 @@ WITH period AS ({STATEMENT_PERIOD_SQL})
 
 
 def _one_side(sources: Sources, side: str) -> DataFrame:
-    flows = daily_flows(sources)
+    flows = daily_flows(sources, directions=(PIX_IN if side == "in" else PIX_OUT,))
     count = F.col(f"count_{side}")
     rows = flows.where(count > 0)
     return rows.select(

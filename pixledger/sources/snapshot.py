@@ -7,9 +7,8 @@ new version folder and only then appends it to the log, so readers, who
 open the newest logged version, never see a half-written one, and a failed
 rebuild leaves the previous version in use. Old versions are kept.
 
-The incremental refresh instead maintains one stored ledger in place: it
-rewrites only the event-month partitions touched by new status changes and
-records which changes it has applied.
+The incremental refresh writes only the event months whose rows changed and
+publishes a new list of month folders in one step.
 """
 
 from __future__ import annotations
@@ -18,17 +17,15 @@ import datetime as dt
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from pixledger.operators.keys import join_null_safe
 from pixledger.operators.ledger import LEDGER_SQL, build_ledger
 from pixledger.plans.changes import APPLY_CHARGE_UPDATES_SQL as CHARGES_AFTER_UPDATES_SQL
-from pixledger.plans.changes import apply_charge_updates, latest_changes
-from pixledger.schemas import CHARGE_UPDATES, LEDGER, PIX_IN
+from pixledger.plans.changes import apply_charge_updates
+from pixledger.schemas import LEDGER
 from pixledger.sources.tables import Sources
-from pixledger.sources.workspace import shared_root
 
 LOG_SCHEMA = "version string, path string, rows long, published_at timestamp_ntz"
 
@@ -75,62 +72,58 @@ def current_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- incremental refresh ----------------------------------------------------------
 
+MONTHS_SCHEMA = "version string, months array<struct<period: string, rows: long, digest: decimal(38,0), path: string>>"
 
-def _exists(spark: SparkSession, path: str, schema: T.StructType) -> bool:
+
+def _published_months(spark: SparkSession, root: str) -> dict[str, tuple[int, object, str]]:
+    """Rows, digest and folder of each month of the newest published ledger; none before the first."""
+    log = os.path.join(root, "months")
     try:
-        spark.read.schema(schema).parquet(path).limit(0).collect()
-        return True
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return False
-        raise
+        newest = spark.read.schema(MONTHS_SCHEMA).json(log).orderBy(F.desc("version")).first()
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        newest = None
+    return {m["period"]: (m["rows"], m["digest"], m["path"]) for m in newest["months"]} if newest else {}
 
 
 def incremental_ledger_refresh(spark: SparkSession, sources: Sources, root: str) -> DataFrame:
-    """Apply new charge status changes to the stored ledger under ``root``.
-
-    ``root/ledger`` is the stored ledger (built from the sources on the first
-    run) and ``root/applied`` the change rows already applied. New changes
-    are the change rows not yet applied. For the charges they touch, the
-    winning change over the whole log is applied, the months where those
-    charges are now stored and the months where they belong are rewritten
-    (rows of those charges removed, their new rows added) and the new
-    changes are recorded. Partitions of other months are not written.
-
-    Every step can be repeated: a run stopped part-way leaves the changes
-    unrecorded, and the next run rewrites the same months to the same rows.
+    """Bring the stored ledger under ``root`` up to date, writing only the months that changed.
+
+    The ledger is kept as one folder per event month, and a published list
+    names the folders in force with the number and a digest of their rows. The
+    digest tells which changes a month already holds: a month whose rows, as
+    computed from the sources and the whole change log, give the same digest
+    keeps its folder. Other months are written to new folders and the new list
+    is published in one step, without months that have no rows left. A run
+    stopped before that leaves the ledger as it was, and the next run repeats
+    its work. Old folders are kept for readers that still use them.
     """
-    shared_root(spark)  # checkpoints below go to the shared folder
-    ledger_path = os.path.join(root, "ledger")
-    applied_path = os.path.join(root, "applied")
-    updates = sources.table("charge_updates").distinct()
-    if not _exists(spark, ledger_path, LEDGER):
-        write_ledger(build_ledger(sources), ledger_path)
-    applied = (spark.read.schema(CHARGE_UPDATES).parquet(applied_path)
-               if _exists(spark, applied_path, CHARGE_UPDATES) else spark.createDataFrame([], CHARGE_UPDATES))
-    new = updates.join(applied, list(updates.columns), "left_anti")
-    # Materialize the small set of new changes: everything below depends on
-    # it, and the ledger is about to be rewritten.
-    new = new.checkpoint()
-    touched = new.select("charge_id").distinct()
-
-    stored = read_ledger(spark, ledger_path)
-    winners = latest_changes(updates.join(touched, "charge_id", "left_semi"))
-    changed = apply_charge_updates(sources.charges.join(touched, "charge_id", "left_semi"),
-                                   winners.select("charge_id", "changed_at", "status", "paid_at")).drop(
-        "last_changed_at")
-    new_rows = build_ledger(sources.replace(charges=changed), directions=(PIX_IN,))
-
-    month = ["year", "month"]
-    old_months = stored.join(touched, "charge_id", "left_semi").select(*month)
-    months = old_months.unionByName(new_rows.select(*month)).distinct()
-    kept = join_null_safe(stored, months, month, "left_semi").join(touched, "charge_id", "left_anti")
-    rewritten = kept.unionByName(new_rows).checkpoint()
-
-    (rewritten.sortWithinPartitions(*month).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*month).parquet(ledger_path))
-    new.write.mode("append").parquet(applied_path)
-    return read_ledger(spark, ledger_path)
+    charges = apply_charge_updates(sources.charges, sources.table("charge_updates")).drop("last_changed_at")
+    ledger = _typed_ledger(build_ledger(sources.replace(charges=charges))).withColumn(
+        "period", F.when(F.col("year").isNotNull(), F.format_string("%04d-%02d", "year", "month")).otherwise("none"))
+    columns = [f.name for f in LEDGER.fields]
+    digests = ledger.groupBy("period").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(F.xxhash64(*columns).cast("decimal(38,0)")).alias("digest"))
+    now = {r["period"]: (r["rows"], r["digest"]) for r in digests.collect()}  # one row per month of history
+    stored = _published_months(spark, root)
+    changed = [p for p in now if stored.get(p, ())[:2] != now[p]]
+    if changed or set(stored) != set(now):
+        version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+        path = os.path.join(root, "ledger", version)
+        if changed:
+            (ledger.where(F.col("period").isin(changed)).sortWithinPartitions("period")
+             .write.partitionBy("period").parquet(path))
+        months = [(p, *now[p], os.path.join(path, f"period={p}") if p in changed else stored[p][2]) for p in sorted(now)]
+        (spark.createDataFrame([(version, months)], MONTHS_SCHEMA).coalesce(1)
+         .write.mode("append").json(os.path.join(root, "months")))
+    return read_months(spark, root)
+
+
+def read_months(spark: SparkSession, root: str) -> DataFrame:
+    """The ledger that the newest list of months under ``root`` names."""
+    paths = [path for _, _, path in _published_months(spark, root).values()]
+    return _typed_ledger(spark.read.schema(LEDGER).parquet(*paths)) if paths else spark.createDataFrame([], LEDGER)
 
 
 # Reference SQL: the stored ledger after applying the whole change log equals

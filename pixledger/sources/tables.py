@@ -35,6 +35,14 @@ _CASTABLE: dict[type, tuple[type, ...]] = {
 }
 
 
+def _loses_digits(source: T.DataType, declared: T.DataType) -> bool:
+    """Whether a decimal type has more digits than the declared type can hold, before or after the point."""
+    if not isinstance(source, T.DecimalType):
+        return False
+    whole, scale = (declared.precision - declared.scale, declared.scale) if isinstance(declared, T.DecimalType) else (38, 0)
+    return source.scale > scale or source.precision - source.scale > whole
+
+
 def conform(df: DataFrame, schema: T.StructType, table: str = "table") -> DataFrame:
     """Select and cast ``df`` to ``schema``, failing on missing or odd columns."""
     present = {f.name.lower(): f for f in df.schema.fields}
@@ -44,10 +52,10 @@ def conform(df: DataFrame, schema: T.StructType, table: str = "table") -> DataFr
         if source is None:
             raise SchemaMismatch(f"{table}: missing column {field.name!r}")
         allowed = _CASTABLE.get(type(field.dataType), (type(field.dataType),))
-        if not isinstance(source.dataType, allowed):
+        if not isinstance(source.dataType, allowed) or _loses_digits(source.dataType, field.dataType):
             raise SchemaMismatch(
                 f"{table}: column {field.name!r} has type {source.dataType.simpleString()}, "
-                f"which does not cast to {field.dataType.simpleString()}"
+                f"which does not cast without loss to {field.dataType.simpleString()}"
             )
         column = F.col(f"`{source.name}`")
         if source.dataType != field.dataType:
@@ -61,32 +69,12 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-# Tables of this application whose stored schema was found to equal the
-# declared one; they are read with the declared schema directly afterwards.
-_MATCHING: set[tuple[str, str]] = set()
-
-
-def _same_fields(actual: T.StructType, declared: T.StructType) -> bool:
-    return [(f.name, f.dataType) for f in actual.fields] == [(f.name, f.dataType) for f in declared.fields]
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one source table from ``folder`` under its declared schema.
 
-    The first read in an application checks the stored schema (and casts if
-    it differs). When it matches exactly, later reads pass the declared
-    schema to the reader and skip inferring it from the files again.
+    The stored schema is checked on every read, since the next export may differ.
     """
-    path = table_path(folder, name)
-    declared = SOURCE_SCHEMAS[name]
-    key = (spark.sparkContext.applicationId, path)
-    if key in _MATCHING:
-        return spark.read.schema(declared).parquet(path)
-    raw = spark.read.parquet(path)
-    typed = conform(raw, declared, name)
-    if _same_fields(raw.schema, declared):
-        _MATCHING.add(key)
-    return typed
+    return conform(spark.read.parquet(table_path(folder, name)), SOURCE_SCHEMAS[name], name)
 
 
 @dataclass(frozen=True)

@@ -171,12 +171,10 @@ def start_today_cash_in(charges: DataFrame, merchants: DataFrame, balances: Data
 
 
 def read_today_cash_in(spark: SparkSession, table: str) -> DataFrame:
-    latest = read_latest(spark, table, [], TODAY_SCHEMA)
     # A stream that has seen no rows yet still reports one row of zeros.
-    zero = spark.createDataFrame([(0, None)], "transactions long, amount decimal(28,2)")
-    both = latest.unionByName(zero.select(F.col("transactions"), or_zero("amount").alias("amount")))
-    return both.agg(F.max("transactions").alias("transactions"), F.max("amount").alias("amount")) \
-        .select(F.col("transactions").cast(T.LongType()), or_zero("amount").alias("amount"))
+    return read_latest(spark, table, [], TODAY_SCHEMA).agg(
+        F.coalesce(F.max("transactions"), F.lit(0)).cast(T.LongType()).alias("transactions"), F.max("amount").alias("amount")
+    ).select("transactions", or_zero("amount").alias("amount"))
 
 
 # ---- hourly settled cash-in ------------------------------------------------------
@@ -193,7 +191,9 @@ def _settled_paid(charges: DataFrame) -> DataFrame:
 
 def hourly_volume_stream(charges: DataFrame) -> DataFrame:
     """Settled cash-in per clock hour of payment; every late row counts."""
-    hour = F.date_trunc("hour", F.col("paid_at")).cast(T.TimestampNTZType())
+    # Put together from its parts: truncation would go through the session's time zone and its clock changes.
+    paid = F.col("paid_at")
+    hour = F.make_timestamp_ntz(F.year(paid), F.month(paid), F.day(paid), F.hour(paid), F.lit(0), F.lit(0))
     agg = _settled_paid(charges).groupBy(hour.alias("window_start")).agg(
         F.count(F.lit(1)).alias("charges"), F.sum("amount").alias("amount"))
     return agg.select("window_start", "charges", or_zero("amount").alias("amount"))

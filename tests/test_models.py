@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -68,11 +69,20 @@ def test_forecast_beats_zero_on_held_out_weeks(spark, odd_dir):
 
 
 def test_forecast_is_weekday_count_times_median_ticket(spark):
-    # Two Mondays in the eight weeks before a Sunday as_of: 100 and 60, so
-    # 0.25 charges per Monday at a median ticket of 60.
+    # One charge on each Monday since the merchant's first, 100 and 60: one a
+    # Monday whatever the weeks weigh, at a median ticket of 60.
     charges = [(1, "2024-03-04 10:00:00", "2024-03-04 10:00:00", "CONCLUIDO", "100.00", "1.00", "99.00"),
                (1, "2024-03-11 10:00:00", "2024-03-11 10:00:00", "CONCLUIDO", "60.00", "1.00", "59.00")]
     src = golden_sources(spark, charges=charges, withdrawals=[])
-    fc = models.volume_forecast(src, dt.date(2024, 3, 17), horizon_days=7, history_weeks=8).collect()
+    fc = models.volume_forecast(src, dt.date(2024, 3, 17), horizon_days=7).collect()
     monday = [r for r in fc if r.forecast_date == dt.date(2024, 3, 18)][0]
-    assert str(monday.cash_in) == "15.00" and monday.expected_charges == 0.25 and len(fc) == 7
+    assert str(monday.cash_in) == "60.00" and monday.expected_charges == pytest.approx(1) and len(fc) == 7
+
+
+def test_expiry_scores_without_history_and_on_unseen_weekdays(spark):
+    row = lambda day, status: (1, f"2024-03-{day:02} 10:00:00", None, status, "10.00", "1.00", "9.00")
+    undecided = golden_sources(spark, charges=[row(4, "ATIVA")])
+    assert [r.expiry_probability for r in models.expiry_prediction(undecided).collect()] == [models.UNKNOWN_RATE]
+    # Decided on Monday and Tuesday, open on Sunday.
+    later = golden_sources(spark, charges=[row(4, "CANCELADO"), row(5, "CONCLUIDO"), row(10, "ATIVA")])
+    assert all(0 <= r.expiry_probability <= 1 for r in models.expiry_prediction(later).collect())

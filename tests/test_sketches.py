@@ -67,17 +67,14 @@ def test_active_merchants_close_to_exact(sources, spark):
             assert abs(got[r.d] - r.n) <= 0.05 * r.n
 
 
-def test_exact_order_statistics_through_thin_slices(spark, monkeypatch):
-    # Force the sliced path on small groups: a tiny sketch and no whole-group ranking.
-    monkeypatch.setattr(order_stats, "ACCURACY", 100)
-    monkeypatch.setattr(order_stats, "SMALL_GROUP", 10)
+def test_exact_order_statistics_of_groups_of_any_size(spark):
     rows = [(g, float(v)) for g in (1, 2) for v in range(3000)]
     rows += [(1, 7.0)] * 500 + [(None, 1.0), (None, 2.0), (None, 3.0)]  # repeated values; a null key
     df = spark.createDataFrame(rows, "k long, v double")
     from pyspark.sql import functions as F
     got = order_stats.kth_smallest(df, ["k"], "v", {
-        "median": (0.5, lambda n: F.floor((n + 1) / 2)),
-        "p95": (0.95, lambda n: F.floor((n * 95 + 99) / 100)),
+        "median": lambda n: F.floor((n + 1) / 2),
+        "p95": lambda n: F.floor((n * 95 + 99) / 100),
     }).collect()
     for r in got:
         values = sorted(v for k, v in rows if k == r.k)
@@ -87,16 +84,21 @@ def test_exact_order_statistics_through_thin_slices(spark, monkeypatch):
         assert r.p95 == values[math.ceil(0.95 * n) - 1]
 
 
-def test_exact_order_statistics_with_a_long_run_of_equal_values(spark, monkeypatch):
-    monkeypatch.setattr(order_stats, "ACCURACY", 100)
-    monkeypatch.setattr(order_stats, "SMALL_GROUP", 10)
+def test_exact_order_statistics_with_a_long_run_of_equal_values(spark):
     rows = [(1, float(v)) for v in range(1000)] + [(1, 500.0)] * 4000  # the median sits in the run
     df = spark.createDataFrame(rows, "k long, v double")
     from pyspark.sql import functions as F
     got = order_stats.kth_smallest(df, ["k"], "v", {
-        "median": (0.5, lambda n: F.floor((n + 1) / 2)),
-        "p95": (0.95, lambda n: F.floor((n * 95 + 99) / 100)),
+        "median": lambda n: F.floor((n + 1) / 2),
+        "p95": lambda n: F.floor((n * 95 + 99) / 100),
     }).first()
     values = sorted(v for _, v in rows)
     assert got.median == values[math.ceil(len(values) / 2) - 1] == 500.0
     assert got.p95 == values[math.ceil(0.95 * len(values)) - 1]
+
+
+def test_days_with_fewer_than_a_hundred_merchants_are_counted_exactly(spark):
+    from pyspark.sql import functions as F
+    days = spark.range(99 * 20_000).select((F.col("id") % 20_000).alias("day"), F.col("id").alias("merchant_id"))
+    sketch = F.theta_sketch_estimate(F.theta_sketch_agg("merchant_id", sketches.THETA_LG_ENTRIES))
+    assert days.groupBy("day").agg(sketch.alias("n")).where("n <> 99").count() == 0

@@ -12,7 +12,7 @@ from pixledger.operators.ledger import build_ledger
 from pixledger.plans.changes import apply_charge_updates
 from pixledger.plans.statement import statement_lines, statement_period
 from pixledger.sources import export, ingest, snapshot
-from pixledger.sources.tables import SchemaMismatch, conform
+from pixledger.sources.tables import SchemaMismatch, conform, read_table
 from pixledger.schemas import CHARGES
 from tests.golden import golden_sources
 
@@ -163,30 +163,53 @@ def test_jdbc_reads_split_the_key_range(spark, monkeypatch):
     assert df.count() == src.charges.count()
 
 
-def _partition_files(root: str) -> dict[str, set[str]]:
-    out = {}
-    for year in os.listdir(root):
-        if not year.startswith("year="):
-            continue
-        for month in os.listdir(os.path.join(root, year)):
-            folder = os.path.join(root, year, month)
-            out[f"{year}/{month}"] = {f for f in os.listdir(folder) if f.endswith(".parquet")}
-    return out
+def _same_rows(got, want) -> bool:
+    return got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def _after_changes(src):
+    return build_ledger(src.replace(charges=apply_charge_updates(src.charges, src.charge_updates).drop("last_changed_at")))
 
 
 def test_incremental_refresh_rewrites_only_touched_months(spark, scratch):
-    src = golden_sources(spark)
-    snapshot.incremental_ledger_refresh(spark, src, scratch)
-    ledger = os.path.join(scratch, "ledger")
-    before = _partition_files(ledger)
-    # Rows without an event date are kept in their own partition.
-    assert any(p.startswith("year=__HIVE_DEFAULT_PARTITION__") for p in before)
-    # One change: charge 1003 (paid 15 March) becomes unpaid.
+    snapshot.incremental_ledger_refresh(spark, golden_sources(spark), scratch)
+    before = snapshot._published_months(spark, scratch)
+    assert "none" in before  # rows without an event date
+    # One change: charge 1003 (paid 15 March) becomes unpaid. Its payment time is null, and it is applied once.
     moved = golden_sources(spark, updates=[(1003, "2024-03-20 00:00:00", "CANCELADO", None)])
+    assert _same_rows(snapshot.incremental_ledger_refresh(spark, moved, scratch), _after_changes(moved))
+    after = snapshot._published_months(spark, scratch)
+    assert {p for p in before.keys() | after.keys() if before.get(p) != after.get(p)} == {"2024-03", "none"}
     snapshot.incremental_ledger_refresh(spark, moved, scratch)
-    after = _partition_files(ledger)
-    changed = {p for p in set(before) | set(after) if before.get(p) != after.get(p)}
-    assert changed == {"year=2024/month=3", "year=__HIVE_DEFAULT_PARTITION__/month=__HIVE_DEFAULT_PARTITION__"}
+    assert snapshot._published_months(spark, scratch) == after
+
+
+def test_incremental_refresh_clears_emptied_months_and_adds_new_rows(spark, scratch):
+    row = (1, "2024-01-05 10:00:00", "2024-01-05 10:00:00", "CONCLUIDO", "10.00", "1.00", "9.00")
+    later = (1, "2024-03-05 10:00:00", "2024-03-05 10:00:00", "CONCLUIDO", "20.00", "1.00", "19.00")
+    snapshot.incremental_ledger_refresh(spark, golden_sources(spark, charges=[row], withdrawals=[]), scratch)
+    first = golden_sources(spark, charges=[row], withdrawals=[]).charges.first().charge_id
+    src = golden_sources(spark, charges=[row, later], withdrawals=[], updates=[(first, "2024-02-01 00:00:00", "CONCLUIDO", "2024-02-01 00:00:00")])
+    assert _same_rows(snapshot.incremental_ledger_refresh(spark, src, scratch), _after_changes(src))
+    assert set(snapshot._published_months(spark, scratch)) == {"2024-02", "2024-03"}
+
+
+def test_incremental_refresh_repeats_a_stopped_run(spark, scratch):
+    src = golden_sources(spark)
+    # What a run leaves that stopped while it wrote months: files that no list names.
+    build_ledger(src).limit(1).write.parquet(os.path.join(scratch, "ledger", "stopped", "period=2024-03"))
+    assert _same_rows(snapshot.incremental_ledger_refresh(spark, src, scratch), _after_changes(src))
+
+
+def test_every_read_checks_the_stored_schema(spark, scratch):
+    charges = golden_sources(spark).charges
+    path = os.path.join(scratch, "charges.parquet")
+    charges.write.parquet(path)
+    assert read_table(spark, scratch, "charges").count() == charges.count()
+    for bad in (charges.drop("fee"), charges.withColumn("amount", F.col("amount").cast("decimal(18,4)"))):
+        bad.write.mode("overwrite").parquet(path)
+        with pytest.raises(SchemaMismatch):
+            read_table(spark, scratch, "charges")
 
 
 def test_failed_rebuild_keeps_the_previous_version(spark, scratch):

@@ -98,6 +98,27 @@ def test_today_cash_in_stream_matches_the_card(spark, scratch):
     assert [tuple(r) for r in streams.read_today_cash_in(spark, f"{scratch}/t").collect()] == [(2, D("800.00"))]
 
 
+def test_today_cash_in_stream_of_a_negative_day(spark, scratch):
+    day = dt.date(2024, 3, 5)
+    src = golden_sources(spark, charges=[(1, "2024-03-05 10:00:00", "2024-03-05 10:00:00", "CONCLUIDO", "-5.00", "0.00", "-5.00")])
+    inbox = f"{scratch}/in"
+    src.charges.write.parquet(inbox)
+    _run(streams.start_today_cash_in, streams.read_stream(spark, inbox, "charges"), src.merchants, src.balances,
+         day, f"{scratch}/c", f"{scratch}/t")
+    assert [r.amount for r in streams.read_today_cash_in(spark, f"{scratch}/t").collect()] == [D("-5.00")]
+
+
+def test_hours_follow_the_wall_clock_where_clocks_change(spark):
+    src = golden_sources(spark, charges=[(1, "2024-03-10 02:30:00", "2024-03-10 02:30:00", "CONCLUIDO", "5.00", "0.00", "5.00")])
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")  # has no 02:30 on that day
+    try:
+        hour = streams.hourly_volume_stream(src.charges).select(F.col("window_start").cast("string")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert hour == "2024-03-10 02:00:00"
+
+
 def test_today_cash_in_stream_before_any_row_is_zero(spark, scratch):
     assert [tuple(r) for r in streams.read_today_cash_in(spark, f"{scratch}/none").collect()] == [(0, D("0.00"))]
 
@@ -119,7 +140,7 @@ def test_watermarked_hours_drop_rows_that_come_too_late(spark, scratch):
     got = {r.window_start: r.charges for r in streams.read_hourly_volume(spark, table).collect()}
     # The 10:00 hour closed once 14:30 was seen, so the 10:45 row was dropped.
     assert got[ts("2024-01-01 10:00:00")] == 1
-    assert got.get(ts("2024-01-01 14:00:00"), 2) == 2
+    assert got[ts("2024-01-01 14:00:00")] == 2
 
 
 def _restartable_run(spark, scratch, src, start, tables):

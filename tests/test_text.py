@@ -11,6 +11,8 @@ def test_normalization_laws():
     assert normalize_text("Café  Sol ") == normalize_text("CAFE SOL") == "cafe sol"
     assert normalize_text("\tAçougue Boa   Vista\n") == "acougue boa vista"
     assert normalize_text("Pão 🍞 & Cia!") == "pao 🍞 & cia!"
+    keycap = "1" + chr(0xFE0F) + chr(0x20E3)  # an emoji of three characters, the first a digit
+    assert normalize_text(keycap) == keycap
     assert normalize_text("   ") == ""
     assert normalize_text(None) is None
 
