@@ -134,17 +134,28 @@ def with_date_parts(df: DataFrame, date_col: str = "event_date") -> DataFrame:
     })
 
 
+# Tasks that share the transactions of one merchant in a row-by-row join.
+MERCHANT_SHARES = 16
+
+
+def join_accounts(tx: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Transactions with the columns of their merchant's rows in ``accounts``.
+
+    A busy merchant's transactions are dealt to several shares, and the far
+    smaller ``accounts`` is repeated for each, so no task gets them all.
+    """
+    dealt = tx.withColumn("_share", F.pmod(F.xxhash64("charge_id", "created_date"), F.lit(MERCHANT_SHARES)).cast("int"))
+    repeated = accounts.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(MERCHANT_SHARES - 1))))
+    return dealt.join(repeated, ["merchant_id", "_share"]).drop("_share")
+
+
 def build_ledger(sources: Sources, **scan) -> DataFrame:
     """One row per transaction with merchant attributes and stored balance.
 
     Keyword arguments are passed to :func:`transactions` to restrict the scan.
     """
-    tx = transactions(sources, **scan)
-    ledger = (
-        tx.join(sources.merchants, "merchant_id", "inner")
-        .join(sources.balances, "merchant_id", "left")
-    )
-    return with_date_parts(ledger).select(*LEDGER_COLUMNS)
+    accounts = sources.merchants.join(sources.balances, "merchant_id", "left")
+    return with_date_parts(join_accounts(transactions(sources, **scan), accounts)).select(*LEDGER_COLUMNS)
 
 
 def merchant_view(

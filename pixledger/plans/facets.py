@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from pixledger.functions.dates import year_range
 from pixledger.functions.formatting import month_label
-from pixledger.operators.ledger import attach_merchants, transactions, with_ledger
+from pixledger.operators.ledger import attach_merchants, join_accounts, transactions, with_ledger
 from pixledger.schemas import MERCHANT_STATUSES
 from pixledger.sources.tables import Sources
 
@@ -72,9 +72,9 @@ def creation_calendar(sources: Sources) -> DataFrame:
     withdrawal request), so no second query has to be matched to it.
     """
     tx = transactions(sources).select("charge_id", "merchant_id", "direction", "created_date")
-    named = attach_merchants(tx, sources, repeated=[])
-    copies = sources.balances.select("merchant_id")
-    return named.join(copies, "merchant_id", "left").select(
+    balances = sources.balances.select("merchant_id")
+    accounts = sources.merchants.select("merchant_id").join(balances, "merchant_id", "left")
+    return join_accounts(tx, accounts).select(
         "charge_id", "merchant_id", "direction", "created_date",
         F.dayofmonth("created_date").alias("created_day"),
         F.month("created_date").alias("created_month"),

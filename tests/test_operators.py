@@ -63,3 +63,17 @@ def test_null_safe_join_matches_null_keys(spark):
     left = spark.createDataFrame([(None, 1), (2, 2)], "k long, a long")
     right = spark.createDataFrame([(None, 10), (3, 30)], "k long, b long")
     assert [tuple(r) for r in join_null_safe(left, right, ["k"]).collect()] == [(None, 1, 10)]
+
+
+def test_a_busy_merchant_is_spread_over_tasks(spark, many_sort_partitions):
+    from pixledger.operators.ledger import build_ledger
+    from tests.golden import golden_sources
+    charges = [(1, f"2024-03-{1 + k % 28:02} 10:00:00", None, "ATIVA", "10.00", "1.00", "9.00") for k in range(400)]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ledger = build_ledger(golden_sources(spark, charges=charges)).where("merchant_id = 1 and direction = 'PIX_IN'")
+        tasks = ledger.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(tasks) > 3 and max(r["count"] for r in tasks) < 0.6 * sum(r["count"] for r in tasks)
