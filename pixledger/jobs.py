@@ -19,7 +19,8 @@ from pixledger.operators.ledger import build_ledger
 from pixledger.plans import activity, balances, cards, charts, facets, models, quality, sketches, statement
 from pixledger.sources import charges_table, export, ingest, snapshot
 from pixledger.streaming import jobs as streams
-from pixledger.sources.tables import Sources, read_parquet_sources, read_table, table_path
+from pixledger.schemas import PAYOUTS
+from pixledger.sources.tables import conform, read_parquet_sources, read_table, Sources, table_path
 from pixledger.sources.workspace import new_folder
 
 AS_OF = dt.date(2024, 6, 15)
@@ -218,6 +219,17 @@ def monthly_fee_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return activity.monthly_fee_revenue(_sources(spark, source_dir))
 
 
+def withdrawal_payout_latency_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact statistics of the wait for a payout per merchant and month of request."""
+    payouts = conform(spark.read.parquet(table_path(source_dir, "payouts")), PAYOUTS, "payouts")
+    return activity.withdrawal_payout_latency(payouts)
+
+
+def merchant_retention_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each cohort of merchants that received payments in each later month."""
+    return activity.merchant_retention(_sources(spark, source_dir))
+
+
 def settlement_latency_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return activity.settlement_latency(_sources(spark, source_dir))
 
@@ -300,8 +312,7 @@ def apply_charge_updates_job(spark: SparkSession, source_dir: str, table: str |
     """Upsert the change log into a stored charges table (created from the sources if absent)."""
     src = read_parquet_sources(spark, source_dir)
     path = table or charges_table.charges_table_job_folder(new_folder(spark, "charges_table"))
-    if table is None:
-        charges_table.create_charges_table(src.charges, path)
+    charges_table.add_new_charges(spark, src.charges, path)
     return charges_table.upsert_charge_updates(spark, path, src.table("charge_updates"))
 
 

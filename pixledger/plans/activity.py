@@ -47,27 +47,23 @@ def monthly_fee_revenue(sources: Sources) -> DataFrame:
         F.count(F.lit(1)).alias("transactions"), total("fee").alias("fee"), total("amount").alias("amount"))
 
 
-def _paid_latencies(sources: Sources) -> DataFrame:
-    c = sources.charges.where(F.col("status").isin(list(SETTLED_CHARGE)) & F.col("paid_at").isNotNull()
-                              & (F.col("paid_at") >= F.col("created_at")))
-    return c.select("merchant_id", F.year("created_at").cast(INT).alias("year"),
-                    F.month("created_at").cast(INT).alias("month"),
-                    seconds_between("created_at", "paid_at").alias("latency"),
-                    micros_between("created_at", "paid_at").alias("latency_micros"))
+def _latency_statistics(rows: DataFrame, start: str, end: str, count: str) -> DataFrame:
+    """Exact statistics of the time from ``start`` to ``end`` per merchant and month of ``start``.
 
+    Rows that lack an end or end before they start are left out. The mean is
+    taken over exact integer microseconds (summed as decimals), so it does not
+    depend on how rows are split across tasks.
+    """
+    lat = rows.where(F.col(end) >= F.col(start)).select(
+        "merchant_id", F.year(start).cast(INT).alias("year"), F.month(start).cast(INT).alias("month"),
+        seconds_between(start, end).alias("latency"), micros_between(start, end).alias("latency_micros"))
 
-def settlement_latency(sources: Sources) -> DataFrame:
-    """Exact time-to-payment statistics per merchant and creation month.
 
-    The mean is taken over exact integer microseconds (summed as decimals),
-    so it does not depend on how rows are split across tasks.
-    """
-    lat = _paid_latencies(sources)
     keys = ["merchant_id", "year", "month"]
     micros_sum = F.sum(F.col("latency_micros").cast(T.DecimalType(38, 0)))
     mean = (micros_sum / F.count(F.lit(1))).cast(T.DoubleType()) / F.lit(1_000_000.0)
     basic = lat.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("paid_charges"), mean.alias("mean_seconds"),
+        F.count(F.lit(1)).alias(count), mean.alias("mean_seconds"),
         F.max("latency").alias("max_seconds"))
     ranks = kth_smallest(lat, keys, "latency", {
         # ceil(n / 2) and ceil(0.95 n) in integer arithmetic.
@@ -75,7 +71,41 @@ def settlement_latency(sources: Sources) -> DataFrame:
         "p95_seconds": lambda n: F.floor((n * 95 + 99) / 100),
     })
     out = join_null_safe(basic, ranks.drop("n"), keys)
-    return out.select(*keys, "paid_charges", "mean_seconds", "median_seconds", "p95_seconds", "max_seconds")
+    return out.select(*keys, count, "mean_seconds", "median_seconds", "p95_seconds", "max_seconds")
+
+
+def settlement_latency(sources: Sources) -> DataFrame:
+    """Exact time-to-payment statistics per merchant and creation month."""
+    settled = sources.charges.where(F.col("status").isin(list(SETTLED_CHARGE)))
+    return _latency_statistics(settled, "created_at", "paid_at", "paid_charges")
+
+
+def withdrawal_payout_latency(payouts: DataFrame) -> DataFrame:
+    """Exact statistics of the wait for a payout per merchant and month of request."""
+    return _latency_statistics(payouts, "requested_at", "executed_at", "paid_requests")
+
+
+def merchant_retention(sources: Sources) -> DataFrame:
+    """Share of each cohort of merchants that received payments in each month after its first.
+
+    A merchant's cohort is the first month in which it was paid. Every cohort
+    has a row for each month up to the last one with any payment.
+    """
+    paid = sources.charges.where(F.col("status").isin(list(SETTLED_CHARGE)) & F.col("merchant_id").isNotNull()
+                                 & F.col("paid_at").isNotNull())
+    active = paid.select("merchant_id", F.trunc(F.to_date("paid_at"), "month").alias("activity_month")).distinct()
+    firsts = active.groupBy("merchant_id").agg(F.min("activity_month").alias("cohort_month"))
+    counts = active.join(firsts, "merchant_id").groupBy("cohort_month", "activity_month").agg(F.count(F.lit(1)).alias("_active"))
+    # From here on there is one row per pair of months at most.
+    last = active.agg(F.max("activity_month")).first()[0]
+    cohorts = counts.where("cohort_month = activity_month").select("cohort_month", F.col("_active").alias("cohort_size"))
+    months = F.sequence("cohort_month", F.lit(last).cast("date"), F.expr("INTERVAL 1 MONTH"))
+    calendar = cohorts.withColumn("activity_month", F.explode(months))
+    active_merchants = F.coalesce("_active", F.lit(0)).cast("long")
+    return calendar.join(counts, ["cohort_month", "activity_month"], "left").select(
+        "cohort_month", "activity_month",
+        F.months_between("activity_month", "cohort_month").cast(INT).alias("months_since"), "cohort_size",
+        active_merchants.alias("active_merchants"), (active_merchants / F.col("cohort_size")).alias("retention"))
 
 
 AGE_BANDS = (("0-1", 0, 1), ("2-7", 2, 7), ("8-30", 8, 30), ("31-90", 31, 90))
@@ -300,7 +330,7 @@ WITH tx AS (
 SELECT CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, direction,
        COUNT(*) AS transactions, CAST(COALESCE(SUM(fee), 0) AS DECIMAL(28,2)) AS fee,
        CAST(COALESCE(SUM(amount), 0) AS DECIMAL(28,2)) AS amount
-FROM tx WHERE d IS NOT NULL GROUP BY ALL
+FROM tx WHERE d IS NOT NULL GROUP BY c.cohort_month, c.activity_month, c.cohort_size
 """
 
 SETTLEMENT_LATENCY_SQL = """
@@ -321,6 +351,30 @@ SELECT merchant_id, year, month, COUNT(*) AS paid_charges, AVG(latency) AS mean_
 FROM ranked GROUP BY merchant_id, year, month
 """
 
+WITHDRAWAL_PAYOUT_LATENCY_SQL = (
+    SETTLEMENT_LATENCY_SQL.replace("FROM charges", "FROM payouts").replace("status IN ('CONCLUIDO', 'CONCLUIDA') AND ", "")
+    .replace("created_at", "requested_at").replace("paid_at", "executed_at").replace("paid_charges", "paid_requests"))
+
+MERCHANT_RETENTION_SQL = """
+WITH active AS (
+    SELECT DISTINCT merchant_id, CAST(date_trunc('month', paid_at) AS DATE) AS activity_month
+    FROM charges WHERE status IN ('CONCLUIDO', 'CONCLUIDA') AND merchant_id IS NOT NULL AND paid_at IS NOT NULL
+), firsts AS (
+    SELECT merchant_id, MIN(activity_month) AS cohort_month FROM active GROUP BY merchant_id
+), cohorts AS (
+    SELECT cohort_month, COUNT(*) AS cohort_size FROM firsts GROUP BY cohort_month
+), calendar AS (
+    SELECT cohort_month, cohort_size, CAST(unnest(generate_series(
+        CAST(cohort_month AS TIMESTAMP), (SELECT CAST(MAX(activity_month) AS TIMESTAMP) FROM active), INTERVAL 1 MONTH)) AS DATE) AS activity_month
+    FROM cohorts
+)
+SELECT c.cohort_month, c.activity_month, CAST(date_diff('month', c.cohort_month, c.activity_month) AS INTEGER) AS months_since,
+       c.cohort_size, COUNT(a.merchant_id) AS active_merchants, COUNT(a.merchant_id) / CAST(c.cohort_size AS DOUBLE) AS retention
+FROM calendar c LEFT JOIN (SELECT * FROM active JOIN firsts USING (merchant_id)) a
+     ON a.cohort_month = c.cohort_month AND a.activity_month = c.activity_month
+GROUP BY c.cohort_month, c.activity_month, c.cohort_size
+"""
+
 OPEN_CHARGE_AGING_SQL = """
 WITH aged AS (
     SELECT merchant_id, amount, DATE '2024-06-15' - CAST(created_at AS DATE) AS age
@@ -330,7 +384,7 @@ SELECT merchant_id,
        CASE WHEN age <= 1 THEN '0-1' WHEN age <= 7 THEN '2-7' WHEN age <= 30 THEN '8-30'
             WHEN age <= 90 THEN '31-90' ELSE '91+' END AS age_band,
        COUNT(*) AS charges, CAST(COALESCE(SUM(amount), 0) AS DECIMAL(28,2)) AS amount
-FROM aged GROUP BY ALL
+FROM aged GROUP BY c.cohort_month, c.activity_month, c.cohort_size
 """
 
 EXPIRY_RATE_SQL = """
@@ -342,7 +396,7 @@ SELECT merchant_id, CAST(year(created_at) AS INTEGER) AS year, CAST(month(create
        CASE WHEN COUNT(CASE WHEN status IN ('CONCLUIDO', 'CONCLUIDA', 'CANCELADO') THEN 1 END) = 0 THEN NULL
             ELSE COUNT(CASE WHEN status = 'CANCELADO' THEN 1 END)
                  / COUNT(CASE WHEN status IN ('CONCLUIDO', 'CONCLUIDA', 'CANCELADO') THEN 1 END) END AS expiry_rate
-FROM charges GROUP BY ALL
+FROM charges GROUP BY c.cohort_month, c.activity_month, c.cohort_size
 """
 
 DORMANT_MERCHANTS_SQL = """
@@ -408,7 +462,7 @@ ROLLING_VOLUME_7D_SQL = """
 WITH daily AS (
     SELECT merchant_id, CAST(paid_at AS DATE) AS event_date, SUM(amount) AS a, COUNT(*) AS n
     FROM charges WHERE status IN ('CONCLUIDO', 'CONCLUIDA') AND paid_at IS NOT NULL
-    GROUP BY ALL
+    GROUP BY c.cohort_month, c.activity_month, c.cohort_size
 )
 SELECT merchant_id, event_date, CAST(COALESCE(a, 0) AS DECIMAL(28,2)) AS amount_day,
        CAST(COALESCE(SUM(a) OVER w, 0) AS DECIMAL(28,2)) AS amount_7d,
@@ -421,7 +475,7 @@ WINDOW w AS (PARTITION BY merchant_id ORDER BY event_date
 HOURLY_PROFILE_SQL = """
 SELECT CAST(hour(paid_at) AS INTEGER) AS hour, COUNT(*) AS charges,
        CAST(COALESCE(SUM(amount), 0) AS DECIMAL(28,2)) AS amount
-FROM charges WHERE status IN ('CONCLUIDO', 'CONCLUIDA') AND paid_at IS NOT NULL GROUP BY ALL
+FROM charges WHERE status IN ('CONCLUIDO', 'CONCLUIDA') AND paid_at IS NOT NULL GROUP BY c.cohort_month, c.activity_month, c.cohort_size
 """
 
 WEEKDAY_PROFILE_SQL = """
@@ -433,7 +487,7 @@ WITH tx AS (
 )
 SELECT direction, CAST(isodow(d) AS INTEGER) AS weekday, COUNT(*) AS transactions,
        CAST(COALESCE(SUM(amount), 0) AS DECIMAL(28,2)) AS amount
-FROM tx WHERE d IS NOT NULL GROUP BY ALL
+FROM tx WHERE d IS NOT NULL GROUP BY c.cohort_month, c.activity_month, c.cohort_size
 """
 
 MERCHANT_FEE_RATE_SQL = """
@@ -452,7 +506,7 @@ o AS (
            lag(status) OVER (PARTITION BY charge_id ORDER BY changed_at, status, paid_at NULLS FIRST) AS from_status
     FROM u
 )
-SELECT from_status, to_status, COUNT(*) AS transitions FROM o WHERE from_status IS NOT NULL GROUP BY ALL
+SELECT from_status, to_status, COUNT(*) AS transitions FROM o WHERE from_status IS NOT NULL GROUP BY c.cohort_month, c.activity_month, c.cohort_size
 """
 
 # Text normalization in DuckDB: strip_accents stands in for the canonical

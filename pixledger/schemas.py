@@ -55,6 +55,15 @@ CHARGE_UPDATES = T.StructType([
     T.StructField("paid_at", T.TimestampNTZType()),
 ])
 
+# The payout register is kept apart from the ledger's sources.
+PAYOUTS = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("merchant_id", T.LongType()),
+    T.StructField("requested_at", T.TimestampNTZType()),
+    T.StructField("executed_at", T.TimestampNTZType()),
+    T.StructField("amount", T.DecimalType(18, 2)),
+])
+
 SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "merchants": MERCHANTS,
     "balances": BALANCES,

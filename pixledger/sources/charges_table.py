@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,6 +54,21 @@ def create_charges_table(charges: DataFrame, path: str) -> None:
            "errorifexists")
 
 
+def add_new_charges(spark: SparkSession, charges: DataFrame, path: str) -> None:
+    """Store the charges that the table at ``path`` lacks, creating it if absent."""
+    try:
+        stored = read_charges_table(spark, path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        create_charges_table(charges, path)
+        return
+    shared_root(spark)
+    # Materialized before the folder it was compared with changes.
+    new = charges.join(stored.select("charge_id"), "charge_id", "left_anti").select(charges.columns).checkpoint()
+    _write(new.withColumn("last_changed_at", F.lit(None).cast(T.TimestampNTZType())), path, "append")
+
+
 def upsert_charge_updates(spark: SparkSession, path: str, updates: DataFrame) -> DataFrame:
     """Merge change rows into the stored charges table at ``path``."""
     shared_root(spark)

@@ -222,3 +222,13 @@ def test_failed_rebuild_keeps_the_previous_version(spark, scratch):
         snapshot.refresh_snapshot(spark, broken, scratch)
     current = snapshot.current_snapshot(spark, scratch)
     assert current.exceptAll(build_ledger(src)).count() == 0 and build_ledger(src).exceptAll(current).count() == 0
+
+
+def test_a_kept_charges_table_gains_new_charges(spark, scratch):
+    from pixledger.sources import charges_table
+    charges = golden_sources(spark).charges
+    path = os.path.join(scratch, "charges")
+    for part in (charges.where("charge_id < 1003"), charges, charges):
+        charges_table.add_new_charges(spark, part, path)
+        stored = charges_table.read_charges_table(spark, path).drop("last_changed_at")
+        assert _same_rows(stored.select(charges.columns), part)
