@@ -194,6 +194,6 @@ def score_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 
 
 def quality_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Perplexity and verdict for every document; those labelled good and not toxic are trusted."""
+    """Perplexity of every document and whether to keep it; those labelled good and not toxic are trusted."""
     trusted = read_table(spark, source_dir, "labels").where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id")
     return score_quality(read_table(spark, source_dir, "documents").select("doc_id", "text", "lang"), trusted)
