@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pixledger.functions.dates import month_bounds
 from pixledger.operators.filters import Filters
 from pixledger.operators.ledger import build_ledger
-from pixledger.plans import activity, balances, cards, charts, facets, models, quality, sketches, statement
+from pixledger.plans import activity, audit, balances, cards, changes, charts, facets, models, quality, sketches, statement
 from pixledger.sources import charges_table, export, ingest, snapshot
 from pixledger.streaming import jobs as streams
-from pixledger.schemas import PAYOUTS
+from pixledger.schemas import FEE_PLANS, PAYOUTS
 from pixledger.sources.tables import conform, read_parquet_sources, read_table, Sources, table_path
 from pixledger.sources.workspace import new_folder
 
@@ -30,6 +30,10 @@ def _sources(spark: SparkSession, source_dir: str) -> Sources:
     return read_parquet_sources(spark, source_dir, with_updates=False)
 
 
+def _payouts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return conform(spark.read.parquet(table_path(source_dir, "payouts")), PAYOUTS, "payouts")
+
+
 def _filters(as_of: dt.date = AS_OF, **choices) -> Filters:
     return Filters.for_day(as_of, **choices)
 
@@ -221,8 +225,7 @@ def monthly_fee_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def withdrawal_payout_latency_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact statistics of the wait for a payout per merchant and month of request."""
-    payouts = conform(spark.read.parquet(table_path(source_dir, "payouts")), PAYOUTS, "payouts")
-    return activity.withdrawal_payout_latency(payouts)
+    return activity.withdrawal_payout_latency(_payouts(spark, source_dir))
 
 
 def merchant_retention_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -292,6 +295,29 @@ def message_search_job(spark: SparkSession, source_dir: str, term: str = "pedido
     return activity.message_search(_sources(spark, source_dir), term)
 
 
+# --- audits -------------------------------------------------------------------
+
+def payout_reconciliation_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of equal requests that the withdrawal export and the payout register count differently."""
+    return audit.payout_reconciliation(read_table(spark, source_dir, "withdrawals"), _payouts(spark, source_dir))
+
+
+def fee_plan_breaches_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Settled charges whose fee follows none of the merchant's fee plans in force."""
+    plans = conform(spark.read.parquet(table_path(source_dir, "fee_plans")), FEE_PLANS, "fee_plans")
+    return audit.fee_plan_breaches(read_table(spark, source_dir, "charges"), plans)
+
+
+def split_withdrawals_job(spark: SparkSession, source_dir: str, threshold: Decimal = Decimal("10000.00")) -> DataFrame:
+    """Paid requests below ``threshold`` that together reach it within 24 hours."""
+    return audit.split_withdrawals(_payouts(spark, source_dir), threshold)
+
+
+def unusual_merchant_activity_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every merchant's days, scored by their distance from that merchant's usual day."""
+    return audit.unusual_merchant_activity(_sources(spark, source_dir))
+
+
 # --- sketches -----------------------------------------------------------------
 
 def approx_ticket_quantiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -316,6 +342,16 @@ def apply_charge_updates_job(spark: SparkSession, source_dir: str, table: str |
     return charges_table.upsert_charge_updates(spark, path, src.table("charge_updates"))
 
 
+def charge_status_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every charge's successive statuses with the time each was valid."""
+    return changes.charge_status_history(read_table(spark, source_dir, "charges"), read_table(spark, source_dir, "charge_updates"))
+
+
+def month_restatements_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merchants' months whose reported cash-in changes once logged changes are applied."""
+    return changes.month_restatements(read_table(spark, source_dir, "charges"), read_table(spark, source_dir, "charge_updates"))
+
+
 # --- storage: ingest, snapshots, incremental refresh, export --------------------
 
 def ingest_sources_job(spark: SparkSession, source_dir: str, target: str | None = None, url: str | None = None,

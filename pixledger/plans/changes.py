@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pixledger.functions.money import or_zero
+from pixledger.operators.numbering import number_rows
+from pixledger.schemas import SETTLED_CHARGE
 from pixledger.sources.tables import Sources
 
 
@@ -45,6 +48,52 @@ def charges_after_updates(sources: Sources) -> DataFrame:
     return apply_charge_updates(sources.charges, sources.table("charge_updates"))
 
 
+def charge_status_history(charges: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every charge's versions of status and payment time, each with the time it was valid.
+
+    The first version is the charge as stored; each later one is a logged
+    change that altered it. Versions are numbered in one global order and
+    compared with their neighbours by equi-joins on these numbers, so a charge
+    with very many changes is spread over many tasks.
+    """
+    first = charges.select("charge_id", F.lit(None).cast("timestamp_ntz").alias("valid_from"), "status", "paid_at")
+    changes = updates.groupBy("charge_id", F.col("changed_at").alias("valid_from")).agg(
+        F.max(F.struct("status", "paid_at")).alias("_w")).select("charge_id", "valid_from", "_w.status", "_w.paid_at")
+    states = first.unionByName(changes.join(charges.select("charge_id"), "charge_id", "left_semi"))
+    order = [F.col("charge_id"), F.col("valid_from").asc_nulls_first()]
+
+    numbered = number_rows(states, order, "_at")
+    before = numbered.select((F.col("_at") + 1).alias("_at"), F.struct("charge_id", "status", "paid_at").alias("_before"))
+    same = F.struct("charge_id", "status", "paid_at").eqNullSafe(F.col("_before"))
+    versions = number_rows(numbered.join(before, "_at", "left").where(~same).drop("_at", "_before"), order, "_at")
+
+    after = versions.where(F.col("valid_from").isNotNull()).select(
+        (F.col("_at") - 1).alias("_at"), F.col("valid_from").alias("valid_to"))
+    starts = versions.where(F.col("valid_from").isNull()).select("charge_id", F.col("_at").alias("_start"))
+    return versions.join(after, "_at", "left").join(starts, "charge_id").select(
+        "charge_id", (F.col("_at") - F.col("_start") + 1).alias("version"), "status", "paid_at", "valid_from", "valid_to")
+
+
+def month_restatements(charges: DataFrame, updates: DataFrame) -> DataFrame:
+    """Merchants' months whose settled cash-in differs once logged changes are applied.
+
+    Each charge counts once as stored and once as changed, in the month of
+    either payment time.
+    """
+    latest = latest_changes(updates).select("charge_id", F.struct("status", "paid_at").alias("_new"))
+    stored = F.struct("status", "paid_at")
+    both = charges.join(latest, "charge_id", "left").select("merchant_id", "net", F.inline(F.array(
+        F.struct(F.lit(False).alias("restated"), stored.alias("state")),
+        F.struct(F.lit(True).alias("restated"), F.coalesce("_new", stored).alias("state")))))
+    paid = both.where(F.col("state.status").isin(list(SETTLED_CHARGE)) & F.col("state.paid_at").isNotNull())
+    months = paid.groupBy("merchant_id", F.year("state.paid_at").alias("year"), F.month("state.paid_at").alias("month")).agg(
+        F.count_if(~F.col("restated")).alias("reported_charges"), F.count_if("restated").alias("restated_charges"),
+        or_zero(F.sum(F.when(~F.col("restated"), F.col("net")))).alias("reported_net"),
+        or_zero(F.sum(F.when(F.col("restated"), F.col("net")))).alias("restated_net"))
+    return months.where("reported_charges != restated_charges OR reported_net != restated_net").withColumn(
+        "adjustment", (F.col("restated_net") - F.col("reported_net")).cast("decimal(29,2)"))
+
+
 APPLY_CHARGE_UPDATES_SQL = """
 WITH w AS (
     SELECT charge_id, arg_max({'s': status, 'p': paid_at}, k).s AS status,
@@ -58,3 +107,33 @@ SELECT c.charge_id, c.merchant_id, c.created_at,
        c.amount, c.fee, c.net, c.txid, c.payer_message, w.changed_at AS last_changed_at
 FROM charges c LEFT JOIN w ON w.charge_id = c.charge_id
 """
+
+CHARGE_STATUS_HISTORY_SQL = """
+WITH states AS (
+    SELECT charge_id, CAST(NULL AS TIMESTAMP) AS valid_from, status, paid_at FROM charges
+    UNION ALL
+    SELECT charge_id, changed_at, status, paid_at FROM charge_updates WHERE charge_id IN (SELECT charge_id FROM charges)
+    QUALIFY row_number() OVER (PARTITION BY charge_id, changed_at ORDER BY status DESC, paid_at DESC NULLS LAST) = 1
+), compared AS (
+    SELECT *, row_number() OVER w AS n, lag(status) OVER w AS old_status, lag(paid_at) OVER w AS old_paid_at
+    FROM states WINDOW w AS (PARTITION BY charge_id ORDER BY valid_from NULLS FIRST)
+)
+SELECT charge_id, row_number() OVER w AS version, status, paid_at, valid_from, lead(valid_from) OVER w AS valid_to
+FROM compared WHERE n = 1 OR status IS DISTINCT FROM old_status OR paid_at IS DISTINCT FROM old_paid_at
+WINDOW w AS (PARTITION BY charge_id ORDER BY valid_from NULLS FIRST)
+"""
+
+MONTH_RESTATEMENTS_SQL = """
+WITH restated AS (""" + APPLY_CHARGE_UPDATES_SQL + """), states AS (
+    SELECT merchant_id, status, paid_at, net, 0 AS r FROM charges
+    UNION ALL SELECT merchant_id, status, paid_at, net, 1 FROM restated
+), months AS (
+    SELECT merchant_id, CAST(year(paid_at) AS INTEGER) AS year, CAST(month(paid_at) AS INTEGER) AS month,
+           COUNT(*) FILTER (r = 0) AS reported_charges, COUNT(*) FILTER (r = 1) AS restated_charges,
+           CAST(COALESCE(SUM(net) FILTER (r = 0), 0) AS DECIMAL(28,2)) AS reported_net,
+           CAST(COALESCE(SUM(net) FILTER (r = 1), 0) AS DECIMAL(28,2)) AS restated_net
+    FROM states WHERE status IN ('CONCLUIDO', 'CONCLUIDA') AND paid_at IS NOT NULL GROUP BY ALL
+)
+SELECT *, CAST(restated_net - reported_net AS DECIMAL(29,2)) AS adjustment FROM months
+WHERE reported_charges <> restated_charges OR reported_net <> restated_net
+"""

@@ -64,6 +64,15 @@ PAYOUTS = T.StructType([
     T.StructField("amount", T.DecimalType(18, 2)),
 ])
 
+# Contracted tariffs; a merchant may hold several at once.
+FEE_PLANS = T.StructType([
+    T.StructField("merchant_id", T.LongType()),
+    T.StructField("rate", T.DecimalType(9, 6)),
+    T.StructField("fixed_fee", MONEY),
+    T.StructField("valid_from", T.DateType()),
+    T.StructField("valid_to", T.DateType()),
+])
+
 SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "merchants": MERCHANTS,
     "balances": BALANCES,

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("merchants", "balances", "charges", "withdrawals", "charge_updates", "payouts")
+TABLES = ("merchants", "balances", "charges", "withdrawals", "charge_updates", "payouts", "fee_plans")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
