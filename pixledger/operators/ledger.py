@@ -138,13 +138,14 @@ def with_date_parts(df: DataFrame, date_col: str = "event_date") -> DataFrame:
 MERCHANT_SHARES = 16
 
 
-def join_accounts(tx: DataFrame, accounts: DataFrame) -> DataFrame:
+def join_accounts(tx: DataFrame, accounts: DataFrame, deal_by: Sequence[str] = ("charge_id", "created_date")) -> DataFrame:
     """Transactions with the columns of their merchant's rows in ``accounts``.
 
-    A busy merchant's transactions are dealt to several shares, and the far
-    smaller ``accounts`` is repeated for each, so no task gets them all.
+    A busy merchant's transactions are dealt to several shares by the columns
+    ``deal_by``, and the far smaller ``accounts`` is repeated for each, so no
+    task gets them all.
     """
-    dealt = tx.withColumn("_share", F.pmod(F.xxhash64("charge_id", "created_date"), F.lit(MERCHANT_SHARES)).cast("int"))
+    dealt = tx.withColumn("_share", F.pmod(F.xxhash64(*deal_by), F.lit(MERCHANT_SHARES)).cast("int"))
     repeated = accounts.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(MERCHANT_SHARES - 1))))
     return dealt.join(repeated, ["merchant_id", "_share"]).drop("_share")
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pixledger.functions.dates import wall_clock
 from pixledger.functions.money import or_zero
 from pixledger.operators.flows import FLOW_COLUMNS
+from pixledger.operators.ledger import join_accounts
 from pixledger.schemas import (MERCHANT_STATUSES, MONEY_SUM, PIX_IN, PIX_OUT, SETTLED, SETTLED_CHARGE,
                                SETTLED_WITHDRAWAL, SOURCE_SCHEMAS)
 from pixledger.streaming.keyed_table import batch_writer, read_latest
@@ -47,14 +49,27 @@ def read_stream(spark: SparkSession, path: str, table: str, max_files: int | Non
     return reader.parquet(stream_source_path(path))
 
 
-def _start(agg: DataFrame, name: str, checkpoint: str, table: str, trigger: dict, mode: str = "update"):
-    return (agg.writeStream.queryName(name).outputMode(mode)
-            .option("checkpointLocation", checkpoint)
-            .foreachBatch(batch_writer(table)).trigger(**trigger).start())
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _start(agg: DataFrame, name: str, checkpoint: str, table: str, keys: Sequence[str], trigger: dict,
+           mode: str = "update") -> StreamingQuery:
+    """Start a stream into a keyed table, with its state on disk unless the session names another store."""
+    conf = agg.sparkSession.conf
+    chosen = conf.get(STATE_STORE, None)
+    conf.set(STATE_STORE, chosen or ROCKSDB)
+    try:  # a started stream keeps a copy of the session's settings
+        return (agg.writeStream.queryName(name).outputMode(mode).option("checkpointLocation", checkpoint)
+                .foreachBatch(batch_writer(table, keys)).trigger(**trigger).start())
+    finally:
+        if chosen is None:
+            conf.unset(STATE_STORE)
 
 
 # ---- settled flows per merchant name and day --------------------------------
 
+FLOWS_KEYS = ["merchant_name", "event_date"]
 FLOWS_SCHEMA = T.StructType([
     T.StructField("merchant_name", T.StringType()), T.StructField("event_date", T.DateType()),
     T.StructField("amount_in", MONEY_SUM), T.StructField("count_in", T.LongType()),
@@ -77,8 +92,8 @@ def settled_flow_rows(charges: DataFrame, withdrawals: DataFrame) -> DataFrame:
 
 def daily_flows_stream(charges: DataFrame, withdrawals: DataFrame, merchants: DataFrame) -> DataFrame:
     """Streaming aggregate of settled flows per merchant name and day."""
-    rows = settled_flow_rows(charges, withdrawals).join(
-        merchants.select("merchant_id", "merchant_name"), "merchant_id")
+    rows = join_accounts(settled_flow_rows(charges, withdrawals), merchants.select("merchant_id", "merchant_name"),
+                         deal_by=("event_date", "amount", "net"))
     is_in, is_out = F.col("direction") == PIX_IN, F.col("direction") == PIX_OUT
     agg = rows.groupBy("merchant_name", "event_date").agg(
         F.sum(F.when(is_in, F.col("amount"))).alias("amount_in"),
@@ -96,15 +111,16 @@ def daily_flows_stream(charges: DataFrame, withdrawals: DataFrame, merchants: Da
 
 def start_daily_flows(charges: DataFrame, withdrawals: DataFrame, merchants: DataFrame,
                       checkpoint: str, table: str, trigger: dict) -> StreamingQuery:
-    return _start(daily_flows_stream(charges, withdrawals, merchants), "daily_flows", checkpoint, table, trigger)
+    return _start(daily_flows_stream(charges, withdrawals, merchants), "daily_flows", checkpoint, table, FLOWS_KEYS, trigger)
 
 
 def read_daily_flows(spark: SparkSession, table: str) -> DataFrame:
-    return read_latest(spark, table, ["merchant_name", "event_date"], FLOWS_SCHEMA)
+    return read_latest(spark, table, FLOWS_KEYS, FLOWS_SCHEMA)
 
 
 # ---- current status per charge ----------------------------------------------
 
+STATUS_KEYS = ["charge_id"]
 STATUS_SCHEMA = T.StructType([
     T.StructField("charge_id", T.LongType()), T.StructField("status", T.StringType()),
     T.StructField("paid_at", T.TimestampNTZType()), T.StructField("changed_at", T.TimestampNTZType()),
@@ -125,15 +141,16 @@ def charge_status_stream(updates: DataFrame) -> DataFrame:
 
 
 def start_charge_status(updates: DataFrame, checkpoint: str, table: str, trigger: dict) -> StreamingQuery:
-    return _start(charge_status_stream(updates), "charge_status", checkpoint, table, trigger)
+    return _start(charge_status_stream(updates), "charge_status", checkpoint, table, STATUS_KEYS, trigger)
 
 
 def read_charge_status(spark: SparkSession, table: str) -> DataFrame:
-    return read_latest(spark, table, ["charge_id"], STATUS_SCHEMA)
+    return read_latest(spark, table, STATUS_KEYS, STATUS_SCHEMA)
 
 
 # ---- today's settled cash-in ---------------------------------------------------
 
+TODAY_KEYS = []
 TODAY_SCHEMA = T.StructType([
     T.StructField("transactions", T.LongType()), T.StructField("amount", MONEY_SUM),
 ])
@@ -154,9 +171,9 @@ def today_cash_in_stream(charges: DataFrame, merchants: DataFrame, balances: Dat
     if merchant is not None:
         m = m.where(F.col("merchant_name") == F.lit(merchant))
     copies = balances.groupBy("merchant_id").agg(F.count(F.lit(1)).alias("copies"))
-    rows = (kept.join(m.select("merchant_id", "merchant_name"), "merchant_id")
-            .join(copies, "merchant_id", "left")
-            .withColumn("copies", F.coalesce("copies", F.lit(1))))
+    accounts = m.join(copies, "merchant_id", "left").select(
+        "merchant_id", "merchant_name", F.coalesce("copies", F.lit(1)).alias("copies"))
+    rows = join_accounts(kept, accounts, deal_by=("charge_id",))
     agg = rows.agg(
         F.sum("copies").alias("transactions"),
         F.sum(F.when(F.col("merchant_name").isNotNull(), F.col("amount") * F.col("copies"))).alias("amount"))
@@ -167,18 +184,19 @@ def today_cash_in_stream(charges: DataFrame, merchants: DataFrame, balances: Dat
 def start_today_cash_in(charges: DataFrame, merchants: DataFrame, balances: DataFrame, as_of: dt.date,
                         checkpoint: str, table: str, trigger: dict, **choices) -> StreamingQuery:
     agg = today_cash_in_stream(charges, merchants, balances, as_of, **choices)
-    return _start(agg, "today_cash_in", checkpoint, table, trigger, mode="complete")
+    return _start(agg, "today_cash_in", checkpoint, table, TODAY_KEYS, trigger, mode="complete")
 
 
 def read_today_cash_in(spark: SparkSession, table: str) -> DataFrame:
     # A stream that has seen no rows yet still reports one row of zeros.
-    return read_latest(spark, table, [], TODAY_SCHEMA).agg(
+    return read_latest(spark, table, TODAY_KEYS, TODAY_SCHEMA).agg(
         F.coalesce(F.max("transactions"), F.lit(0)).cast(T.LongType()).alias("transactions"), F.max("amount").alias("amount")
     ).select("transactions", or_zero("amount").alias("amount"))
 
 
 # ---- hourly settled cash-in ------------------------------------------------------
 
+HOURLY_KEYS = ["window_start"]
 HOURLY_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampNTZType()), T.StructField("charges", T.LongType()),
     T.StructField("amount", MONEY_SUM),
@@ -200,11 +218,11 @@ def hourly_volume_stream(charges: DataFrame) -> DataFrame:
 
 
 def start_hourly_volume(charges: DataFrame, checkpoint: str, table: str, trigger: dict) -> StreamingQuery:
-    return _start(hourly_volume_stream(charges), "hourly_volume", checkpoint, table, trigger)
+    return _start(hourly_volume_stream(charges), "hourly_volume", checkpoint, table, HOURLY_KEYS, trigger)
 
 
 def read_hourly_volume(spark: SparkSession, table: str) -> DataFrame:
-    return read_latest(spark, table, ["window_start"], HOURLY_SCHEMA)
+    return read_latest(spark, table, HOURLY_KEYS, HOURLY_SCHEMA)
 
 
 def hourly_volume_watermarked(charges: DataFrame, allowed_lateness: str = "2 hours") -> DataFrame:
@@ -231,11 +249,12 @@ def hourly_volume_watermarked(charges: DataFrame, allowed_lateness: str = "2 hou
 def start_hourly_volume_watermarked(charges: DataFrame, checkpoint: str, table: str, trigger: dict,
                                     allowed_lateness: str = "2 hours") -> StreamingQuery:
     agg = hourly_volume_watermarked(charges, allowed_lateness)
-    return _start(agg, "hourly_volume_watermarked", checkpoint, table, trigger, mode="append")
+    return _start(agg, "hourly_volume_watermarked", checkpoint, table, HOURLY_KEYS, trigger, mode="append")
 
 
 # ---- lifetime totals per merchant account ----------------------------------------
 
+TOTALS_KEYS = ["merchant_id"]
 TOTALS_SCHEMA = T.StructType([
     T.StructField("merchant_id", T.LongType()),
     T.StructField("count_in", T.LongType()), T.StructField("amount_in", MONEY_SUM),
@@ -265,11 +284,11 @@ def merchant_totals_stream(charges: DataFrame, withdrawals: DataFrame) -> DataFr
 
 def start_merchant_totals(charges: DataFrame, withdrawals: DataFrame, checkpoint: str, table: str,
                           trigger: dict) -> StreamingQuery:
-    return _start(merchant_totals_stream(charges, withdrawals), "merchant_totals", checkpoint, table, trigger)
+    return _start(merchant_totals_stream(charges, withdrawals), "merchant_totals", checkpoint, table, TOTALS_KEYS, trigger)
 
 
 def read_merchant_totals(spark: SparkSession, table: str) -> DataFrame:
-    return read_latest(spark, table, ["merchant_id"], TOTALS_SCHEMA)
+    return read_latest(spark, table, TOTALS_KEYS, TOTALS_SCHEMA)
 
 
 # Reference SQL of each stream's final result over the whole tables (DuckDB).

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pixledger.operators.flows import daily_flows
 from pixledger.plans.changes import latest_changes
 from pixledger.streaming import jobs as streams
+from pixledger.streaming.keyed_table import batch_writer, read_latest
 from tests.golden import golden_sources, ts
 
 
@@ -143,6 +144,25 @@ def test_watermarked_hours_drop_rows_that_come_too_late(spark, scratch):
     assert got[ts("2024-01-01 14:00:00")] == 2
 
 
+def test_many_batches_are_merged_to_one_row_per_key(spark, scratch):
+    write = batch_writer(scratch, ["k"], span=3)
+
+    def rows():
+        return sorted((r.k or 0, r.v) for r in read_latest(spark, scratch, ["k"], schema).collect())
+
+    schema = spark.createDataFrame([], "k long, v long").schema
+    want = {}
+    for batch_id in range(8):
+        changed = {None: batch_id, batch_id % 4 + 1: batch_id}
+        batch = spark.createDataFrame(list(changed.items()), schema)
+        write(batch, batch_id)
+        write(batch, batch_id)  # replayed after a stop
+        want |= changed
+        assert rows() == sorted((k or 0, v) for k, v in want.items())
+    merges = spark.read.json(f"{scratch}/merges").orderBy(F.desc("span")).first()
+    assert merges.span == 1 and spark.read.parquet(merges.path).count() == 5
+
+
 def _restartable_run(spark, scratch, src, start, tables):
     """Feed tables to a stream a few files at a time, stopping between runs."""
     staged = {t: _split(getattr(src, t), f"{scratch}/{t}", 4) for t in tables}
