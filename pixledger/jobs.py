@@ -336,10 +336,8 @@ def approx_active_merchants_job(spark: SparkSession, source_dir: str) -> DataFra
 
 def apply_charge_updates_job(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
     """Upsert the change log into a stored charges table (created from the sources if absent)."""
-    src = read_parquet_sources(spark, source_dir)
-    path = table or charges_table.charges_table_job_folder(new_folder(spark, "charges_table"))
-    charges_table.add_new_charges(spark, src.charges, path)
-    return charges_table.upsert_charge_updates(spark, path, src.table("charge_updates"))
+    return charges_table.upsert_charges(spark, table or new_folder(spark, "charges_table"), read_table(spark, source_dir, "charges"),
+                                        read_table(spark, source_dir, "charge_updates"))
 
 
 def charge_status_history_job(spark: SparkSession, source_dir: str) -> DataFrame:

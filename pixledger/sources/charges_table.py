@@ -1,9 +1,9 @@
 """A stored charges table kept current with the status change log.
 
-The table is Parquet partitioned by creation year and month; a charge's
-creation time never changes, so it always stays in the same partition. An
-upsert finds the charges touched by the given change rows, merges each with
-its stored row and rewrites only the partitions holding them.
+The table is kept by month of creation, which never changes, so a charge
+always stays in the same month (see ``months``). An upsert adds the charges
+that the table lacks, merges each charge with its newest change and writes
+only the months in which a row differs.
 
 The merge keeps, per charge, the newest of the stored state and the given
 changes, ordered by (changed_at, status, paid_at) with a stored row that was
@@ -13,87 +13,40 @@ of it, therefore changes nothing.
 
 from __future__ import annotations
 
-import os
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pixledger.operators.keys import join_null_safe
 from pixledger.plans.changes import latest_changes
 from pixledger.schemas import CHARGES
-from pixledger.sources.workspace import shared_root
-
-COLUMNS = [f.name for f in CHARGES.fields] + ["last_changed_at"]
-PARTITIONS = ["created_year", "created_month"]
-
-
-def _partitioned(df: DataFrame) -> DataFrame:
-    return df.withColumns({"created_year": F.year("created_at"), "created_month": F.month("created_at")})
-
-
-def _write(df: DataFrame, path: str, mode: str) -> None:
-    (_partitioned(df).sortWithinPartitions(*PARTITIONS).write.mode(mode)
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(path))
-
-
-STORED = T.StructType([*CHARGES.fields, T.StructField("last_changed_at", T.TimestampNTZType()),
-                       T.StructField("created_year", T.IntegerType()),
-                       T.StructField("created_month", T.IntegerType())])
-
-
-def read_charges_table(spark: SparkSession, path: str) -> DataFrame:
-    """The stored charges; the declared schema also reads an empty table back."""
-    return spark.read.schema(STORED).parquet(path).select(*COLUMNS)
-
-
-def create_charges_table(charges: DataFrame, path: str) -> None:
-    """Store charges as they are, with no change applied yet."""
-    _write(charges.withColumn("last_changed_at", F.lit(None).cast(T.TimestampNTZType())), path,
-           "errorifexists")
-
-
-def add_new_charges(spark: SparkSession, charges: DataFrame, path: str) -> None:
-    """Store the charges that the table at ``path`` lacks, creating it if absent."""
-    try:
-        stored = read_charges_table(spark, path)
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
-        create_charges_table(charges, path)
-        return
-    shared_root(spark)
-    # Materialized before the folder it was compared with changes.
-    new = charges.join(stored.select("charge_id"), "charge_id", "left_anti").select(charges.columns).checkpoint()
-    _write(new.withColumn("last_changed_at", F.lit(None).cast(T.TimestampNTZType())), path, "append")
-
-
-def upsert_charge_updates(spark: SparkSession, path: str, updates: DataFrame) -> DataFrame:
-    """Merge change rows into the stored charges table at ``path``."""
-    shared_root(spark)
-    stored = read_charges_table(spark, path)
-    winners = latest_changes(updates)
-    touched = stored.join(winners.select("charge_id"), "charge_id", "left_semi")
-    current = F.struct(F.col("last_changed_at").alias("t"), F.col("status").alias("s"),
-                       F.col("paid_at").alias("p"))
-    incoming = F.struct(F.col("_t").alias("t"), F.col("_s").alias("s"), F.col("_p").alias("p"))
-    merged = (touched.join(winners.select("charge_id", F.col("changed_at").alias("_t"),
-                                          F.col("status").alias("_s"), F.col("paid_at").alias("_p")),
-                           "charge_id")
-              .withColumn("_w", F.greatest(current, incoming)))
-    new_rows = merged.select(
-        *[F.col("_w.s").alias("status") if c == "status" else F.col("_w.p").alias("paid_at") if c == "paid_at"
-          else F.col("_w.t").alias("last_changed_at") if c == "last_changed_at" else F.col(c)
-          for c in COLUMNS])
-    months = _partitioned(touched).select(*PARTITIONS).distinct()
-    untouched = join_null_safe(_partitioned(stored), months, PARTITIONS, "left_semi").join(
-        winners.select("charge_id"), "charge_id", "left_anti").select(*COLUMNS)
-    # Materialized before the partitions it was read from are replaced.
-    rewritten = untouched.unionByName(new_rows).checkpoint()
-    _write(rewritten, path, "overwrite")
-    return read_charges_table(spark, path)
-
-
-def charges_table_job_folder(root: str) -> str:
-    return os.path.join(root, "charges")
+from pixledger.sources.months import period, published_months, read_months, replace_months
+
+STORED = T.StructType([*CHARGES.fields, T.StructField("last_changed_at", T.TimestampNTZType())])
+COLUMNS = STORED.fieldNames()
+
+
+def read_charges_table(spark: SparkSession, root: str) -> DataFrame:
+    """The stored charges under ``root``; none before the first upsert."""
+    return read_months(spark, published_months(spark, root).values(), STORED)
+
+
+def upsert_charges(spark: SparkSession, root: str, charges: DataFrame, updates: DataFrame) -> DataFrame:
+    """Bring the table under ``root`` up to date with new charges and status changes, creating it if absent."""
+    months = published_months(spark, root)
+    state = F.struct(F.col("last_changed_at").alias("changed_at"), "status", "paid_at")
+    newest = latest_changes(updates).select("charge_id", F.struct("changed_at", "status", "paid_at").alias("_newest"))
+    created = period(F.year("created_at"), F.month("created_at")).alias("period")
+
+    stored = read_months(spark, months.values(), STORED)
+    new = charges.join(stored.select("charge_id"), "charge_id", "left_anti").withColumn(
+        "last_changed_at", F.lit(None).cast("timestamp_ntz")).select(COLUMNS)
+    outdated = stored.join(newest, "charge_id").where(~F.greatest(state, "_newest").eqNullSafe(state))
+    touched = new.select(created).union(outdated.select(created)).distinct()
+    changed = {r.period: (None, None) for r in touched.collect()}  # one row per month of history
+    if changed:
+        rewritten = read_months(spark, [m for p, m in months.items() if p in changed], STORED).unionByName(new)
+        merged = rewritten.join(newest, "charge_id", "left").withColumn("_state", F.greatest(state, "_newest"))
+        rows = merged.withColumns({"status": F.col("_state.status"), "paid_at": F.col("_state.paid_at"),
+                                   "last_changed_at": F.col("_state.changed_at")}).select(*COLUMNS, created)
+        replace_months(spark, root, rows, changed, {p: m for p, m in months.items() if p not in changed})
+    return read_charges_table(spark, root)

@@ -17,7 +17,6 @@ import datetime as dt
 import os
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +24,7 @@ from pixledger.operators.ledger import LEDGER_SQL, build_ledger
 from pixledger.plans.changes import APPLY_CHARGE_UPDATES_SQL as CHARGES_AFTER_UPDATES_SQL
 from pixledger.plans.changes import apply_charge_updates
 from pixledger.schemas import LEDGER
+from pixledger.sources.months import period, published_months, read_months, replace_months
 from pixledger.sources.tables import Sources
 
 LOG_SCHEMA = "version string, path string, rows long, published_at timestamp_ntz"
@@ -72,58 +72,26 @@ def current_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- incremental refresh ----------------------------------------------------------
 
-MONTHS_SCHEMA = "version string, months array<struct<period: string, rows: long, digest: decimal(38,0), path: string>>"
-
-
-def _published_months(spark: SparkSession, root: str) -> dict[str, tuple[int, object, str]]:
-    """Rows, digest and folder of each month of the newest published ledger; none before the first."""
-    log = os.path.join(root, "months")
-    try:
-        newest = spark.read.schema(MONTHS_SCHEMA).json(log).orderBy(F.desc("version")).first()
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
-        newest = None
-    return {m["period"]: (m["rows"], m["digest"], m["path"]) for m in newest["months"]} if newest else {}
-
-
 def incremental_ledger_refresh(spark: SparkSession, sources: Sources, root: str) -> DataFrame:
     """Bring the stored ledger under ``root`` up to date, writing only the months that changed.
 
-    The ledger is kept as one folder per event month, and a published list
-    names the folders in force with the number and a digest of their rows. The
-    digest tells which changes a month already holds: a month whose rows, as
-    computed from the sources and the whole change log, give the same digest
-    keeps its folder. Other months are written to new folders and the new list
-    is published in one step, without months that have no rows left. A run
-    stopped before that leaves the ledger as it was, and the next run repeats
-    its work. Old folders are kept for readers that still use them.
+    Each stored month keeps the number and a digest of its rows (see
+    ``months``). The digest tells which changes a month already holds: a month
+    whose rows, as computed from the sources and the whole change log, give the
+    same digest keeps its folder. Months without rows left are dropped.
     """
     charges = apply_charge_updates(sources.charges, sources.table("charge_updates")).drop("last_changed_at")
     ledger = _typed_ledger(build_ledger(sources.replace(charges=charges))).withColumn(
-        "period", F.when(F.col("year").isNotNull(), F.format_string("%04d-%02d", "year", "month")).otherwise("none"))
+        "period", period(F.col("year"), F.col("month")))
     columns = [f.name for f in LEDGER.fields]
     digests = ledger.groupBy("period").agg(
         F.count(F.lit(1)).alias("rows"), F.sum(F.xxhash64(*columns).cast("decimal(38,0)")).alias("digest"))
     now = {r["period"]: (r["rows"], r["digest"]) for r in digests.collect()}  # one row per month of history
-    stored = _published_months(spark, root)
-    changed = [p for p in now if stored.get(p, ())[:2] != now[p]]
-    if changed or set(stored) != set(now):
-        version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
-        path = os.path.join(root, "ledger", version)
-        if changed:
-            (ledger.where(F.col("period").isin(changed)).sortWithinPartitions("period")
-             .write.partitionBy("period").parquet(path))
-        months = [(p, *now[p], os.path.join(path, f"period={p}") if p in changed else stored[p][2]) for p in sorted(now)]
-        (spark.createDataFrame([(version, months)], MONTHS_SCHEMA).coalesce(1)
-         .write.mode("append").json(os.path.join(root, "months")))
-    return read_months(spark, root)
-
-
-def read_months(spark: SparkSession, root: str) -> DataFrame:
-    """The ledger that the newest list of months under ``root`` names."""
-    paths = [path for _, _, path in _published_months(spark, root).values()]
-    return _typed_ledger(spark.read.schema(LEDGER).parquet(*paths)) if paths else spark.createDataFrame([], LEDGER)
+    stored = published_months(spark, root)
+    kept = {p: m for p, m in stored.items() if now.get(p) == (m.rows, m.digest)}
+    if len(kept) < max(len(now), len(stored)):
+        replace_months(spark, root, ledger, {p: facts for p, facts in now.items() if p not in kept}, kept)
+    return read_months(spark, published_months(spark, root).values(), LEDGER)
 
 
 # Reference SQL: the stored ledger after applying the whole change log equals

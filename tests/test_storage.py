@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pixledger.operators.ledger import build_ledger
 from pixledger.plans.changes import apply_charge_updates
 from pixledger.plans.statement import statement_lines, statement_period
-from pixledger.sources import export, ingest, snapshot
+from pixledger.sources import charges_table, export, ingest, snapshot
+from pixledger.sources.months import published_months
 from pixledger.sources.tables import SchemaMismatch, conform, read_table
 from pixledger.schemas import CHARGES
 from tests.golden import golden_sources
@@ -88,7 +89,6 @@ def test_csv_export_round_trip(spark, scratch):
 
 
 def test_charges_table_upsert_is_idempotent_and_monotone(spark, scratch):
-    from pixledger.sources import charges_table
     updates = [
         (1000, "2024-03-01 00:00:00", "CANCELADO", None),
         (1000, "2024-03-05 00:00:00", "CONCLUIDO", "2024-03-05 00:00:00"),
@@ -96,18 +96,15 @@ def test_charges_table_upsert_is_idempotent_and_monotone(spark, scratch):
     ]
     src = golden_sources(spark, updates=updates)
     path = f"{scratch}/charges"
-    charges_table.create_charges_table(src.charges, path)
-    once = charges_table.upsert_charge_updates(spark, path, src.charge_updates)
+    once = charges_table.upsert_charges(spark, path, src.charges, src.charge_updates)
     want = apply_charge_updates(src.charges, src.charge_updates)
     assert once.exceptAll(want).count() == 0 and want.exceptAll(once).count() == 0
-    # The whole log again, then only its oldest row again: nothing changes.
-    # Each result is checked before the next upsert replaces its files.
-    expected = sorted(want.collect(), key=lambda r: r.charge_id)
-    twice = charges_table.upsert_charge_updates(spark, path, src.charge_updates)
-    assert sorted(twice.collect(), key=lambda r: r.charge_id) == expected
+    # The whole log again, then only its oldest row again: nothing changes, and nothing is written.
+    months = published_months(spark, path)
     older = golden_sources(spark, updates=updates[:1]).charge_updates
-    thrice = charges_table.upsert_charge_updates(spark, path, older)
-    assert sorted(thrice.collect(), key=lambda r: r.charge_id) == expected
+    for log in (src.charge_updates, older):
+        assert _same_rows(charges_table.upsert_charges(spark, path, src.charges, log), want)
+        assert published_months(spark, path) == months
 
 
 def test_storage_jobs_accept_empty_tables(spark, scratch):
@@ -115,9 +112,7 @@ def test_storage_jobs_accept_empty_tables(spark, scratch):
     snapshot.refresh_snapshot(spark, src, f"{scratch}/snap")
     assert snapshot.current_snapshot(spark, f"{scratch}/snap").count() == 0
     assert snapshot.incremental_ledger_refresh(spark, src, f"{scratch}/inc").count() == 0
-    from pixledger.sources import charges_table
-    charges_table.create_charges_table(src.charges, f"{scratch}/charges")
-    assert charges_table.upsert_charge_updates(spark, f"{scratch}/charges", src.charge_updates).count() == 0
+    assert charges_table.upsert_charges(spark, f"{scratch}/charges", src.charges, src.charge_updates).count() == 0
     counts = {r.table_name: r.rows for r in ingest.store_sources(src, f"{scratch}/ingest").collect()}
     assert set(counts.values()) == {0}
 
@@ -173,15 +168,15 @@ def _after_changes(src):
 
 def test_incremental_refresh_rewrites_only_touched_months(spark, scratch):
     snapshot.incremental_ledger_refresh(spark, golden_sources(spark), scratch)
-    before = snapshot._published_months(spark, scratch)
+    before = published_months(spark, scratch)
     assert "none" in before  # rows without an event date
     # One change: charge 1003 (paid 15 March) becomes unpaid. Its payment time is null, and it is applied once.
     moved = golden_sources(spark, updates=[(1003, "2024-03-20 00:00:00", "CANCELADO", None)])
     assert _same_rows(snapshot.incremental_ledger_refresh(spark, moved, scratch), _after_changes(moved))
-    after = snapshot._published_months(spark, scratch)
+    after = published_months(spark, scratch)
     assert {p for p in before.keys() | after.keys() if before.get(p) != after.get(p)} == {"2024-03", "none"}
     snapshot.incremental_ledger_refresh(spark, moved, scratch)
-    assert snapshot._published_months(spark, scratch) == after
+    assert published_months(spark, scratch) == after
 
 
 def test_incremental_refresh_clears_emptied_months_and_adds_new_rows(spark, scratch):
@@ -191,13 +186,13 @@ def test_incremental_refresh_clears_emptied_months_and_adds_new_rows(spark, scra
     first = golden_sources(spark, charges=[row], withdrawals=[]).charges.first().charge_id
     src = golden_sources(spark, charges=[row, later], withdrawals=[], updates=[(first, "2024-02-01 00:00:00", "CONCLUIDO", "2024-02-01 00:00:00")])
     assert _same_rows(snapshot.incremental_ledger_refresh(spark, src, scratch), _after_changes(src))
-    assert set(snapshot._published_months(spark, scratch)) == {"2024-02", "2024-03"}
+    assert set(published_months(spark, scratch)) == {"2024-02", "2024-03"}
 
 
 def test_incremental_refresh_repeats_a_stopped_run(spark, scratch):
     src = golden_sources(spark)
     # What a run leaves that stopped while it wrote months: files that no list names.
-    build_ledger(src).limit(1).write.parquet(os.path.join(scratch, "ledger", "stopped", "period=2024-03"))
+    build_ledger(src).limit(1).write.parquet(os.path.join(scratch, "data", "stopped", "period=2024-03"))
     assert _same_rows(snapshot.incremental_ledger_refresh(spark, src, scratch), _after_changes(src))
 
 
@@ -224,11 +219,17 @@ def test_failed_rebuild_keeps_the_previous_version(spark, scratch):
     assert current.exceptAll(build_ledger(src)).count() == 0 and build_ledger(src).exceptAll(current).count() == 0
 
 
-def test_a_kept_charges_table_gains_new_charges(spark, scratch):
-    from pixledger.sources import charges_table
-    charges = golden_sources(spark).charges
-    path = os.path.join(scratch, "charges")
-    for part in (charges.where("charge_id < 1003"), charges, charges):
-        charges_table.add_new_charges(spark, part, path)
-        stored = charges_table.read_charges_table(spark, path).drop("last_changed_at")
-        assert _same_rows(stored.select(charges.columns), part)
+def test_a_kept_charges_table_gains_new_charges_and_rewrites_their_months_only(spark, scratch):
+    src = golden_sources(spark, updates=[(1003, "2024-03-20 00:00:00", "CANCELADO", None)])
+    no_change = src.charge_updates.limit(0)
+    first = src.charges.where("charge_id != 1010")  # the only charge created in 2023
+    charges_table.upsert_charges(spark, scratch, first, no_change)
+    before = published_months(spark, scratch)
+    assert _same_rows(charges_table.upsert_charges(spark, scratch, src.charges, no_change),
+                      apply_charge_updates(src.charges, no_change))
+    added = published_months(spark, scratch)
+    assert {p for p in added if added[p] != before.get(p)} == {"2023-12"}
+    assert _same_rows(charges_table.upsert_charges(spark, scratch, src.charges, src.charge_updates),
+                      apply_charge_updates(src.charges, src.charge_updates))
+    after = published_months(spark, scratch)
+    assert {p for p in after if after[p] != added[p]} == {"2024-03"}
