@@ -74,10 +74,10 @@ def monthly_merchant_rank_job(spark: SparkSession, source_dir: str) -> DataFrame
     return charts.monthly_merchant_rank(_sources(spark, source_dir))
 
 
-def gap_filled_daily_volume_job(spark: SparkSession, source_dir: str, start: dt.date | None = None,
-                                end: dt.date | None = None, as_of: dt.date = AS_OF) -> DataFrame:
+def gap_filled_daily_volume_job(spark: SparkSession, source_dir: str, start_date: dt.date | None = None,
+                                end_date: dt.date | None = None, as_of: dt.date = AS_OF) -> DataFrame:
     first, last = month_bounds(as_of)
-    return charts.gap_filled_daily_volume(_sources(spark, source_dir), start or first, end or last)
+    return charts.gap_filled_daily_volume(_sources(spark, source_dir), start_date or first, end_date or last)
 
 
 def settled_total_job(spark: SparkSession, source_dir: str, **choices) -> DataFrame:
@@ -151,17 +151,17 @@ def _period(as_of: dt.date, start: dt.date | None, end: dt.date | None) -> tuple
     return start or first, end or last
 
 
-def statement_period_job(spark: SparkSession, source_dir: str, start: dt.date | None = None,
-                         end: dt.date | None = None, merchant: str | None = None,
+def statement_period_job(spark: SparkSession, source_dir: str, start_date: dt.date | None = None,
+                         end_date: dt.date | None = None, merchant_name: str | None = None,
                          as_of: dt.date = AS_OF) -> DataFrame:
-    start, end = _period(as_of, start, end)
-    return statement.statement_period(_sources(spark, source_dir), start, end, merchant)
+    start_date, end_date = _period(as_of, start_date, end_date)
+    return statement.statement_period(_sources(spark, source_dir), start_date, end_date, merchant_name)
 
 
-def statement_lines_job(spark: SparkSession, source_dir: str, start: dt.date | None = None,
-                        end: dt.date | None = None, merchant: str | None = None,
+def statement_lines_job(spark: SparkSession, source_dir: str, start_date: dt.date | None = None,
+                        end_date: dt.date | None = None, merchant_name: str | None = None,
                         as_of: dt.date = AS_OF) -> DataFrame:
-    period = statement_period_job(spark, source_dir, start, end, merchant, as_of)
+    period = statement_period_job(spark, source_dir, start_date, end_date, merchant_name, as_of)
     return statement.statement_lines(period)
 
 
@@ -177,8 +177,8 @@ def negative_balance_days_job(spark: SparkSession, source_dir: str) -> DataFrame
     return statement.negative_balance_days(_sources(spark, source_dir))
 
 
-def net_position_job(spark: SparkSession, source_dir: str, merchant: str | None = None) -> DataFrame:
-    return balances.net_position(_sources(spark, source_dir), merchant)
+def net_position_job(spark: SparkSession, source_dir: str, merchant_name: str | None = None) -> DataFrame:
+    return balances.net_position(_sources(spark, source_dir), merchant_name)
 
 
 def balance_reconciliation_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -376,13 +376,13 @@ def incremental_ledger_refresh_job(spark: SparkSession, source_dir: str, root: s
     return snapshot.incremental_ledger_refresh(spark, read_parquet_sources(spark, source_dir), root)
 
 
-def statement_csv_export_job(spark: SparkSession, source_dir: str, start: dt.date | None = None,
-                             end: dt.date | None = None, merchant: str | None = None,
+def statement_csv_export_job(spark: SparkSession, source_dir: str, start_date: dt.date | None = None,
+                             end_date: dt.date | None = None, merchant_name: str | None = None,
                              as_of: dt.date = AS_OF, export_root: str | None = None) -> DataFrame:
     """Write the period's statement lines as CSV and return the rows read back."""
-    start, end = _period(as_of, start, end)
-    lines = statement_lines_job(spark, source_dir, start, end, merchant, as_of)
-    path = export.export_path(export_root or new_folder(spark, "exports"), start, end, merchant)
+    start_date, end_date = _period(as_of, start_date, end_date)
+    lines = statement_lines_job(spark, source_dir, start_date, end_date, merchant_name, as_of)
+    path = export.export_path(export_root or new_folder(spark, "exports"), start_date, end_date, merchant_name)
     export.write_statement_csv(lines, path)
     return export.read_statement_csv(spark, path)
 
@@ -418,13 +418,13 @@ def stream_charge_status_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return streams.read_charge_status(spark, table)
 
 
-def stream_today_cash_in_job(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF, merchant: str | None = None,
+def stream_today_cash_in_job(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF, merchant_name: str | None = None,
                              merchant_status: str | None = None) -> DataFrame:
     """The today card kept current from the charge stream."""
     checkpoint, table = _stream_folders(spark, "today_cash_in")
     q = streams.start_today_cash_in(_stream(spark, source_dir, "charges"), read_table(spark, source_dir, "merchants"),
                                     read_table(spark, source_dir, "balances"), as_of, checkpoint, table,
-                                    UNTIL_CAUGHT_UP, merchant=merchant, merchant_status=merchant_status)
+                                    UNTIL_CAUGHT_UP, merchant_name=merchant_name, merchant_status=merchant_status)
     q.awaitTermination()
     return streams.read_today_cash_in(spark, table)
 
@@ -477,8 +477,8 @@ def daily_cash_out_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return statement.daily_cash_out(_sources(spark, source_dir))
 
 
-def direction_pivot_job(spark: SparkSession, source_dir: str, merchant: str | None = None) -> DataFrame:
-    return balances.direction_pivot(_sources(spark, source_dir), merchant)
+def direction_pivot_job(spark: SparkSession, source_dir: str, merchant_name: str | None = None) -> DataFrame:
+    return balances.direction_pivot(_sources(spark, source_dir), merchant_name)
 
 
 def creation_calendar_job(spark: SparkSession, source_dir: str) -> DataFrame:

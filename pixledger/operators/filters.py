@@ -22,7 +22,7 @@ class Filters:
     year: int
     month: int
     as_of: dt.date
-    merchant: str | None = None
+    merchant_name: str | None = None
     direction: str | None = None
     statuses: tuple[str, ...] | None = None
     merchant_status: str | None = None

@@ -125,10 +125,10 @@ def card_figures(tx: DataFrame, sources: Sources, f: Filters, cards: list[Card])
         # scan, so they are pushed down and shrink the join.
         statuses = f.merchant_statuses() if cards[0].merchant_status else None
         rows = attach_merchants(per_merchant, sources, repeated=_card_columns(cards),
-                                name=f.merchant, merchant_statuses=statuses)
+                                name=f.merchant_name, merchant_statuses=statuses)
         return _figures(rows, cards, F.lit(True), F.lit(True))
     rows = attach_merchants(per_merchant, sources, repeated=_card_columns(cards))
-    name_ok = F.col("merchant_name") == F.lit(f.merchant) if f.merchant is not None else F.lit(True)
+    name_ok = F.col("merchant_name") == F.lit(f.merchant_name) if f.merchant_name is not None else F.lit(True)
     status_ok = F.col("merchant_status").isin(list(f.merchant_statuses()))
     return _figures(rows, cards, name_ok, status_ok)
 
@@ -225,7 +225,7 @@ def balance_contributions(sources: Sources, merchant: str | None = None) -> Data
 
 def total_balance(sources: Sources, f: Filters) -> DataFrame:
     """Sum of stored balances, once per merchant name with settled activity."""
-    return balance_contributions(sources, f.merchant).agg(
+    return balance_contributions(sources, f.merchant_name).agg(
         F.coalesce(F.sum("balance"), zero()).cast(MONEY_SUM).alias("total_balance"),
         F.count(F.lit(1)).alias("names"),
     )
@@ -244,7 +244,7 @@ def kpi_cards(sources: Sources, f: Filters) -> DataFrame:
     settled_any = F.count(F.when(F.col("status").isin(list(SETTLED)), 1))
     per_merchant = _per_merchant_cards(transactions(sources), cards, {"_settled_any": settled_any})
     rows = attach_merchants(per_merchant, sources, repeated=_card_columns(cards))
-    name_ok = F.col("merchant_name") == F.lit(f.merchant) if f.merchant is not None else F.lit(True)
+    name_ok = F.col("merchant_name") == F.lit(f.merchant_name) if f.merchant_name is not None else F.lit(True)
     status_ok = F.col("merchant_status").isin(list(f.merchant_statuses()))
 
     per_name = []

@@ -36,7 +36,7 @@ def settled_by(sources: Sources, f: Filters, keys: list[str], *, period: str = "
     per_merchant = tx.groupBy("merchant_id", *keys).agg(F.sum("amount").alias("amount"))
     return attach_merchants(
         per_merchant, sources, repeated=["amount"],
-        name=f.merchant, merchant_statuses=f.merchant_statuses(),
+        name=f.merchant_name, merchant_statuses=f.merchant_statuses(),
     )
 
 

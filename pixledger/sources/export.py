@@ -1,10 +1,11 @@
 """CSV export of rendered statements, for download and spreadsheets.
 
-Files are UTF-8 with a header line; fields holding commas, quotes or line
-breaks are quoted, quotes inside them doubled; booleans are written true or
-false and dates yyyy-MM-dd. Rows are sorted by position and line number, so
-the part files, read in name order, give the statement in display order;
-the sort keys stay columns for readers that load the rows unordered.
+The export is UTF-8 text with one header line, at the top of the first part
+file, so the part files joined in name order are one CSV file. Fields holding
+commas, quotes or line breaks are quoted, quotes inside them doubled; booleans
+are written true or false and dates yyyy-MM-dd. Rows are sorted by position
+and line number; these sort keys stay columns for readers that load the rows
+unordered.
 """
 
 from __future__ import annotations
@@ -14,14 +15,13 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CSV_OPTIONS = {
-    "header": "true",
     "quote": '"',
     "escape": '"',
     "encoding": "UTF-8",
-    "dateFormat": "yyyy-MM-dd",
     # Values are written exactly: no trimming of leading or trailing spaces.
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -47,8 +47,13 @@ def export_path(root: str, start: dt.date, end: dt.date, merchant: str | None) -
 
 
 def write_statement_csv(lines: DataFrame, path: str) -> None:
-    lines.orderBy("position", "line_no").write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    names = lines.columns
+    # The header is a row of its own that sorts first; the writer's would stand in every part file.
+    header = lines.sparkSession.range(1).select(F.lit(0).alias("_position"), F.lit(0).alias("_line"), *(F.lit(c).alias(c) for c in names))
+    text = lines.select(F.col("position").alias("_position"), F.col("line_no").alias("_line"), *(F.col(c).cast("string") for c in names))
+    header.union(text).orderBy("_position", "_line").select(names).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_statement_csv(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(LINES_SCHEMA).options(**READ_OPTIONS).csv(path)
+    text = spark.read.schema(T.StructType([T.StructField(f.name, T.StringType()) for f in LINES_SCHEMA])).options(**READ_OPTIONS).csv(path)
+    return text.where(F.col("position") != "position").select(*(F.col(f.name).cast(f.dataType) for f in LINES_SCHEMA))

@@ -157,7 +157,7 @@ TODAY_SCHEMA = T.StructType([
 
 
 def today_cash_in_stream(charges: DataFrame, merchants: DataFrame, balances: DataFrame, as_of: dt.date,
-                         merchant: str | None = None, merchant_status: str | None = None) -> DataFrame:
+                         merchant_name: str | None = None, merchant_status: str | None = None) -> DataFrame:
     """Running count and amount of settled charges paid on ``as_of``.
 
     Each charge counts once per balance row of its merchant, as in the
@@ -168,8 +168,8 @@ def today_cash_in_stream(charges: DataFrame, merchants: DataFrame, balances: Dat
                          & (F.col("paid_at") < wall_clock(nxt)))
     m = merchants.where(F.col("merchant_status").isin(
         [merchant_status] if merchant_status in MERCHANT_STATUSES else list(MERCHANT_STATUSES)))
-    if merchant is not None:
-        m = m.where(F.col("merchant_name") == F.lit(merchant))
+    if merchant_name is not None:
+        m = m.where(F.col("merchant_name") == F.lit(merchant_name))
     copies = balances.groupBy("merchant_id").agg(F.count(F.lit(1)).alias("copies"))
     accounts = m.join(copies, "merchant_id", "left").select(
         "merchant_id", "merchant_name", F.coalesce("copies", F.lit(1)).alias("copies"))

@@ -109,7 +109,7 @@ def test_filters_reach_the_right_cards(src, f):
     # Lifetime fees ignore merchant status, so the suspended merchant counts.
     assert rows(cards.lifetime_fees(src, inactive)) == [(11, D("26.29"))]
     # Merchant name filter; namesakes Alfa (1 and 4) both count.
-    alfa = Filters.for_day(AS_OF, merchant="Alfa")
+    alfa = Filters.for_day(AS_OF, merchant_name="Alfa")
     assert rows(cards.settled_total(src, alfa)) == [(4, D("650.00"))]
     # The merchant monthly chart ignores the merchant filter.
     assert rows(charts.merchant_monthly_volume(src, alfa).where("is_total")) == rows(

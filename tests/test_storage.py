@@ -85,6 +85,7 @@ def test_csv_export_round_trip(spark, scratch):
     assert back.exceptAll(lines).count() == 0 and lines.exceptAll(back).count() == 0
     text = "".join(open(os.path.join(path, f), encoding="utf-8").read()
                    for f in sorted(os.listdir(path)) if f.endswith(".csv"))
+    assert text.startswith("merchant_name,event_date,position,") and text.count("event_date") == 1
     assert '"Loja ""Boa"", Ltda"' in text and "Ticket Médio Cash-In" in text and "1.234,50" in text
 
 
