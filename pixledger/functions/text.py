@@ -1,10 +1,11 @@
 """Text normalization for name and message matching.
 
 Normalized text is the canonical decomposition (NFD) with combining marks
-removed (those that make up an emoji stay), lower-cased, with runs of white space made one space and the ends
-trimmed: 'Café  Sol ' and 'CAFE SOL' both become 'cafe sol'. Python's
-``unicodedata`` defines the decomposition, so the work runs in an
-Arrow-batched pandas UDF; Spark SQL has no Unicode normalization function.
+removed (those that make up an emoji stay), lower-cased, with runs of white
+space made one space and the ends trimmed: 'Café  Sol ' and 'CAFE SOL' both
+become 'cafe sol'. Spark SQL has no Unicode decomposition, so texts with other
+than ASCII characters go through an Arrow-batched pandas UDF; built-in
+functions do the rest.
 """
 
 from __future__ import annotations
@@ -39,4 +40,8 @@ def normalized(texts: pd.Series) -> pd.Series:
 
 
 def normalized_col(c: Column | str) -> Column:
-    return normalized(F.col(c) if isinstance(c, str) else c)
+    text = F.col(c) if isinstance(c, str) else c
+    plain = ~text.rlike(r"[^\x00-\x7F]")
+    spaced = F.trim(F.regexp_replace(F.lower(text), r"[\x09-\x0D\x1C-\x20]+", " "))
+    # Python gets nulls in place of the plain texts.
+    return F.when(plain, spaced).otherwise(normalized(F.when(~plain, text)))

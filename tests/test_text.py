@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pixledger.functions.text import normalize_text
+from pixledger.functions.text import normalize_text, normalized_col
 from pixledger.plans import activity
 from tests.golden import golden_sources
 
@@ -17,6 +17,12 @@ def test_normalization_laws():
     assert normalize_text(None) is None
 
 
+def test_column_and_function_agree(spark):
+    texts = [None, "", " ", "  A  b ", "É  b", *(f" X{chr(c)}{chr(c)}y{chr(c)}" for c in range(1, 256))]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", normalized_col("t").alias("n")).collect()
+    assert [r for r in rows if r.n != normalize_text(r.t)] == []
+
+
 def test_namesake_groups(spark):
     merchants = [(1, "Café  Sol ", "ATIVO"), (2, "CAFE SOL", "ATIVO"), (3, "Cafe Sol", "ATIVO"),
                  (4, "Cafe Sol", "INATIVO"), (5, "Outra", "ATIVO"), (6, None, "ATIVO"), (7, None, None)]
