@@ -16,7 +16,7 @@ from pixledger.plans import cards, charts
 from tests.golden import AS_OF, golden_sources
 
 CHOICES = {
-    "merchant": {"merchant": "Beta"},
+    "merchant": {"merchant_name": "Beta"},
     "direction": {"direction": "PIX_IN"},
     "merchant_status": {"merchant_status": "INATIVO"},
     "statuses": {"statuses": ("ATIVA", "CANCELADO")},
