@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import decimal
 import math
+import os
 
 import duckdb
 
@@ -14,7 +15,8 @@ def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     try:
         for t in TABLES:
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+            if os.path.exists(f"{folder}/{t}.parquet"):
+                con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
         res = con.execute(sql)
         return [d[0] for d in res.description], res.fetchall()
     finally:
