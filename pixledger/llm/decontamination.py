@@ -1,10 +1,10 @@
 """Find benchmark items that leaked into training documents, also edited ones.
 
-A leaked passage keeps some word n-grams of its item even after edits. Of every
-few neighbouring n-grams of an item the one that the fewest documents hold
-serves as a seed, so each part of each item has one and common word sequences
-start few alignments. Where a document holds a seed, a Smith-Waterman alignment
-of the item with the words around it decides.
+A leaked passage keeps some word n-grams of its item even after edits, and no
+one knows which. So every n-gram of an item is a seed: where a document holds
+one, a Smith-Waterman alignment of the item with the words around it decides.
+Common word sequences start many alignments; those whose words can't reach the
+least score in any order are skipped.
 
 The benchmark is taken in blocks of a fixed number of words, and each block is
 sent to all tasks; documents are never shuffled.
@@ -30,8 +30,6 @@ from pixledger.llm.words import WORD, slices
 
 #: Words in a seed; shorter benchmark items can't be told from chance and are left out.
 SEED_WORDS = 4
-#: One seed is kept of so many neighbouring n-grams.
-SEED_SPACING = 4
 #: Least alignment score, as a share of a perfect copy's.
 LEAST_SCORE = 0.6
 #: A copy of so many words counts as whole, however long the item is.
@@ -86,15 +84,19 @@ def known(codes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return wanted[np.minimum(np.searchsorted(wanted, codes), len(wanted) - 1)] == codes
 
 
-def choose_seeds(items: Items, documents_with: dict[int, int]) -> dict[int, list[tuple[int, int]]]:
-    """Code of each seed, with the items and offsets where it stands."""
+def find_seeds(items: Items) -> dict[int, list[tuple[int, int]]]:
+    """Code of each n-gram of the items, with the items and offsets where it stands."""
     seeds: dict[int, list[tuple[int, int]]] = defaultdict(list)
     for item, codes in enumerate(items.grams()):
-        for at in range(0, len(codes), SEED_SPACING):
-            near = codes[at:at + SEED_SPACING].tolist()
-            rarest = min(range(len(near)), key=lambda k: documents_with.get(near[k], 0))
-            seeds[near[rarest]].append((item, at + rarest))
-    return seeds
+        for offset, code in enumerate(codes.tolist()):
+            seeds[code].append((item, offset))
+    return dict(seeds)
+
+
+def most_score(item: np.ndarray, text: np.ndarray) -> int:
+    """A bound that ``align`` never exceeds: all words of the item match, in any order and however often."""
+    total = np.concatenate(([0], np.where(np.isin(text, item), 2, -1).cumsum()))
+    return int((total - np.minimum.accumulate(total)).max())
 
 
 def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
@@ -128,10 +130,14 @@ def leaks_in(words: np.ndarray, items: Items, seeds: dict[int, list[tuple[int, i
     found: dict[int, tuple[float, int]] = {}
     for item, where in starts.items():
         size = len(items.words[item])
+        perfect = 2 * min(size, LONG_PASSAGE)
         for k in sorted(where):
             low = max(0, k * size - size // 2)
-            score, end = align(items.words[item], words[low:(k + 2) * size + size // 2])
-            share = min(1.0, score / (2 * min(size, LONG_PASSAGE)))
+            near = words[low:(k + 2) * size + size // 2]
+            if most_score(items.words[item], near) < LEAST_SCORE * perfect:
+                continue
+            score, end = align(items.words[item], near)
+            share = min(1.0, score / perfect)
             if share >= LEAST_SCORE and share > found.get(item, (0.0, 0))[0]:
                 found[item] = share, low + end - 1
     return found
@@ -151,7 +157,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Both tables have a key column and a text column, in this order. Returns a
     row for each document and item: the document's key, ``item_id``, ``score``
-    (1 for a perfect copy) and ``last_word``, the place where the copy ends.
+    (1 for a perfect copy) and ``last_word``, the place where the copy ends. An
+    edited copy is found if it keeps ``SEED_WORDS`` words in a row somewhere.
     Null and empty texts hold nothing; an item given twice is reported twice.
     """
     docs = docs.select(*docs.columns[:2])
@@ -164,21 +171,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def _leaks_of_block(docs: DataFrame, items: Items, schema: T.StructType) -> DataFrame:
     if not items.keys:
         return docs.sparkSession.createDataFrame([], schema)
-    every = np.unique(np.concatenate(items.grams()))
     arrow = to_arrow_schema(schema)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Documents of this task that hold each n-gram of the block."""
-        held = np.zeros(len(every), np.int64)
-        for batch in batches:
-            for text in batch.column(0):
-                codes = np.unique(gram_codes(items.read(text.as_py()))[0])
-                held[np.searchsorted(every, codes[known(codes, every)])] += 1
-        some = np.flatnonzero(held)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(held[some])], names=["gram", "n"])
-
-    counts = map_batches(docs.select(docs.columns[1]), count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    seeds = choose_seeds(items, {int(every[r["gram"]]): r["n"] for r in counts.collect()})
+    seeds = find_seeds(items)
     wanted = np.array(sorted(seeds), np.uint64)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -122,6 +122,19 @@ def test_leaks_survive_edits_and_other_texts_stay_clean(spark):
     assert decontamination.find_leaks(docs, bench.where("item > 7")).count() == 0
 
 
+def test_leaks_are_found_wherever_the_edits_fall(spark):
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(5))
+    items = [[word() for _ in range(size)] for size in (16, 24, 40, 59)]
+    cases = [(n, every, first) for n in range(len(items)) for every in (5, 6, 7, 8) for first in range(every)]
+    texts = [" ".join(word() if k % every == first else w for k, w in enumerate(items[n])) for n, every, first in cases]
+    whole = [" ".join(item) for item in items]  # exact copies elsewhere make no difference
+    docs = spark.createDataFrame(list(enumerate(texts + whole)), "id long, text string")
+    bench = spark.createDataFrame(list(enumerate(whole)), "item long, text string")
+    found = {(r.id, r.item_id) for r in decontamination.find_leaks(docs, bench).collect()}
+    assert found == {(k, n) for k, (n, *_) in enumerate(cases)} | {(len(texts) + n, n) for n in range(len(items))}
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     rng = random.Random(1)
     say = lambda parts: " ".join(rng.choice(parts) + rng.choice(parts) for _ in range(60))
