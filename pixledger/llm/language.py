@@ -61,8 +61,9 @@ def trigram_profiles(texts: list[str | None], groups: np.ndarray, n_groups: int)
     """The summed trigram vectors of each group of texts; ``groups`` gives each text's group."""
     total = np.zeros((n_groups, DIMENSIONS), np.float64)
     for numbers, parts in _slices(texts):
-        # Texts are set apart by spaces, so a trigram that spans two has none of their letters in its middle.
-        codes = np.frombuffer("  ".join(parts).lower().encode("utf-32-le", "surrogatepass"), np.uint32)
+        # Each text stands between two spaces of its own, so a trigram starts among the characters and spaces
+        # of the text that has its middle letter.
+        codes = np.frombuffer(f" {'  '.join(parts)} ".lower().encode("utf-32-le", "surrogatepass"), np.uint32)
         lengths = [len(p.lower()) + 2 for p in parts]
         codes = np.where(_is_letter()[codes], codes, 0).astype(np.int64)
         owner = np.repeat(groups[numbers], lengths)[:len(codes) - 2]

@@ -147,6 +147,16 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert {r.lang_pred for r in language.identify_language(spark.createDataFrame(tests, "id long, text string"), {}).collect()} == {"und"}
 
 
+def test_texts_without_letters_take_nothing_from_the_next(spark):
+    learned = language.learn_languages(spark.createDataFrame([("the other thing", "aa"), ("que la niña", "bb")], "text string, lang string"))
+    texts = [None, "the thing", "", "que niña", "12 !?", "other", "a", None, "la"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string").coalesce(1)
+    found = {r.id: (r.lang_pred, r.score > 0) for r in language.identify_language(docs, learned).collect()}
+    assert {k for k, (lang, _) in found.items() if lang == "und"} == {0, 2, 4, 7} == {k for k, (_, scored) in found.items() if not scored}
+    alone = language.trigram_profiles(["the thing"], np.zeros(1, np.int64), 1)
+    assert (language.trigram_profiles(texts, np.arange(len(texts)), len(texts))[1] == alone[0]).all()
+
+
 def test_page_labels_on_held_out_layouts():
     rng, model, right, total = random.Random(99), html_text.trained_model(), 0, 0
     for _ in range(100):
