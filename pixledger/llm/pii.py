@@ -5,8 +5,8 @@ Luhn or mod-97 checksum confirms them, and words near a span raise its score.
 Kinds that a pattern alone can't tell, such as a bare number, are kept only
 with such a word nearby.
 
-Patterns never repeat a group, since Java's matcher recurses there and fails on
-long texts. Where a pattern needs that, its separators are first replaced, in a
+Patterns never repeat a group without a small limit, since Java's matcher
+recurses there and fails on long texts. Where a pattern needs that, its separators are first replaced, in a
 copy of the text, by a mark that one character class can hold.
 """
 
@@ -85,6 +85,24 @@ class Kind:
     joins: str | None = None
 
 
+#: Countries by the length of their IBANs.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """IBANs end at their country's length, whatever follows; for other country codes the whole run is taken."""
+    listed = {size: names.replace(" ", "|") for size, names in IBAN_COUNTRIES.items()}
+    sized = "|".join(f"(?:{names})[0-9]{{2}}(?: *+[A-Z0-9]){{{size - 4}}}" for size, names in listed.items())
+    other = f"(?!{'|'.join(listed.values())})[A-Z]{{2}}[0-9]{{2}} ?[A-Z0-9][A-Z0-9 ]{{9,32}}[A-Z0-9]"
+    return f"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{sized}|{other})(?![A-Za-z0-9])"
+
+
 _LOCAL, _LABEL = f"A-Za-z0-9._%+{_MARK}-", "A-Za-z0-9-"
 
 KINDS = (
@@ -94,8 +112,7 @@ KINDS = (
     Kind("card", "[0-9]", f"[0-9][0-9{_MARK}]++", 0.7, "card|visa|master|credit|cart[ãe]o|pagamento", _is_card,
          joins="(?<=[0-9])[ -](?=[0-9])"),
     Kind("phone", r"\+[0-9]", r"\+[0-9][ ().0-9-]+[0-9]", 0.6, "phone|tel|mobile|call|fone|celular", _is_phone),
-    Kind("iban", "[A-Z]{2}[0-9]{2}", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2} ?[A-Z0-9][A-Z0-9 ]{9,32}[A-Z0-9](?![A-Za-z0-9])", 0.9,
-         "iban|account|bank|conta", _is_iban),
+    Kind("iban", "[A-Z]{2}[0-9]{2}", _iban_pattern(), 0.9, "iban|account|bank|conta", _is_iban),
     Kind("cpf", r"[0-9]\.[0-9]{3}-", r"(?<![0-9.-])[0-9]{3}\.[0-9]{3}\.[0-9]{3}-[0-9]{2}(?![0-9-])", 0.8, "cpf|document", _is_cpf),
     Kind("ssn", "[0-9]-[0-9]{2}-", "(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", 0.3, r"\bssn\b|social security"),
     Kind("secret", "[0-9A-Za-z_]{32}", "(?<![0-9A-Za-z_-])[0-9A-Za-z_-]{32,}+", 0.3, r"token|secret|password|passwd|senha|api.?key"),

@@ -52,6 +52,15 @@ def test_checksums_context_and_redaction(spark):
         1: "IBAN [IBAN], bad DE88370400440532013000, cpf [CPF], 078-05-1120", 2: "my ssn: [SSN]", 3: None}
 
 
+def test_ibans_end_at_their_countrys_length(spark):
+    # Published sample numbers in made-up sentences.
+    cases = {"DE89370400440532013000 BIC COBADEFFXXX": [(0, 22)], "to DE89 3704 0044 0532 0130 00 EUR 500": [(3, 30)],
+             "GB29 NWBK 6016 1331 9268 19 NO93 8601 1117 947 7": [(0, 27), (28, 46)], "DE89370400440532013000X": [], "DE89 3704 0044 0532": []}
+    docs = spark.createDataFrame(list(enumerate(cases)), "id long, text string")
+    found = {r.id: [(s.start, s.end) for s in r.spans if s.kind == "iban"] for r in pii.find_pii(docs).collect()}
+    assert found == dict(enumerate(cases.values()))
+
+
 def test_tokens_as_by_the_library_and_back(odd):
     tokenizers = pytest.importorskip("tokenizers")
     library = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
