@@ -20,10 +20,10 @@ from pixledger.sources.workspace import new_folder
 
 
 def identified(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents in a language, which is filled in where it was unknown; texts without letters go."""
+    """Documents with the language that their text is in, whatever label they came with; texts without letters go."""
     found = identify_language(docs.select(F.struct("*").alias("row"), "text"), learn_languages(docs.select("text", "lang")))
     kept = found.where(F.col("lang_pred") != UNDETERMINED)
-    return kept.select(*(F.coalesce(F.col("row.lang"), "lang_pred").alias(c) if c == "lang" else F.col(f"row.{c}") for c in docs.columns))
+    return kept.select(*(F.col("lang_pred").alias(c) if c == "lang" else F.col(f"row.{c}") for c in docs.columns))
 
 
 def deduplicated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pixledger.llm import bpe, decontamination, html_text, language, licenses, pii, quality, simhash, vector_search, warc
 from pixledger.llm.components import connected_components
 
@@ -231,3 +232,10 @@ def test_gram_probabilities_sum_to_one(spark):
     counts = spark.createDataFrame([(g, {97: 5, 98: 2, 99: 1}.get(g & 255, 0)) for g in known], "gram long, n long")
     costs = quality.gram_costs(counts).collect()
     assert sum(np.exp(-r.cost) for r in costs) == pytest.approx(1)
+
+
+def test_corpus_takes_the_predicted_language(spark):
+    rows = [(k, "the other thing there", "en") for k in range(9)] + [(k, "que la niña pequeña", "es") for k in range(9, 18)] + [(18, "que la niña pequeña", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang for r in corpus_pipeline.identified(spark, docs, "").collect()}
+    assert found == {k: "en" if k < 9 else "es" for k in range(19)}
