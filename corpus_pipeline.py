@@ -27,16 +27,27 @@ def identified(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 
 
 def deduplicated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near-duplicates."""
-    groups = near_duplicates(docs.select("doc_id", "text"))
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """One document, that with the smallest id, of each group of near-duplicates.
+
+    Only texts are compared: of rows that repeat an id and its text one stays,
+    different texts under one id all stay. Documents without an id are treated
+    alike and stay where no near-duplicate has an id.
+    """
+    path = new_folder(spark, "corpus-numbered")  # written, as row numbers may differ each time they are made
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    groups = near_duplicates(numbered.select(rank.alias("rank"), "text"))
+    firsts = groups.where("rank._row = component_id._row").select("rank._row")
+    return numbered.join(firsts, "_row", "left_semi").select(docs.columns)
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    leaks = find_leaks(docs.select("doc_id", "text"), read_table(spark, source_dir, "benchmark").select("item_id", "text"))
-    held = leaks.select("doc_id").distinct().checkpoint()
-    return docs.join(broadcast_if_small(held), "doc_id", "left_anti").select(docs.columns)
+    """Documents that hold no benchmark item; each is judged by its text, as ids may be missing or repeated."""
+    docs = docs.withColumn("_text", F.xxhash64("text"))
+    leaks = find_leaks(docs.select("_text", "text"), read_table(spark, source_dir, "benchmark").select("item_id", "text"))
+    held = leaks.select("_text").distinct().checkpoint()
+    return docs.join(broadcast_if_small(held), "_text", "left_anti").drop("_text")
 
 
 def redacted(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -239,3 +239,16 @@ def test_corpus_takes_the_predicted_language(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     found = {r.doc_id: r.lang for r in corpus_pipeline.identified(spark, docs, "").collect()}
     assert found == {k: "en" if k < 9 else "es" for k in range(19)}
+
+
+def test_corpus_keeps_one_of_each_text_with_missing_and_repeated_ids(spark, tmp_path):
+    rng = random.Random(4)
+    a, b, c, d, leak = (" ".join("".join(rng.choice("abcdefghij") for _ in range(5)) for _ in range(30)) for _ in range(5))
+    rows = [(1, a), (1, a), (2, a), (1, b), (None, b), (None, c), (None, c), (None, d), (None, leak), (1, leak)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.deduplicated(spark, docs, "")
+    order = lambda found: sorted(found, key=str)
+    assert order(map(tuple, kept.collect())) == order([(1, a), (1, b), (None, c), (None, d), (1, leak)])
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    clean = corpus_pipeline.decontaminated(spark, docs, str(tmp_path))
+    assert order(map(tuple, clean.collect())) == order(rows[:-2])
