@@ -3,7 +3,8 @@
 A leaked passage keeps some word n-grams of its item even after edits, and no
 one knows which. So every n-gram of an item is a seed: where a document holds
 one, a Smith-Waterman alignment of the item with the words around it decides.
-Common word sequences start many alignments; those whose words can't reach the
+Items shorter than an n-gram are searched for as they stand. In scripts without
+spaces between words each character counts as a word. Common word sequences start many alignments; those whose words can't reach the
 least score in any order are skipped.
 
 The benchmark is taken in blocks of a fixed number of words, and each block is
@@ -13,6 +14,7 @@ sent to all tasks; documents are never shuffled.
 from __future__ import annotations
 
 import itertools
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -28,7 +30,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pixledger.llm.rows import map_batches, read_table
 from pixledger.llm.words import WORD, slices
 
-#: Words in a seed; shorter benchmark items can't be told from chance and are left out.
+#: Words in a seed; a shorter benchmark item is one seed, so only exact copies of it are found.
 SEED_WORDS = 4
 #: Least alignment score, as a share of a perfect copy's.
 LEAST_SCORE = 0.6
@@ -37,9 +39,18 @@ LONG_PASSAGE = 50
 #: Most benchmark words in a block, which bounds what is sent to each task.
 BLOCK_WORDS = 500_000
 
+#: A character, in UTF-8, of the scripts without spaces between words: Thai, Lao, Tibetan, Burmese, Khmer, Chinese and Japanese.
+_UNSPACED = re.compile(rb"[\xE3-\xE9][\x80-\xBF]{2}|\xE0[\xB8-\xBF][\x80-\xBF]|\xE1(?:[\x80\x81\x9E\x9F][\x80-\xBF]|\x82[\x80-\x9F])"
+                       rb"|\xEF[\xA4-\xAB\xBC-\xBE][\x80-\xBF]|\xF0[\xA0-\xBF][\x80-\xBF]{2}")
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 2**63, SEED_WORDS, np.uint64) | np.uint64(1)
 
 
+def spaced(text: str | None) -> bytes:
+    """The text in lower case, with spaces around each character that is a word by itself."""
+    data = (text or "").lower().encode("utf-8", "replace")
+    return data if data.isascii() else _UNSPACED.sub(rb" \g<0> ", data)
+
+
 @dataclass
 class Items:
     """A block of benchmark items as word numbers."""
@@ -48,35 +59,32 @@ class Items:
     words: list[np.ndarray]
     numbers: dict[bytes, int]
 
-    def grams(self) -> list[np.ndarray]:
-        return [gram_codes(w)[0] for w in self.words]
-
     def read(self, text: str | None) -> np.ndarray:
         """The text's words as this block's word numbers, -1 for words that no item has."""
         parts = [np.fromiter(map(self.numbers.get, found, itertools.repeat(-1)), np.int32, len(found))
-                 for part in slices((text or "").lower().encode("utf-8", "replace")) if (found := WORD.findall(part))]
+                 for part in slices(spaced(text)) if (found := WORD.findall(part))]
         return np.concatenate(parts) if parts else np.zeros(0, np.int32)
 
 
 def number_items(rows: list[tuple]) -> Items:
-    """``rows``: key and text of each item. Items shorter than a seed are left out."""
+    """``rows``: key and text of each item. Items without words are left out."""
     numbers: dict[bytes, int] = {}
     keys, words = [], []
     for key, text in rows:
-        found = WORD.findall((text or "").lower().encode("utf-8", "replace"))
-        if len(found) >= SEED_WORDS:
+        found = WORD.findall(spaced(text))
+        if found:
             keys.append(key)
             words.append(np.array([numbers.setdefault(w, len(numbers)) for w in found], np.int32))
     return Items(keys, words, numbers)
 
 
-def gram_codes(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of the n-grams of known words, and their places."""
-    if len(words) < SEED_WORDS:
+def gram_codes(words: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of the n-grams of ``size`` known words, and their places."""
+    if len(words) < size:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    windows = np.lib.stride_tricks.sliding_window_view(words, SEED_WORDS)
+    windows = np.lib.stride_tricks.sliding_window_view(words, size)
     places = np.flatnonzero((windows >= 0).all(axis=1))
-    return ((windows[places].astype(np.uint64) + np.uint64(1)) * _MULTIPLIERS).sum(axis=1, dtype=np.uint64), places
+    return ((windows[places].astype(np.uint64) + np.uint64(1)) * _MULTIPLIERS[:size]).sum(axis=1, dtype=np.uint64), places
 
 
 def known(codes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -84,13 +92,24 @@ def known(codes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return wanted[np.minimum(np.searchsorted(wanted, codes), len(wanted) - 1)] == codes
 
 
-def find_seeds(items: Items) -> dict[int, list[tuple[int, int]]]:
-    """Code of each n-gram of the items, with the items and offsets where it stands."""
-    seeds: dict[int, list[tuple[int, int]]] = defaultdict(list)
-    for item, codes in enumerate(items.grams()):
-        for offset, code in enumerate(codes.tolist()):
-            seeds[code].append((item, offset))
-    return dict(seeds)
+@dataclass
+class Seeds:
+    """The n-grams of one size that are searched for."""
+
+    #: Code of each n-gram, with the items and offsets where it stands.
+    places: dict[int, list[tuple[int, int]]]
+    #: All codes in order.
+    codes: np.ndarray
+
+
+def find_seeds(items: Items) -> dict[int, Seeds]:
+    """All n-grams of the items by their size, which is less than ``SEED_WORDS`` for shorter items only."""
+    found: dict[int, dict[int, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
+    for item, words in enumerate(items.words):
+        size = min(SEED_WORDS, len(words))
+        for offset, code in enumerate(gram_codes(words, size)[0].tolist()):
+            found[size][code].append((item, offset))
+    return {size: Seeds(dict(places), np.array(sorted(places), np.uint64)) for size, places in found.items()}
 
 
 def most_score(item: np.ndarray, text: np.ndarray) -> int:
@@ -116,17 +135,16 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
-def leaks_in(words: np.ndarray, items: Items, seeds: dict[int, list[tuple[int, int]]], wanted: np.ndarray) -> dict[int, tuple[float, int]]:
+def leaks_in(words: np.ndarray, items: Items, seeds: dict[int, Seeds]) -> dict[int, tuple[float, int]]:
     """Score and last word of the best copy of each item that the document's words hold."""
-    codes, places = gram_codes(words)
-    if not len(codes):
-        return {}
-    hit = known(codes, wanted)
     starts: dict[int, set[int]] = defaultdict(set)
-    for code, place in zip(codes[hit].tolist(), places[hit].tolist(), strict=True):
-        for item, offset in seeds[code]:
-            size = len(items.words[item])
-            starts[item].add((place - offset) // size)  # one alignment for all seeds of a copy, two at a border
+    for n, sought in seeds.items():
+        codes, places = gram_codes(words, n)
+        hit = known(codes, sought.codes)
+        for code, place in zip(codes[hit].tolist(), places[hit].tolist(), strict=True):
+            for item, offset in sought.places[code]:
+                size = len(items.words[item])
+                starts[item].add((place - offset) // size)  # one alignment for all seeds of a copy, two at a border
     found: dict[int, tuple[float, int]] = {}
     for item, where in starts.items():
         size = len(items.words[item])
@@ -140,6 +158,8 @@ def leaks_in(words: np.ndarray, items: Items, seeds: dict[int, list[tuple[int, i
             share = min(1.0, score / perfect)
             if share >= LEAST_SCORE and share > found.get(item, (0.0, 0))[0]:
                 found[item] = share, low + end - 1
+            if share == 1:  # short items may have very many copies
+                break
     return found
 
 
@@ -158,7 +178,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Both tables have a key column and a text column, in this order. Returns a
     row for each document and item: the document's key, ``item_id``, ``score``
     (1 for a perfect copy) and ``last_word``, the place where the copy ends. An
-    edited copy is found if it keeps ``SEED_WORDS`` words in a row somewhere.
+    edited copy is found if it keeps ``SEED_WORDS`` words in a row somewhere, and
+    an item of fewer words only as an exact copy.
     Null and empty texts hold nothing; an item given twice is reported twice.
     """
     docs = docs.select(*docs.columns[:2])
@@ -173,13 +194,12 @@ def _leaks_of_block(docs: DataFrame, items: Items, schema: T.StructType) -> Data
         return docs.sparkSession.createDataFrame([], schema)
     arrow = to_arrow_schema(schema)
     seeds = find_seeds(items)
-    wanted = np.array(sorted(seeds), np.uint64)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [(key.as_py(), items.keys[item], score, last)
                     for key, text in zip(batch.column(0), batch.column(1), strict=True)
-                    for item, (score, last) in leaks_in(items.read(text.as_py()), items, seeds, wanted).items()]
+                    for item, (score, last) in leaks_in(items.read(text.as_py()), items, seeds).items()]
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(v, kind.type) for v, kind in zip(zip(*rows), arrow, strict=True)], schema=arrow)

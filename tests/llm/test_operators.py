@@ -145,6 +145,15 @@ def test_leaks_are_found_wherever_the_edits_fall(spark):
     assert found == {(k, n) for k, (n, *_) in enumerate(cases)} | {(len(texts) + n, n) for n in range(len(items))}
 
 
+def test_short_items_and_scripts_without_spaces_are_searched(spark):
+    items = ["Forty two", "床前明月光疑是地上霜举头望明月低头思故乡", "สวัสดีชาวโลก", "は", "..."]
+    texts = ["it is forty-two, they say", "forty or two", "他说床前明月光，疑是地上霜。举头看明月，低头思故乡！", "และสวัสดีชาวโลกครับ", "明日は雨", "..."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    bench = spark.createDataFrame(list(enumerate(items)), "item long, text string")
+    found = {(r.id, r.item_id): r.score for r in decontamination.find_leaks(docs, bench).collect()}
+    assert set(found) == {(0, 0), (2, 1), (3, 2), (4, 3)} and found[0, 0] == found[3, 2] == found[4, 3] == 1
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     rng = random.Random(1)
     say = lambda parts: " ".join(rng.choice(parts) + rng.choice(parts) for _ in range(60))
