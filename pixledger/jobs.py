@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pixledger.functions.dates import month_bounds
 from pixledger.operators.filters import Filters
 from pixledger.operators.ledger import build_ledger
-from pixledger.plans import activity, audit, balances, cards, changes, charts, facets, models, quality, sketches, statement
+from pixledger.plans import (activity, audit, balances, cards, changes, charts, facets, lookalikes, models, payments, quality, sketches,
+                             statement)
 from pixledger.sources import charges_table, export, ingest, snapshot
 from pixledger.streaming import jobs as streams
 from pixledger.schemas import FEE_PLANS, PAYOUTS
 from pixledger.sources.tables import conform, read_parquet_sources, read_table, Sources, table_path
-from pixledger.sources.workspace import new_folder
+from pixledger.sources.workspace import new_folder, shared_root
 
 AS_OF = dt.date(2024, 6, 15)
 
@@ -487,3 +488,43 @@ def creation_calendar_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def merchant_statement_by_account_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return statement.merchant_statement_by_account(_sources(spark, source_dir))
+
+
+def payout_funding_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every payout with the merchant's balance just before it, and whether earlier receipts covered it."""
+    return payments.payout_funding(_payouts(spark, source_dir), read_table(spark, source_dir, "charges"))
+
+
+def payment_bursts_job(spark: SparkSession, source_dir: str, pause_minutes: int = 10) -> DataFrame:
+    """Each merchant's payments in runs without a pause of more than ``pause_minutes``."""
+    return payments.payment_bursts(read_table(spark, source_dir, "charges"), pause_minutes)
+
+
+def frequent_amounts_job(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` amounts each merchant is paid most often."""
+    return payments.frequent_amounts(read_table(spark, source_dir, "charges"), k)
+
+
+def lookalike_merchants_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of merchant names at most two typing errors apart."""
+    shared_root(spark)
+    return lookalikes.lookalike_merchants(read_table(spark, source_dir, "merchants"))
+
+
+def stream_payment_delay_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Time from issuing each charge to the change that settled it, from the charge and change-log streams."""
+    checkpoint, table = _stream_folders(spark, "payment_delay")
+    q = streams.start_payment_delay(_stream(spark, source_dir, "charges"), _stream(spark, source_dir, "charge_updates"),
+                                    checkpoint, table, UNTIL_CAUGHT_UP)
+    q.awaitTermination()
+    return streams.read_payment_delay(spark, table)
+
+
+def stream_stuck_payouts_job(spark: SparkSession, source_dir: str, limit_hours: int = 24) -> DataFrame:
+    """An alert for every withdrawal request not paid out within ``limit_hours``, from the stream of requests and payments."""
+    checkpoint, table = _stream_folders(spark, "stuck_payouts")
+    # The whole register is one batch, so its events needn't be sorted before.
+    events = streams.payout_events(_stream(spark, source_dir, "payouts"))
+    q = streams.start_stuck_payouts(events, checkpoint, table, UNTIL_CAUGHT_UP, limit_hours)
+    q.awaitTermination()
+    return streams.read_stuck_payouts(spark, table)

@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from pixledger.functions.dates import wall_clock
+from pixledger.functions.dates import seconds_between, wall_clock
 from pixledger.functions.money import or_zero
 from pixledger.operators.flows import FLOW_COLUMNS
 from pixledger.operators.ledger import join_accounts
-from pixledger.schemas import (MERCHANT_STATUSES, MONEY_SUM, PIX_IN, PIX_OUT, SETTLED, SETTLED_CHARGE,
+from pixledger.schemas import (MERCHANT_STATUSES, MONEY, MONEY_SUM, PAYOUTS, PIX_IN, PIX_OUT, SETTLED, SETTLED_CHARGE,
                                SETTLED_WITHDRAWAL, SOURCE_SCHEMAS)
 from pixledger.streaming.keyed_table import batch_writer, read_latest
 
@@ -43,7 +43,7 @@ def stream_source_path(path: str) -> str:
 
 def read_stream(spark: SparkSession, path: str, table: str, max_files: int | None = None) -> DataFrame:
     """A Parquet file stream of a source table under its declared schema."""
-    reader = spark.readStream.schema(SOURCE_SCHEMAS[table])
+    reader = spark.readStream.schema(PAYOUTS if table == "payouts" else SOURCE_SCHEMAS[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(stream_source_path(path))
@@ -291,6 +291,87 @@ def read_merchant_totals(spark: SparkSession, table: str) -> DataFrame:
     return read_latest(spark, table, TOTALS_KEYS, TOTALS_SCHEMA)
 
 
+# ---- waiting time until a charge was settled -----------------------------------------
+
+DELAY_KEYS = ["charge_id"]
+DELAY_SCHEMA = T.StructType([
+    T.StructField("charge_id", T.LongType()), T.StructField("merchant_id", T.LongType()),
+    T.StructField("created_at", T.TimestampNTZType()), T.StructField("settled_at", T.TimestampNTZType()),
+    T.StructField("delay_seconds", T.DoubleType()),
+])
+
+
+def payment_delay_stream(charges: DataFrame, updates: DataFrame) -> DataFrame:
+    """Time from issuing each charge to the earliest change that settled it.
+
+    Both streams meet in one aggregate by charge, whichever comes first. Its
+    state keeps one short row for a charge, where a join of the two streams
+    would keep every row of both, as a change may come any time later.
+    """
+    issued = charges.select("charge_id", F.struct("created_at", "merchant_id").alias("issued"))
+    settled = updates.where(F.col("status").isin(list(SETTLED_CHARGE))).select("charge_id", F.col("changed_at").alias("settled_at"))
+    met = issued.unionByName(settled, allowMissingColumns=True).groupBy("charge_id").agg(
+        F.max("issued").alias("issued"), F.min("settled_at").alias("settled_at"))
+    return (met.where(F.col("issued").isNotNull() & F.col("settled_at").isNotNull())
+            .select("charge_id", "issued.merchant_id", "issued.created_at", "settled_at")
+            .withColumn("delay_seconds", seconds_between("created_at", "settled_at")))
+
+
+def start_payment_delay(charges: DataFrame, updates: DataFrame, checkpoint: str, table: str, trigger: dict) -> StreamingQuery:
+    return _start(payment_delay_stream(charges, updates), "payment_delay", checkpoint, table, DELAY_KEYS, trigger)
+
+
+def read_payment_delay(spark: SparkSession, table: str) -> DataFrame:
+    return read_latest(spark, table, DELAY_KEYS, DELAY_SCHEMA)
+
+
+# ---- payouts not made in time ----------------------------------------------------------
+
+STUCK_KEYS = ["request_id"]
+STUCK_SCHEMA = T.StructType([
+    T.StructField("request_id", T.LongType()), T.StructField("merchant_id", T.LongType()),
+    T.StructField("requested_at", T.TimestampNTZType()), T.StructField("amount", MONEY),
+    T.StructField("alert_at", T.TimestampNTZType()),
+])
+
+
+def payout_events(payouts: DataFrame) -> DataFrame:
+    """Two events of each row of the payout register, the request and the payment, or one if it wasn't paid."""
+    request = F.struct(F.col("requested_at").alias("at"), F.lit(False).alias("paid"))
+    payment = F.struct(F.col("executed_at").alias("at"), F.lit(True).alias("paid"))
+    events = payouts.select("request_id", "merchant_id", "amount", F.explode(F.array(request, payment)).alias("event"))
+    return events.select("request_id", "merchant_id", "amount", "event.*").where(F.col("at").isNotNull())
+
+
+def stuck_payouts_stream(events: DataFrame, limit_hours: int = 24) -> DataFrame:
+    """Requests without a payment within ``limit_hours``, reported once, when an event after that time has come.
+
+    ``events`` must arrive in order of time. Requests wait in the state of an
+    outer join for their payments, and those still alone when the watermark
+    passes their deadline come out. Watermarks count milliseconds of zoned time,
+    so each wall-clock time is carried over as the instant as many milliseconds
+    after 1970 as it has microseconds: nothing is rounded, and no time zone
+    shifts a deadline. Payments stay in the state, since one may be stamped
+    before its request.
+    """
+    epoch = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+    timed = events.withColumn("clock", F.timestamp_millis(F.expr(f"timestampdiff(MICROSECOND, {epoch}, at)"))).withWatermark("clock", "1 millisecond")
+    requests = timed.where("NOT paid").select("request_id", "merchant_id", F.col("at").alias("requested_at"), "amount", F.col("clock").alias("asked"))
+    payments = timed.where("paid").select(F.col("request_id").alias("paid_request"), F.col("clock").alias("paid"))
+    in_time = F.expr(f"request_id = paid_request AND paid <= asked + INTERVAL {limit_hours * 1000} HOURS")
+    late = requests.join(payments, in_time, "left_outer").where(F.col("paid_request").isNull())
+    return late.select("request_id", "merchant_id", "requested_at", "amount",
+                       F.expr(f"requested_at + INTERVAL {limit_hours} HOURS").alias("alert_at"))
+
+
+def start_stuck_payouts(events: DataFrame, checkpoint: str, table: str, trigger: dict, limit_hours: int = 24) -> StreamingQuery:
+    return _start(stuck_payouts_stream(events, limit_hours), "stuck_payouts", checkpoint, table, STUCK_KEYS, trigger, mode="append")
+
+
+def read_stuck_payouts(spark: SparkSession, table: str) -> DataFrame:
+    return read_latest(spark, table, STUCK_KEYS, STUCK_SCHEMA)
+
+
 # Reference SQL of each stream's final result over the whole tables (DuckDB).
 _FLOWS_SQL = """
 WITH tx AS (
@@ -344,3 +425,17 @@ SELECT date_trunc('hour', paid_at) AS window_start, COUNT(*) AS charges,
 FROM charges WHERE status IN ('CONCLUIDO', 'CONCLUIDA') AND paid_at IS NOT NULL
 GROUP BY 1
 """
+
+STREAM_PAYMENT_DELAY_SQL = """
+WITH settled AS (
+    SELECT charge_id, MIN(changed_at) AS settled_at FROM charge_updates WHERE status IN ('CONCLUIDO', 'CONCLUIDA') GROUP BY charge_id
+)
+SELECT charge_id, merchant_id, created_at, settled_at, date_diff('microsecond', created_at, settled_at) / 1e6 AS delay_seconds
+FROM charges JOIN settled USING (charge_id)
+"""
+
+STREAM_STUCK_PAYOUTS_SQL = """
+SELECT request_id, merchant_id, requested_at, amount, requested_at + INTERVAL 24 HOUR AS alert_at
+FROM payouts, (SELECT GREATEST(MAX(requested_at), MAX(executed_at)) AS latest FROM payouts)
+WHERE requested_at + INTERVAL 24 HOUR < latest AND (executed_at IS NULL OR executed_at > requested_at + INTERVAL 24 HOUR)
+"""

@@ -192,3 +192,44 @@ def test_hourly_volume_survives_restarts(spark, small_dir, scratch):
     src = read_parquet_sources(spark, small_dir)
     table = _restartable_run(spark, scratch, src, streams.start_hourly_volume, ["charges"])
     assert_same(streams.read_hourly_volume(spark, table), small_dir, streams.STREAM_HOURLY_VOLUME_SQL)
+
+
+def test_payment_delay_in_any_order_of_arrival(spark, small_dir, scratch):
+    from pixledger.sources.tables import read_parquet_sources
+    src = read_parquet_sources(spark, small_dir)
+    staged = {"c": _split(src.charges, f"{scratch}/c", 3), "u": _split(src.charge_updates, f"{scratch}/u", 3)}
+    for name in staged:
+        os.makedirs(f"{scratch}/in_{name}")
+    for name, which in (("u", range(0, 2)), ("c", range(0, 3)), ("u", range(2, 3)), ("u", range(0))):
+        _drop_files(staged[name], f"{scratch}/in_{name}", which)
+        _run(streams.start_payment_delay, streams.read_stream(spark, f"{scratch}/in_c", "charges", max_files=1),
+             streams.read_stream(spark, f"{scratch}/in_u", "charge_updates", max_files=1), f"{scratch}/ck", f"{scratch}/t")
+    got = {r.charge_id: (r.merchant_id, r.created_at, r.settled_at, r.delay_seconds) for r in streams.read_payment_delay(spark, f"{scratch}/t").collect()}
+    charges = {r.charge_id: r for r in src.charges.select("charge_id", "merchant_id", "created_at").collect()}
+    settled: dict = {}
+    for r in src.charge_updates.where("status IN ('CONCLUIDO', 'CONCLUIDA')").collect():
+        settled[r.charge_id] = min(settled.get(r.charge_id, r.changed_at), r.changed_at)
+    assert got == {k: (charges[k].merchant_id, charges[k].created_at, at, (at - charges[k].created_at) / dt.timedelta(seconds=1))
+                   for k, at in settled.items() if k in charges}
+
+
+def test_stuck_payouts_alert_once_and_only_after_the_deadline(spark, scratch):
+    at = lambda hours, us=0: dt.datetime(2024, 3, 30) + dt.timedelta(hours=hours, microseconds=us)
+    # Request, time of request, time of payment.
+    rows = [(1, at(0), at(24)), (2, at(0), at(24, 1)), (3, at(1), None), (4, at(5), at(2)), (5, at(10), at(60)),
+            (6, at(36), None), (7, at(35, 999_999), None), (8, at(50), None), (9, at(0), None)]
+    events = sorted([(k, asked, False) for k, asked, _ in rows] + [(k, paid, True) for k, _, paid in rows if paid], key=lambda e: e[1])
+    inbox, table, seen = f"{scratch}/in", f"{scratch}/t", []
+    for first in range(0, len(events), 3):  # a restart after every three events
+        new = [(k, k % 3, D(k), when, paid) for k, when, paid in events[first:first + 3]]
+        made = spark.createDataFrame(new, "request_id long, merchant_id long, amount decimal(18,2), at timestamp_ntz, paid boolean")
+        made.coalesce(1).write.mode("append").parquet(inbox)
+        stream = spark.readStream.schema(made.schema).parquet(inbox)
+        _run(streams.start_stuck_payouts, stream, f"{scratch}/ck", table)
+        seen.append({r.request_id for r in streams.read_stuck_payouts(spark, table).collect()})
+    late = {k: asked + dt.timedelta(hours=24) for k, asked, paid in rows
+            if asked + dt.timedelta(hours=24) < events[-1][1] and not (paid and paid <= asked + dt.timedelta(hours=24))}
+    assert {r.request_id: r.alert_at for r in streams.read_stuck_payouts(spark, table).collect()} == late
+    assert set(late) == {2, 3, 5, 7, 9} and all(a <= b for a, b in zip(seen, seen[1:]))
+    stored = spark.read.parquet(f"{table}/span=0")
+    assert stored.count() == len(late)
