@@ -20,8 +20,12 @@ from pyspark.sql import functions as F
 
 from pixledger.llm.rows import read_table
 
-#: Stands for a joining character in the searched copy; no text has it, as Unicode assigns it to none.
+#: Stands for a joining character in the searched copy; no sound text has it, as Unicode assigns it to none.
 _MARK = chr(0xFFFF)
+#: Takes the mark's place should a text have it all the same; it joins nothing.
+_NO_MARK = chr(0xFFFE)
+#: Spans handled together.
+BLOCK = 64
 #: Characters on either side of a span in which context words count.
 CONTEXT = 40
 LEAST_SCORE = 0.5
@@ -96,11 +100,9 @@ IBAN_COUNTRIES = {
 
 
 def _iban_pattern() -> str:
-    """IBANs end at their country's length, whatever follows; for other country codes the whole run is taken."""
-    listed = {size: names.replace(" ", "|") for size, names in IBAN_COUNTRIES.items()}
-    sized = "|".join(f"(?:{names})[0-9]{{2}}(?: *+[A-Z0-9]){{{size - 4}}}" for size, names in listed.items())
-    other = f"(?!{'|'.join(listed.values())})[A-Z]{{2}}[0-9]{{2}} ?[A-Z0-9][A-Z0-9 ]{{9,32}}[A-Z0-9]"
-    return f"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{sized}|{other})(?![A-Za-z0-9])"
+    """IBANs end at their country's length, whatever follows."""
+    sized = "|".join(f"(?:{names.replace(' ', '|')})[0-9]{{2}}(?: *+[A-Z0-9]){{{size - 4}}}" for size, names in IBAN_COUNTRIES.items())
+    return f"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{sized})(?![A-Za-z0-9])"
 
 
 _LOCAL, _LABEL = f"A-Za-z0-9._%+{_MARK}-", "A-Za-z0-9-"
@@ -121,11 +123,22 @@ KINDS = (
 BASE_KINDS = ("email", "ip", "card", "phone")
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of ``value``, which is worked out once, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _blocks(items: Column) -> Column:
+    """The array's items in arrays of ``BLOCK``, as arrays grow item by item at a cost that grows with their square."""
+    return F.transform(F.sequence(F.lit(0), F.greatest(F.size(items) - 1, F.lit(0)), F.lit(BLOCK)), lambda at: F.slice(items, at + 1, BLOCK))
+
+
 def _spans_of(text: Column, kind: Kind) -> Column:
-    copy = F.regexp_replace(F.replace(text, F.lit(_MARK), F.lit(" ")), kind.joins, _MARK) if kind.joins else text
-    gaps = F.split(copy, kind.pattern, -1)
-    pieces = F.transform(F.regexp_extract_all(copy, F.lit(kind.pattern), F.lit(0)), lambda found, k: F.struct(
-        found.alias("found"), F.get(gaps, k).alias("before"), F.get(gaps, k + 1).alias("after")))
+    copy = F.regexp_replace(F.translate(text, _MARK, _NO_MARK), kind.joins, _MARK) if kind.joins else text
+    pieces = _bound(F.split(copy, kind.pattern, -1), lambda gaps: F.zip_with(
+        F.zip_with(F.regexp_extract_all(copy, F.lit(kind.pattern), F.lit(0)), gaps, lambda found, before: F.struct(found.alias("found"), before.alias("before"))),
+        F.slice(gaps, 2, F.size(gaps)), lambda piece, after: F.struct(piece["found"].alias("found"), piece["before"].alias("before"), after.alias("after"))))
+    pieces = F.filter(pieces, lambda piece: piece["found"].isNotNull())  # the last gap follows no find
 
     def place(state: Column, piece: Column) -> Column:
         start = state["at"] + F.length(piece["before"])
@@ -138,9 +151,15 @@ def _spans_of(text: Column, kind: Kind) -> Column:
         span = F.array(F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"), score.alias("score")))
         return F.struct(end.alias("at"), F.when(good, F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
 
-    none = F.array().cast(_SPAN)
-    first = F.struct(F.lit(0).cast("bigint").alias("at"), none.alias("spans"))
-    return F.when(text.rlike(kind.hint), F.aggregate(pieces, first, place, lambda state: state["spans"])).otherwise(none)
+    def append(state: Column, block: Column) -> Column:
+        moved = F.transform(block["spans"], lambda s: F.struct(
+            s["kind"].alias("kind"), (s["start"] + state["at"]).alias("start"), (s["end"] + state["at"]).alias("end"), s["score"].alias("score")))
+        return F.struct((state["at"] + block["at"]).alias("at"), F.concat(state["spans"], F.array(moved)).alias("spans"))
+
+    none, start = F.array().cast(_SPAN), F.lit(0).cast("bigint").alias("at")
+    placed = F.transform(_bound(pieces, _blocks), lambda block: F.aggregate(block, F.struct(start, none.alias("spans")), place))
+    found = F.aggregate(placed, F.struct(start, F.array().cast(f"array<{_SPAN}>").alias("spans")), append, lambda state: F.flatten(state["spans"]))
+    return F.when(text.rlike(kind.hint), found).otherwise(none)
 
 
 def pii_spans(text: Column) -> Column:
@@ -155,14 +174,24 @@ def redact(text: Column, spans: Column) -> Column:
     """``text`` with each span replaced by its kind, such as ``[EMAIL]``; of overlapping spans the first is named."""
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])))
 
-    def cut(state: Column, span: Column) -> Column:
-        kept = F.substr(text, (state["at"] + 1).cast("int"), F.greatest(span["start"] - state["at"], F.lit(0)).cast("int"))
-        name = F.when(span["start"] >= state["at"], F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))).otherwise("")
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["out"], kept, name).alias("out"))
-
-    first = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("out"))
-    return F.when(F.size(spans) > 0, F.aggregate(ordered, first, cut, lambda state: F.concat(
-        state["out"], F.substr(text, (state["at"] + 1).cast("int"))))).otherwise(text)
+    def cut(part: Column, first: Column) -> Callable[[Column, Column], Column]:
+        """Adds what ``part`` of the text, which begins at ``first``, has before a span, and the span's name."""
+        def add(state: Column, span: Column) -> Column:
+            gap = F.greatest(span["start"] - state["at"], F.lit(0)).cast("int")
+            name = F.when(span["start"] >= state["at"], F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))).otherwise("")
+            return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
+                            F.concat(state["out"], F.substr(part, (state["at"] - first + 1).cast("int"), gap), name).alias("out"))
+        return add
+
+    def redact_block(state: Column, block: Column) -> Column:
+        size = (F.array_max(F.transform(block, lambda s: s["end"])) - state["at"]).cast("int")
+        made = _bound(F.substr(text, (state["at"] + 1).cast("int"), F.greatest(size, F.lit(0))), lambda part: F.aggregate(
+            block, F.struct(state["at"].alias("at"), F.lit("").alias("out")), cut(part, state["at"])))
+        return _bound(made, lambda m: F.struct(m["at"].alias("at"), F.concat(state["out"], F.array(m["out"])).alias("out")))
+
+    first = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("out"))
+    return F.when(F.size(spans) > 0, F.aggregate(_bound(ordered, _blocks), first, redact_block, lambda state: F.concat(
+        F.array_join(state["out"], ""), F.substr(text, (state["at"] + 1).cast("int"))))).otherwise(text)
 
 
 def find_pii(docs: DataFrame) -> DataFrame:

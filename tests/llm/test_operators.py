@@ -6,6 +6,7 @@ import os
 import random
 import re
 import struct
+import time
 
 import numpy as np
 import pytest
@@ -62,6 +63,23 @@ def test_ibans_end_at_their_countrys_length(spark):
     assert found == dict(enumerate(cases.values()))
 
 
+def test_many_spans_in_one_text_take_time_in_proportion(spark):
+    rng = random.Random(4)
+    invented = ["a{}@b{}.com", "10.0.{}.7", "+55 11 98{}00 1234", "4111 1111 1111 1111 ({})", "word {} \uffff"]
+    text = " ".join(rng.choice(invented).format(*[rng.randrange(10, 99)] * 2) for _ in range(40_000)) + " 4\uffff111111111111111 end"
+    docs = spark.createDataFrame([(1, text)], "id long, text string")
+    started = time.monotonic()
+    row = docs.select(pii.pii_spans(F.col("text")).alias("spans"), pii.redact(F.col("text"), pii.pii_spans(F.col("text"))).alias("text")).first()
+    assert time.monotonic() - started < 60
+    found = brute_spans(text)
+    assert len(found) > 25_000 and [(s.kind, s.start, s.end) for s in row.spans if s.kind in pii.BASE_KINDS] == found
+    at, out = 0, []
+    for start, end, kind in sorted((s.start, s.end, s.kind) for s in row.spans):
+        out += [text[at:start], f"[{kind.upper()}]"] if start >= at else []
+        at = max(at, end)
+    assert row.text == "".join(out) + text[at:]
+
+
 def test_tokens_as_by_the_library_and_back(odd):
     tokenizers = pytest.importorskip("tokenizers")
     library = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
