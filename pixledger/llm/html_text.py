@@ -16,6 +16,7 @@ import functools
 import html
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,14 +26,17 @@ from pyspark.sql import functions as F
 from pixledger.llm.rows import map_values, read_table
 
 TRAINING_PAGES = 300
+#: Share of them that have no surroundings.
+BARE_PAGES = 0.1
 _STEPS = 200
 
 #: Elements that don't interrupt a run of text.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong "
                    "sub sup time tt u var wbr".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
-#: Elements whose content isn't text of the page.
-_SILENT = "script|style|title|noscript|iframe|svg|template|select|textarea|button|object"
+#: Elements whose content isn't text of the page. Of these, the first ones reach to the page's end if nothing closes them.
+_RAW = "script|style|title|noscript|iframe|textarea"
+_SILENT = {tag: re.compile(rf"</{tag}\s*+>", re.I) for tag in "svg template select button object".split()}
 #: Ancestor tags that tell content from its surroundings.
 TAGS = "article main section aside nav header footer form table ul ol li p h1 h2 h3 h4 blockquote pre figure figcaption label dl".split()
 #: Words in class, id and role that do the same, by what they say.
@@ -51,15 +55,29 @@ NAMES = {
 _NAME_OF = {word: name for name, words in NAMES.items() for word in words.split()}
 
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_SILENT})\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<({_RAW})(?=[\s/>])[^>]*+>.*?(?:</\1\s*+>|\Z)"
     r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[/!?a-zA-Z][^>]*+>""", re.S | re.I)
 _ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _LABEL = "data-part"
 
 
+def _tokens(page: str) -> Iterator[tuple[re.Match, int]]:
+    """Each tag or comment, and where it ends; a silent element ends with its content."""
+    at, unclosed = 0, set()
+    while token := _TOKEN.search(page, at):
+        at, tag = token.end(), (token[3] or "").lower()
+        if tag in _SILENT and tag not in unclosed and not token[2] and not token[4].endswith("/"):
+            if end := _SILENT[tag].search(page, at):
+                at = end.end()
+            else:
+                unclosed.add(tag)
+        yield token, at
+
+
 def blocks(page: str) -> Iterator[tuple[str, frozenset[str], float, bool]]:
     """Text, ancestor features, share of link text and label mark of each leaf block, in page order."""
     stack: list[tuple[str, frozenset[str], bool]] = []
+    inside: Counter[str] = Counter()  # open elements by tag
     words: list[str] = []
     linked, at, links = 0, 0, 0
 
@@ -69,31 +87,34 @@ def blocks(page: str) -> Iterator[tuple[str, frozenset[str], float, bool]]:
         share = min(1.0, linked / max(1, sum(map(len, words))))
         return [(text, above[1], share, above[2])] if text else []
 
-    for token in _TOKEN.finditer(page):
+    for token, end in _tokens(page):
         if token.start() > at:
             words.append(page[at:token.start()])
             linked += (token.start() - at) * (links > 0)
-        at = token.end()
+        silent, at = end > token.end(), end
         tag = (token[3] or "").lower()
         if tag in INLINE:
             links = max(0, links + (-1 if token[2] else 1)) if tag == "a" else links
             words += [" "] * (tag == "br")
             continue
-        if not tag:
-            words += [" "] * bool(token[1])
+        if not tag or silent or tag in _SILENT and token[4].endswith("/"):
+            words += [" "] * bool(token[1] or tag)
             continue
         yield from closed()
         words, linked, links = [], 0, 0
         if token[2]:
-            while any(tag == name for name, *_ in stack) and stack.pop()[0] != tag:
-                pass
+            while inside[tag]:
+                inside[name := stack.pop()[0]] -= 1
+                if name == tag:
+                    break
         elif tag not in _EMPTY:
             if stack and stack[-1][0] in ("p", "li", "dt", "dd") and (stack[-1][0] == "p" or stack[-1][0] == tag):
-                stack.pop()  # left open
+                inside[stack.pop()[0]] -= 1  # left open
             features, marked = (stack[-1][1], stack[-1][2]) if stack else (frozenset(), False)
             named = " ".join(_ATTRIBUTE.findall(token[4])) if token[4] else ""
             named = {_NAME_OF[w] for w in re.findall("[a-z]+", named.lower()) if w in _NAME_OF}
             stack.append((tag, features | {tag} | named, marked or _LABEL in token[4]))
+            inside[tag] += 1
     if at < len(page):
         words.append(page[at:])
     yield from closed()
@@ -101,7 +122,7 @@ def blocks(page: str) -> Iterator[tuple[str, frozenset[str], float, bool]]:
 
 #: The CRF's features, in the order of its weights.
 FEATURES = {name: k for k, name in enumerate([
-    "always", *TAGS, *NAMES, "first", "last", "ends a sentence", "has a comma", "has a copyright sign", "links: some", "links: most",
+    "always", *TAGS, *NAMES, "first", "last", "alone", "ends a sentence", "has a comma", "has a copyright sign", "links: some", "links: most",
     *(f"words: {n}" for n in (1, 3, 8, 20, 50, 51))])}
 
 
@@ -112,7 +133,8 @@ def features(page: list[tuple[str, frozenset[str], float, bool]]) -> list[list[i
         size = text.count(" ") + 1
         names = ["always", f"words: {next((n for n in (1, 3, 8, 20, 50) if size <= n), 51)}", *above]
         names += [name for name, holds in (
-            ("first", k == 0), ("last", k == len(page) - 1), ("ends a sentence", text[-1] in ".!?…。"), ("has a comma", ", " in text),
+            ("first", k == 0), ("last", k == len(page) - 1), ("alone", len(page) == 1),
+            ("ends a sentence", text[-1] in ".!?…。"), ("has a comma", ", " in text),
             ("has a copyright sign", "©" in text), ("links: some", 0.2 < links <= 0.7), ("links: most", links > 0.7)) if holds]
         out.append([FEATURES[n] for n in names if n in FEATURES])
     return out
@@ -129,6 +151,10 @@ def compose_page(rng: random.Random) -> str:
     menu = lambda: "<ul>" + "".join(f'<li><a href="/{word()}">{line(1, 3)}</a></li>' for _ in range(rng.randint(2, 8))) + "</ul>"
     plain = lambda tag, inner: f"<{tag}>{inner}</{tag}>"
 
+    if rng.random() < BARE_PAGES:  # nothing but an article, a paragraph or plain text
+        bare = rng.choice((text, text, lambda: line(2, 12)))()
+        return rng.choice((f"<article {_LABEL}><p>{bare}</p></article>", f"<p {_LABEL}>{bare}</p>", f"<plain {_LABEL}>{bare}</plain>",
+                           f"<div {_LABEL}><h1>{line(2, 10)}</h1><p>{bare}</p></div>"))
     main = [f"<h1 {_LABEL}>{line(2, 10)}</h1>"] if rng.random() < 0.8 else []
     for _ in range(rng.choice((1, 2, 4, 8, 15))):
         main.append(rng.choices((

@@ -207,6 +207,18 @@ def test_page_labels_on_held_out_layouts():
     assert html_text.main_text("", model) == ""
 
 
+def test_no_page_text_is_lost_behind_odd_elements():
+    model, said = html_text.trained_model(), "A made-up sentence, the only one on its page, says little."
+    for page in (said, f"<p>{said}", f"<article><p>{said}</p></article>", f"<html><body><div>{said}</div></body></html>",
+                 f"<article><svg class='i'/><p>{said}</p></article>", f"<article><p><svg><text>x</text></svg>{said}</p></article>",
+                 f"<article><object-card>{said}</object-card></article>", f"<article><select><p>{said}</p></article>",
+                 f"<article><script-note>{said}</script-note></article>"):
+        assert html_text.main_text(page, model) == said, page
+    started = time.monotonic()
+    html_text.main_text("<div>" * 20_000 + "x</p>" * 20_000 + "<button>x" * 20_000, model)
+    assert time.monotonic() - started < 20
+
+
 def test_archives_round_trip_over_split_files(spark, tmp_path):
     rng = random.Random(2)
     body = lambda: rng.randbytes(3000)
