@@ -9,6 +9,8 @@ from pixledger.schemas import PIX_IN, PIX_OUT
 
 # Month abbreviations shown in the month selector, January to December.
 MONTH_LABELS = ("JAN", "FEV", "MAR", "ABR", "MAI", "JUN", "JUL", "AGO", "SET", "OUT", "NOV", "DEZ")
+# Selectors offer the current month as month 0.
+CURRENT_MONTH_LABEL = "MÊS ATUAL"
 
 # Labels of the two directions in charts.
 DIRECTION_LABELS = {PIX_IN: "CASH-IN", PIX_OUT: "CASH-OUT"}
@@ -38,10 +40,10 @@ def format_brl(value: Column | str, digits: int = 2) -> Column:
 
 
 def month_label(month: Column | str) -> Column:
-    """``JAN`` ... ``DEZ`` for months 1 to 12; null otherwise."""
+    """``JAN`` ... ``DEZ`` for months 1 to 12, ``MÊS ATUAL`` for 0, the current month; null otherwise."""
     month = _col(month)
-    labels = F.array(*[F.lit(m) for m in MONTH_LABELS])
-    return F.when(month.between(1, 12), F.element_at(labels, month))
+    labels = F.array(F.lit(CURRENT_MONTH_LABEL), *[F.lit(m) for m in MONTH_LABELS])
+    return F.when(month.between(0, 12), F.get(labels, month))
 
 
 def direction_label(direction: Column | str) -> Column:

@@ -17,7 +17,7 @@ from pixledger.functions.dates import month_bounds
 from pixledger.operators.filters import Filters
 from pixledger.operators.ledger import build_ledger
 from pixledger.plans import (activity, audit, balances, cards, changes, charts, facets, lookalikes, models, payments, quality, sketches,
-                             statement)
+                             statement, trends)
 from pixledger.sources import charges_table, export, ingest, snapshot
 from pixledger.streaming import jobs as streams
 from pixledger.schemas import FEE_PLANS, PAYOUTS
@@ -528,3 +528,13 @@ def stream_stuck_payouts_job(spark: SparkSession, source_dir: str, limit_hours:
     q = streams.start_stuck_payouts(events, checkpoint, table, UNTIL_CAUGHT_UP, limit_hours)
     q.awaitTermination()
     return streams.read_stuck_payouts(spark, table)
+
+
+def volume_shifts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days on which a merchant's usual number of payments changed for good."""
+    return trends.volume_shifts(read_table(spark, source_dir, "charges"))
+
+
+def recurring_payments_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Equal amounts that a merchant receives week after week or month after month."""
+    return trends.recurring_payments(read_table(spark, source_dir, "charges"))

@@ -84,8 +84,9 @@ def incremental_ledger_refresh(spark: SparkSession, sources: Sources, root: str)
     ledger = _typed_ledger(build_ledger(sources.replace(charges=charges))).withColumn(
         "period", period(F.col("year"), F.col("month")))
     columns = [f.name for f in LEDGER.fields]
-    digests = ledger.groupBy("period").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum(F.xxhash64(*columns).cast("decimal(38,0)")).alias("digest"))
+    # Hashes pass over nulls, so it is hashed too which values are null.
+    row_hash = F.xxhash64(*columns, *(F.col(c).isNull() for c in columns))
+    digests = ledger.groupBy("period").agg(F.count(F.lit(1)).alias("rows"), F.sum(row_hash.cast("decimal(38,0)")).alias("digest"))
     now = {r["period"]: (r["rows"], r["digest"]) for r in digests.collect()}  # one row per month of history
     stored = published_months(spark, root)
     kept = {p: m for p, m in stored.items() if now.get(p) == (m.rows, m.digest)}

@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from pixledger.functions.formatting import month_label
 from pixledger.operators.keys import join_null_safe
 from pixledger.operators.numbering import number_rows
 from pixledger.plans import activity
@@ -77,3 +78,8 @@ def test_a_busy_merchant_is_spread_over_tasks(spark, many_sort_partitions):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert len(tasks) > 3 and max(r["count"] for r in tasks) < 0.6 * sum(r["count"] for r in tasks)
+
+
+def test_month_labels(spark):
+    months = spark.createDataFrame([(m,) for m in (0, 1, 12, 13, -1, None)], "month int")
+    assert [r[0] for r in months.select(month_label("month")).collect()] == ["MÊS ATUAL", "JAN", "DEZ", None, None, None]

@@ -14,7 +14,7 @@ from pixledger.plans.statement import statement_lines, statement_period
 from pixledger.sources import charges_table, export, ingest, snapshot
 from pixledger.sources.months import published_months
 from pixledger.sources.tables import SchemaMismatch, conform, read_table
-from pixledger.schemas import CHARGES
+from pixledger.schemas import CHARGES, WITHDRAWALS
 from tests.golden import golden_sources
 
 
@@ -159,6 +159,23 @@ def test_jdbc_reads_split_the_key_range(spark, monkeypatch):
     assert df.count() == src.charges.count()
 
 
+def test_jdbc_reads_a_date_column_in_stripes(spark, monkeypatch):
+    """Some databases keep request times as dates; a stand-in reader answers from local rows."""
+    from pyspark.sql.readwriter import DataFrameReader
+    requests = golden_sources(spark).withdrawals.withColumn("requested_at", F.to_date("requested_at"))
+    calls = []
+
+    def fake_jdbc(self, url, table, column=None, lowerBound=None, upperBound=None, numPartitions=None, predicates=None, properties=None):
+        calls.append((column, lowerBound, upperBound))
+        return requests.agg(F.min("requested_at").alias("lo"), F.max("requested_at").alias("hi")) if column is None else requests
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", fake_jdbc)
+    df = ingest.read_jdbc_table(spark, "jdbc:example://db", "withdrawals", {}, partitions=4)
+    assert calls[1] == ("requested_at", "2024-03-01", "2024-04-01")
+    assert df.schema == WITHDRAWALS and df.count() == requests.count()
+    assert {r.requested_at.hour for r in df.collect()} == {0}
+
+
 def _same_rows(got, want) -> bool:
     return got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
@@ -234,3 +251,13 @@ def test_a_kept_charges_table_gains_new_charges_and_rewrites_their_months_only(s
                       apply_charge_updates(src.charges, src.charge_updates))
     after = published_months(spark, scratch)
     assert {p for p in after if after[p] != added[p]} == {"2024-03"}
+
+
+def test_incremental_refresh_sees_values_swapped_with_nulls(spark, scratch):
+    def ledger_with(fee, net):
+        at = "2024-03-05 10:00:00"
+        return golden_sources(spark, charges=[(1, at, at, "CONCLUIDO", "7.00", fee, net)], withdrawals=[], updates=[])
+
+    snapshot.incremental_ledger_refresh(spark, ledger_with(None, "5.00"), scratch)
+    swapped = ledger_with("5.00", None)
+    assert _same_rows(snapshot.incremental_ledger_refresh(spark, swapped, scratch), _after_changes(swapped))
