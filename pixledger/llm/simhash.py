@@ -3,9 +3,9 @@
 A document's 64-bit fingerprint holds the majority of its shingles' hash bits.
 Equal fingerprints are merged first, so a group of copies is one entry of the
 index however large it is. Two fingerprints that differ in at most ``k`` bits
-agree on at least one of ``k + 1`` bit ranges; the index therefore files every
-fingerprint once per range, under the bits it has there. These are the index's
-top nodes. Inside a node the fingerprints are sorted by Gray rank, which puts
+agree on at least ``k`` of ``2 k`` bit ranges; the index therefore files every
+fingerprint under each choice of ``k`` ranges, by the 32 bits it has there. These
+are the index's top nodes. Inside a node the fingerprints are sorted by Gray rank, which puts
 those with few differing bits near each other, and runs of them form a tree
 whose nodes keep the bits that all their fingerprints share. Two nodes whose
 shared bits already differ in more than ``k`` places are dropped with
@@ -21,6 +21,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import partial
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -196,16 +197,17 @@ def similar_fingerprints(codes: DataFrame, max_bits: int = MAX_BITS, block: int
     link, but the two are always connected.
     """
     name = codes.columns[0]
-    cuts = [round(64 * k / (max_bits + 1)) for k in range(max_bits + 2)]
-    nodes = F.array(*(
-        F.struct(F.lit(k).alias("range"), F.shiftrightunsigned(F.shiftleft(F.col(name), low), 64 - high + low).alias("bits"))
-        for k, (low, high) in enumerate(zip(cuts, cuts[1:]))))
+    cuts = [round(32 * k / max(max_bits, 1)) for k in range(2 * max(max_bits, 1) + 1)]
+    ranges = [(1 << high) - (1 << low) for low, high in zip(cuts, cuts[1:])]
+    masks = [int(np.uint64(sum(chosen)).astype(np.int64)) for chosen in combinations(ranges, len(ranges) - max_bits)]
+    nodes = F.array(*(F.struct(F.lit(k).alias("range"), F.col(name).bitwiseAND(F.lit(mask)).alias("bits")) for k, mask in enumerate(masks)))
     filed = codes.select(F.col(name).alias("code"), F.explode(nodes).alias("node")).select("code", "node.*")
-    sizes = filed.groupBy("range", "bits").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks")).where("blocks > 1")
-    mine = F.pmod(F.xxhash64("code"), F.coalesce("blocks", F.lit(1))).cast("int")
-    pairs = F.transform(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1), lambda other: F.struct(
+    sizes = filed.groupBy("range", "bits").agg(F.count("*").alias("n")).where("n > 1").select(
+        "range", "bits", F.ceil(F.col("n") / block).cast("int").alias("blocks"))
+    mine = F.pmod(F.xxhash64("code"), "blocks").cast("int")
+    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
         F.least(other, "block").alias("first"), F.greatest(other, "block").alias("second")))
-    units = (filed.join(sizes, ["range", "bits"], "left").withColumn("block", mine)
+    units = (filed.join(sizes, ["range", "bits"]).withColumn("block", mine)
              .select("range", "bits", "code", "block", F.explode(pairs).alias("pair"))
              .select("range", "bits", "pair.first", "pair.second", "code",
                      (F.col("block") != F.col("pair.first")).alias("side")))
