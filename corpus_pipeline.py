@@ -34,26 +34,28 @@ def deduplicated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataF
     alike and stay where no near-duplicate has an id.
     """
     path = new_folder(spark, "corpus-numbered")  # written, as row numbers may differ each time they are made
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")).write.parquet(path)
     numbered = spark.read.parquet(path)
-    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
-    groups = near_duplicates(numbered.select(rank.alias("rank"), "text"))
-    firsts = groups.where("rank._row = component_id._row").select("rank._row")
-    return numbered.join(firsts, "_row", "left_semi").select(docs.columns)
+    rank = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", "row")
+    groups = near_duplicates(numbered.select(rank.alias("rank"), "doc.text"))
+    firsts = groups.where("rank.row = component_id.row").select("rank.row")
+    return numbered.join(firsts, "row", "left_semi").select("doc.*")
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that hold no benchmark item; each is judged by its text, as ids may be missing or repeated."""
-    docs = docs.withColumn("_text", F.xxhash64("text"))
-    leaks = find_leaks(docs.select("_text", "text"), read_table(spark, source_dir, "benchmark").select("item_id", "text"))
-    held = leaks.select("_text").distinct().checkpoint()
-    return docs.join(broadcast_if_small(held), "_text", "left_anti").drop("_text")
+    hashed = docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("hash"))
+    leaks = find_leaks(hashed.select("hash", "doc.text"), read_table(spark, source_dir, "benchmark").select("item_id", "text"))
+    held = leaks.select("hash").distinct().checkpoint()
+    return hashed.join(broadcast_if_small(held), "hash", "left_anti").select("doc.*")
 
 
 def redacted(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents with personal data replaced by its kind."""
-    found = docs.withColumn("_spans", pii_spans(F.col("text"))).withColumn("text", redact(F.col("text"), F.col("_spans")))
-    return found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    found = docs.select(F.struct("*").alias("doc"), pii_spans(F.col("text")).alias("spans"))
+    made = found.select("doc", redact(F.col("doc.text"), F.col("spans")).alias("text"))
+    n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return made.select(*({"text": F.col("text"), "n_chars": n_chars.alias("n_chars")}.get(c, F.col("doc")[c].alias(c)) for c in docs.columns))
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
