@@ -291,3 +291,14 @@ def test_corpus_keeps_one_of_each_text_with_missing_and_repeated_ids(spark, tmp_
     spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     clean = corpus_pipeline.decontaminated(spark, docs, str(tmp_path))
     assert order(map(tuple, clean.collect())) == order(rows[:-2])
+
+
+def test_corpus_stages_keep_columns_of_any_name(spark, tmp_path):
+    rows = [(k, text, "en", 0, k, "kept", f"d{k}", 1.5) for k, text in enumerate(["write to a@b.com now", "something else to read", None, ""])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, n_chars long, row long, spans string, doc string, hash double")
+    spark.createDataFrame([(1, "a benchmark item that no document here holds")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        made = {r.doc_id: r for r in stage(spark, docs, str(tmp_path)).select("*").collect()}
+        assert made and all(r.asDict().keys() == set(docs.columns) and tuple(r)[4:] == rows[k][4:] for k, r in made.items()), name
+    assert made[0].text == "write to [EMAIL] now" and made[0].n_chars == 20 and made[2].text is None
+    assert corpus_pipeline.tokenized(spark, docs, "").count() == 4
