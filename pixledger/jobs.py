@@ -12,15 +12,17 @@ import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pixledger.functions.dates import month_bounds
 from pixledger.operators.filters import Filters
 from pixledger.operators.ledger import build_ledger
-from pixledger.plans import (activity, audit, balances, cards, changes, charts, facets, lookalikes, models, payments, quality, sketches,
+from pixledger.plans import (activity, audit, balances, cards, changes, charts, facets, lookalikes, models, payments, quality, repair, sketches,
                              statement, trends)
 from pixledger.sources import charges_table, export, ingest, snapshot
 from pixledger.streaming import jobs as streams
-from pixledger.schemas import FEE_PLANS, PAYOUTS
+from pixledger.schemas import BALANCE_HISTORY, CLOSING, FEE_PLANS, PAYOUTS
+from pixledger.sources.months import period, update_months
 from pixledger.sources.tables import conform, read_parquet_sources, read_table, Sources, table_path
 from pixledger.sources.workspace import new_folder, shared_root
 
@@ -28,7 +30,7 @@ AS_OF = dt.date(2024, 6, 15)
 
 
 def _sources(spark: SparkSession, source_dir: str) -> Sources:
-    return read_parquet_sources(spark, source_dir, with_updates=False)
+    return read_parquet_sources(spark, source_dir)
 
 
 def _payouts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -303,6 +305,18 @@ def payout_reconciliation_job(spark: SparkSession, source_dir: str) -> DataFrame
     return audit.payout_reconciliation(read_table(spark, source_dir, "withdrawals"), _payouts(spark, source_dir))
 
 
+def repair_withdrawals_job(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
+    """Store the withdrawal export, repaired with the payout register, under ``path``; repeats are set aside there."""
+    path = path or new_folder(spark, "repaired-withdrawals")
+    return repair.write_repaired(repair.repair_withdrawals(read_table(spark, source_dir, "withdrawals"), _payouts(spark, source_dir)), path)
+
+
+def balance_drift_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Changes of stored balances that settled transactions don't explain."""
+    history = conform(spark.read.parquet(table_path(source_dir, "balance_history")), BALANCE_HISTORY, "balance_history")
+    return balances.balance_drift(history, read_table(spark, source_dir, "charges"), read_table(spark, source_dir, "withdrawals"))
+
+
 def fee_plan_breaches_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Settled charges whose fee follows none of the merchant's fee plans in force."""
     plans = conform(spark.read.parquet(table_path(source_dir, "fee_plans")), FEE_PLANS, "fee_plans")
@@ -351,6 +365,15 @@ def month_restatements_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return changes.month_restatements(read_table(spark, source_dir, "charges"), read_table(spark, source_dir, "charge_updates"))
 
 
+def monthly_closing_job(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Close every month as known at its end, stored by month under ``root``; a rerun replaces months."""
+    root = root or new_folder(spark, "closings")
+    closings = changes.monthly_closing(read_table(spark, source_dir, "charges"), read_table(spark, source_dir, "charge_updates"))
+    # Checkpointed, as the months to write are found before they are written.
+    dated = closings.withColumn("period", period(F.col("year"), F.col("month"))).checkpoint()
+    return update_months(spark, root, dated, CLOSING)
+
+
 # --- storage: ingest, snapshots, incremental refresh, export --------------------
 
 def ingest_sources_job(spark: SparkSession, source_dir: str, target: str | None = None, url: str | None = None,

@@ -272,17 +272,17 @@ def status_transitions(sources: Sources) -> DataFrame:
 def namesake_groups(sources: Sources) -> DataFrame:
     """Merchant accounts whose names collide after normalization.
 
-    One aggregate per normalized name. Merchant ids are unique, so some raw
-    name is shared by two ids exactly when the group has more ids than
-    distinct raw names.
+    Accounts are counted per normalized name first, so only names that collide
+    gather their ids. Merchant ids are unique, so some raw name is shared by
+    two ids exactly when the group has more ids than distinct raw names.
     """
     m = sources.merchants.where(F.col("merchant_name").isNotNull()).select(
         "merchant_id", "merchant_name", normalized_col("merchant_name").alias("normalized_name"))
-    groups = m.groupBy("normalized_name").agg(
-        F.count(F.lit(1)).alias("merchants"),
+    counted = m.withColumn("merchants", F.count(F.lit(1)).over(Window.partitionBy("normalized_name")))
+    groups = counted.where("merchants >= 2").groupBy("normalized_name", "merchants").agg(
         F.sort_array(F.collect_list("merchant_id")).alias("merchant_ids"),
         F.sort_array(F.collect_set("merchant_name")).alias("names"))
-    return groups.where(F.col("merchants") >= 2).select(
+    return groups.select(
         "normalized_name", "merchants", "merchant_ids", "names",
         (F.col("merchants") > F.size("names")).alias("exact_namesakes"))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,6 +75,33 @@ def balance_reconciliation(sources: Sources) -> DataFrame:
     )
 
 
+def balance_drift(history: DataFrame, charges: DataFrame, withdrawals: DataFrame) -> DataFrame:
+    """Changes between a merchant's dated balances that its settled transactions don't explain.
+
+    Transactions are first added up to one row per merchant and day, so that
+    what is put in order per merchant has one row a day at most. Days with
+    contradicting balances are left out.
+    """
+    def days(rows: DataFrame, at: str, change) -> DataFrame:
+        return rows.select("merchant_id", F.to_date(at).alias("to_date"), change.alias("change"), F.lit(None).cast(MONEY).alias("balance"))
+
+    moved = days(charges.where(F.col("status").isin(list(SETTLED_CHARGE))), "paid_at", F.col("net")).unionByName(
+        days(withdrawals.where(F.col("status").isin(list(SETTLED_WITHDRAWAL))), "requested_at", (-F.col("net")).cast(MONEY)))
+    stored = history.select("merchant_id", F.col("as_of_date").alias("to_date"), F.lit(None).cast(MONEY).alias("change"), "balance")
+    daily = moved.unionByName(stored).where("merchant_id IS NOT NULL AND to_date IS NOT NULL").groupBy("merchant_id", "to_date").agg(
+        F.sum("change").alias("change"), F.min("balance").alias("balance"), F.max("balance").alias("_other"))
+
+    by_day = Window.partitionBy("merchant_id").orderBy("to_date")
+    snapshots = daily.withColumn("_moved", or_zero(F.sum("change").over(by_day))).where(F.col("balance") == F.col("_other"))
+    compared = snapshots.select(
+        "merchant_id", F.lag("to_date").over(by_day).alias("from_date"), "to_date",
+        (F.col("balance") - F.lag("balance").over(by_day)).cast("decimal(19,2)").alias("stored_change"),
+        (F.col("_moved") - F.lag("_moved").over(by_day)).cast(NET_POSITION).alias("computed_change"))
+    drifts = compared.withColumn("drift", (F.col("stored_change") - F.col("computed_change")).cast("decimal(30,2)"))
+    summed = drifts.withColumn("open_drift", F.sum("drift").over(by_day).cast("decimal(38,2)"))
+    return summed.where("from_date IS NOT NULL AND drift != 0")
+
+
 NET_POSITION_SQL = with_ledger("""
 , kept AS (
     SELECT * FROM ledger WHERE status IN ('CONCLUIDO', 'CONCLUIDA', 'executed', 'processing')
@@ -121,3 +148,24 @@ FROM ledger
 WHERE status IN ('CONCLUIDO', 'CONCLUIDA', 'executed', 'processing') AND merchant_name IS NOT NULL
 GROUP BY merchant_name
 """)
+
+BALANCE_DRIFT_SQL = """
+WITH s AS (
+    SELECT merchant_id, as_of_date AS to_date, MIN(balance) AS balance FROM balance_history
+    WHERE balance IS NOT NULL GROUP BY ALL HAVING COUNT(DISTINCT balance) = 1
+), pairs AS (
+    SELECT *, lag(to_date) OVER w AS from_date, lag(balance) OVER w AS earlier FROM s WINDOW w AS (PARTITION BY merchant_id ORDER BY to_date)
+), moves AS (
+    SELECT merchant_id, CAST(paid_at AS DATE) AS d, net FROM charges WHERE status IN ('CONCLUIDO', 'CONCLUIDA')
+    UNION ALL
+    SELECT merchant_id, CAST(requested_at AS DATE), -net FROM withdrawals WHERE status IN ('executed', 'processing')
+), changes AS (
+    SELECT p.merchant_id, from_date, to_date, CAST(ANY_VALUE(balance - earlier) AS DECIMAL(19,2)) AS stored_change,
+           CAST(COALESCE(SUM(net), 0) AS DECIMAL(29,2)) AS computed_change
+    FROM pairs p LEFT JOIN moves m ON m.merchant_id = p.merchant_id AND d > from_date AND d <= to_date
+    WHERE from_date IS NOT NULL GROUP BY ALL
+)
+SELECT *, CAST(stored_change - computed_change AS DECIMAL(30,2)) AS drift,
+       CAST(SUM(stored_change - computed_change) OVER (PARTITION BY merchant_id ORDER BY to_date) AS DECIMAL(38,2)) AS open_drift
+FROM changes QUALIFY stored_change <> computed_change
+"""

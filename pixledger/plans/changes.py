@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pixledger.functions.money import or_zero
 from pixledger.operators.numbering import number_rows
 from pixledger.schemas import SETTLED_CHARGE
 from pixledger.sources.tables import Sources
 
+ADJUSTMENT = T.DecimalType(29, 2)
+
 
 def latest_changes(updates: DataFrame) -> DataFrame:
     """One row per charge: its winning change and the number of change rows.
@@ -45,7 +48,7 @@ def apply_charge_updates(charges: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def charges_after_updates(sources: Sources) -> DataFrame:
-    return apply_charge_updates(sources.charges, sources.table("charge_updates"))
+    return apply_charge_updates(sources.charges, sources.charge_updates)
 
 
 def charge_status_history(charges: DataFrame, updates: DataFrame) -> DataFrame:
@@ -94,6 +97,44 @@ def month_restatements(charges: DataFrame, updates: DataFrame) -> DataFrame:
         "adjustment", (F.col("restated_net") - F.col("reported_net")).cast("decimal(29,2)"))
 
 
+def monthly_closing(charges: DataFrame, updates: DataFrame) -> DataFrame:
+    """Settled cash-in per merchant and month as known at the month's end, with later changes as adjustments.
+
+    A charge counts in its month of payment if it was settled by the end of
+    that month. A change learned of later adjusts the month that learned of it,
+    so a closed month never changes. A charge is looked at only in the months
+    in which it was changed or paid, never in all months of history.
+    """
+    month_number = lambda at: F.year(at) * 12 + F.month(at) - 1
+    paid_month = F.when(F.col("status").isin(list(SETTLED_CHARGE)), month_number("paid_at")).alias("paid")
+    # Per charge, its state at the end of each month that changed it: at most one a month.
+    ends = updates.groupBy("charge_id", month_number("changed_at").alias("since")).agg(
+        F.max(F.struct("changed_at", "status", "paid_at")).alias("_w")).select("charge_id", "since", "_w.status", "_w.paid_at")
+    changed = ends.groupBy("charge_id").agg(F.sort_array(F.collect_list(F.struct("since", paid_month))).alias("_changed"))
+
+    stored = F.array(F.struct(F.lit(-1).alias("since"), paid_month))
+    changes = F.coalesce("_changed", F.array().cast("array<struct<since: int, paid: int>>"))
+    states = charges.join(changed, "charge_id", "left").select(
+        "merchant_id", "net", F.concat(stored, changes).alias("state"), changes.alias("next"))
+    steps = states.select("merchant_id", "net", F.inline(F.arrays_zip("state", "next")))
+    paid, since, then, learned = F.col("state.paid"), F.col("state.since"), F.col("next.paid"), F.col("next.since")
+    in_force = (paid > since) & (learned.isNull() | (paid < learned))
+    counted = lambda settled: F.coalesce(settled.cast("int"), F.lit(0))
+
+    def booking(month, closed, adjusted):
+        return F.struct(month.alias("_month"), closed.alias("closed"), adjusted.alias("adjusted"))
+
+    booked = steps.select("merchant_id", "net", F.inline(F.array(
+        booking(F.when(in_force, paid), F.lit(True), F.lit(0)),
+        booking(learned, F.coalesce(then == learned, F.lit(False)), counted(then < learned) - counted(paid < learned)))))
+    months = booked.where("_month IS NOT NULL AND (closed OR adjusted != 0)").groupBy("merchant_id", "_month").agg(
+        F.count_if("closed").alias("charges"), or_zero(F.sum(F.when(F.col("closed"), F.col("net")))).alias("net"),
+        F.count_if(F.col("adjusted") != 0).alias("adjusted_charges"),
+        or_zero(F.sum(F.col("net") * F.col("adjusted")), ADJUSTMENT).cast(ADJUSTMENT).alias("adjustment"))
+    return months.select("merchant_id", F.floor(F.col("_month") / 12).cast("int").alias("year"),
+                         (F.col("_month") % 12 + 1).alias("month"), "charges", "net", "adjusted_charges", "adjustment")
+
+
 APPLY_CHARGE_UPDATES_SQL = """
 WITH w AS (
     SELECT charge_id, arg_max({'s': status, 'p': paid_at}, k).s AS status,
@@ -137,3 +178,35 @@ WITH restated AS (""" + APPLY_CHARGE_UPDATES_SQL + """), states AS (
 SELECT *, CAST(restated_net - reported_net AS DECIMAL(29,2)) AS adjustment FROM months
 WHERE reported_charges <> restated_charges OR reported_net <> restated_net
 """
+
+# Every charge at the start and end of every month.
+MONTHLY_CLOSING_SQL = """
+WITH times AS (
+    SELECT paid_at AS t FROM charges UNION ALL SELECT paid_at FROM charge_updates UNION ALL SELECT changed_at FROM charge_updates
+), months AS (
+    SELECT unnest(generate_series(date_trunc('month', MIN(t))::TIMESTAMP, MAX(t), INTERVAL 1 MONTH)) AS s FROM times
+), ends AS (
+    SELECT s AS t FROM months UNION SELECT s + INTERVAL 1 MONTH FROM months
+), newest AS (
+    SELECT t, charge_id, arg_max({'s': status, 'p': paid_at}, (changed_at, status, COALESCE(paid_at, TIMESTAMP '0001-01-01'))) AS w
+    FROM ends JOIN charge_updates ON changed_at < t GROUP BY ALL
+), known AS (
+    SELECT ends.t, c.charge_id, c.merchant_id, c.net, CASE WHEN w IS NULL THEN c.status ELSE w.s END AS status,
+           CASE WHEN w IS NULL THEN c.paid_at ELSE w.p END AS paid_at
+    FROM charges c CROSS JOIN ends LEFT JOIN newest n ON n.t = ends.t AND n.charge_id = c.charge_id
+), settled AS (
+    SELECT * FROM known WHERE status IN ('CONCLUIDO', 'CONCLUIDA') AND paid_at < t
+), compared AS (
+    SELECT s, COALESCE(b.merchant_id, a.merchant_id) AS merchant_id, COALESCE(b.net, a.net) AS net,
+           b.charge_id IS NOT NULL AND b.paid_at >= s AS closed, a.charge_id IS NOT NULL AS old,
+           b.charge_id IS NOT NULL AND b.paid_at < s AS new
+    FROM (SELECT s, charge_id FROM months, charges) m
+    LEFT JOIN settled a ON a.t = s AND a.charge_id = m.charge_id
+    LEFT JOIN settled b ON b.t = s + INTERVAL 1 MONTH AND b.charge_id = m.charge_id
+)
+SELECT merchant_id, CAST(year(s) AS INTEGER) AS year, CAST(month(s) AS INTEGER) AS month, COUNT(*) FILTER (closed) AS charges,
+       CAST(COALESCE(SUM(net) FILTER (closed), 0) AS DECIMAL(28,2)) AS net, COUNT(*) FILTER (old <> new) AS adjusted_charges,
+       CAST(COALESCE(SUM(net) FILTER (new), 0) - COALESCE(SUM(net) FILTER (old), 0) AS DECIMAL(29,2)) AS adjustment
+FROM compared WHERE closed OR old OR new GROUP BY merchant_id, s
+HAVING COUNT(*) FILTER (closed) > 0 OR COUNT(*) FILTER (old <> new) > 0
+"""

@@ -64,6 +64,13 @@ PAYOUTS = T.StructType([
     T.StructField("amount", T.DecimalType(18, 2)),
 ])
 
+# Stored balances by date: each holds at the end of its day.
+BALANCE_HISTORY = T.StructType([
+    T.StructField("merchant_id", T.LongType()),
+    T.StructField("as_of_date", T.DateType()),
+    T.StructField("balance", MONEY),
+])
+
 # Contracted tariffs; a merchant may hold several at once.
 FEE_PLANS = T.StructType([
     T.StructField("merchant_id", T.LongType()),
@@ -73,6 +80,29 @@ FEE_PLANS = T.StructType([
     T.StructField("valid_to", T.DateType()),
 ])
 
+# What a merchant's net was in a month when it was closed, and what the month learned of earlier ones.
+CLOSING = T.StructType([
+    T.StructField("merchant_id", T.LongType()),
+    T.StructField("year", T.IntegerType()),
+    T.StructField("month", T.IntegerType()),
+    T.StructField("charges", T.LongType()),
+    T.StructField("net", MONEY_SUM),
+    T.StructField("adjusted_charges", T.LongType()),
+    T.StructField("adjustment", T.DecimalType(29, 2)),
+])
+
+# Withdrawals of the export matched to requests of the payout register.
+REPAIRED_WITHDRAWALS = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("merchant_id", T.LongType()),
+    T.StructField("requested_at", T.TimestampNTZType()),
+    T.StructField("executed_at", T.TimestampNTZType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("amount", MONEY),
+    T.StructField("fee", MONEY),
+    T.StructField("net", MONEY),
+])
+
 SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "merchants": MERCHANTS,
     "balances": BALANCES,

@@ -59,6 +59,25 @@ def replace_months(spark: SparkSession, root: str, rows: DataFrame, changed: dic
      .write.mode("append").json(os.path.join(root, "months")))
 
 
+def update_months(spark: SparkSession, root: str, rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """Bring the table under ``root`` to ``rows``, which carry their ``period``, and return it.
+
+    Each stored month keeps the number and a digest of its rows. A month whose
+    new rows give the same keeps its folder, the others are written anew, and
+    months without rows left are dropped. So a rerun never doubles a month.
+    """
+    columns = schema.fieldNames()
+    # Hashes pass over nulls, so it is hashed too which values are null.
+    row_hash = F.xxhash64(*columns, *(F.col(c).isNull() for c in columns))
+    digests = rows.groupBy("period").agg(F.count(F.lit(1)).alias("rows"), F.sum(row_hash.cast("decimal(38,0)")).alias("digest"))
+    now = {r["period"]: (r["rows"], r["digest"]) for r in digests.collect()}  # one row per month of history
+    stored = published_months(spark, root)
+    kept = {p: m for p, m in stored.items() if now.get(p) == (m.rows, m.digest)}
+    if len(kept) < max(len(now), len(stored)):
+        replace_months(spark, root, rows, {p: facts for p, facts in now.items() if p not in kept}, kept)
+    return read_months(spark, published_months(spark, root).values(), schema)
+
+
 def read_months(spark: SparkSession, months: Iterable[Month], schema: T.StructType) -> DataFrame:
     paths = [m.path for m in months]
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)

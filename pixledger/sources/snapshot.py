@@ -24,7 +24,7 @@ from pixledger.operators.ledger import LEDGER_SQL, build_ledger
 from pixledger.plans.changes import APPLY_CHARGE_UPDATES_SQL as CHARGES_AFTER_UPDATES_SQL
 from pixledger.plans.changes import apply_charge_updates
 from pixledger.schemas import LEDGER
-from pixledger.sources.months import period, published_months, read_months, replace_months
+from pixledger.sources.months import period, update_months
 from pixledger.sources.tables import Sources
 
 LOG_SCHEMA = "version string, path string, rows long, published_at timestamp_ntz"
@@ -75,24 +75,11 @@ def current_snapshot(spark: SparkSession, root: str) -> DataFrame:
 def incremental_ledger_refresh(spark: SparkSession, sources: Sources, root: str) -> DataFrame:
     """Bring the stored ledger under ``root`` up to date, writing only the months that changed.
 
-    Each stored month keeps the number and a digest of its rows (see
-    ``months``). The digest tells which changes a month already holds: a month
-    whose rows, as computed from the sources and the whole change log, give the
-    same digest keeps its folder. Months without rows left are dropped.
+    The digests of the stored months tell which changes they already hold (see ``months``).
     """
-    charges = apply_charge_updates(sources.charges, sources.table("charge_updates")).drop("last_changed_at")
-    ledger = _typed_ledger(build_ledger(sources.replace(charges=charges))).withColumn(
-        "period", period(F.col("year"), F.col("month")))
-    columns = [f.name for f in LEDGER.fields]
-    # Hashes pass over nulls, so it is hashed too which values are null.
-    row_hash = F.xxhash64(*columns, *(F.col(c).isNull() for c in columns))
-    digests = ledger.groupBy("period").agg(F.count(F.lit(1)).alias("rows"), F.sum(row_hash.cast("decimal(38,0)")).alias("digest"))
-    now = {r["period"]: (r["rows"], r["digest"]) for r in digests.collect()}  # one row per month of history
-    stored = published_months(spark, root)
-    kept = {p: m for p, m in stored.items() if now.get(p) == (m.rows, m.digest)}
-    if len(kept) < max(len(now), len(stored)):
-        replace_months(spark, root, ledger, {p: facts for p, facts in now.items() if p not in kept}, kept)
-    return read_months(spark, published_months(spark, root).values(), LEDGER)
+    charges = apply_charge_updates(sources.charges, sources.charge_updates).drop("last_changed_at")
+    ledger = _typed_ledger(build_ledger(sources.replace(charges=charges)))
+    return update_months(spark, root, ledger.withColumn("period", period(F.col("year"), F.col("month"))), LEDGER)
 
 
 # Reference SQL: the stored ledger after applying the whole change log equals

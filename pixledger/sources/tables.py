@@ -11,7 +11,8 @@ the Parquet scan.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,32 +78,33 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(folder, name)), SOURCE_SCHEMAS[name], name)
 
 
-@dataclass(frozen=True)
 class Sources:
-    """The source tables as typed DataFrames."""
+    """The source tables as typed DataFrames.
 
-    merchants: DataFrame
-    balances: DataFrame
-    charges: DataFrame
-    withdrawals: DataFrame
-    charge_updates: DataFrame | None = None
+    A table may be given as a function that opens it. It is called when the
+    table is first used, so a report opens and checks only what it reads.
+    """
+
+    def __init__(self, **tables: DataFrame | Callable[[], DataFrame]):
+        self._tables = tables
 
     def table(self, name: str) -> DataFrame:
-        df = getattr(self, name)
-        if df is None:
-            raise ValueError(f"source table {name!r} was not loaded")
-        return df
+        if name not in self._tables:
+            raise ValueError(f"source table {name!r} was not given")
+        if not isinstance(self._tables[name], DataFrame):
+            self._tables[name] = self._tables[name]()
+        return self._tables[name]
+
+    merchants = property(lambda self: self.table("merchants"))
+    balances = property(lambda self: self.table("balances"))
+    charges = property(lambda self: self.table("charges"))
+    withdrawals = property(lambda self: self.table("withdrawals"))
+    charge_updates = property(lambda self: self.table("charge_updates"))
 
     def replace(self, **tables: DataFrame) -> "Sources":
-        values = {k: getattr(self, k) for k in SOURCE_SCHEMAS}
-        values.update(tables)
-        return Sources(**values)
-
-
-def read_parquet_sources(spark: SparkSession, folder: str, *, with_updates: bool = True) -> Sources:
-    """Read all source tables stored as Parquet under ``folder``."""
-    names = list(SOURCE_SCHEMAS)
-    if not with_updates:
-        names.remove("charge_updates")
-    tables = {name: read_table(spark, folder, name) for name in names}
-    return Sources(**tables)
+        return Sources(**(self._tables | tables))
+
+
+def read_parquet_sources(spark: SparkSession, folder: str) -> Sources:
+    """All source tables stored as Parquet under ``folder``, each opened when it is first used."""
+    return Sources(**{name: partial(read_table, spark, folder, name) for name in SOURCE_SCHEMAS})

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("merchants", "balances", "charges", "withdrawals", "charge_updates", "payouts", "fee_plans")
+TABLES = ("merchants", "balances", "charges", "withdrawals", "charge_updates", "payouts", "fee_plans", "balance_history")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
