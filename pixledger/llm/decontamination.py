@@ -34,7 +34,7 @@ from pixledger.llm.words import WORD, slices
 SEED_WORDS = 4
 #: Least alignment score, as a share of a perfect copy's.
 LEAST_SCORE = 0.6
-#: A copy of so many words counts as whole, however long the item is.
+#: Of longer items a passage is enough: as much as would be of an item of so many words.
 LONG_PASSAGE = 50
 #: Most benchmark words in a block, which bounds what is sent to each task.
 BLOCK_WORDS = 500_000
@@ -135,8 +135,8 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
-def leaks_in(words: np.ndarray, items: Items, seeds: dict[int, Seeds]) -> dict[int, tuple[float, int]]:
-    """Score and last word of the best copy of each item that the document's words hold."""
+def leaks_in(words: np.ndarray, items: Items, seeds: dict[int, Seeds]) -> dict[int, tuple[float, int, int]]:
+    """Score, first and last word of the best copy of each item that the document's words hold."""
     starts: dict[int, set[int]] = defaultdict(set)
     for n, sought in seeds.items():
         codes, places = gram_codes(words, n)
@@ -145,21 +145,25 @@ def leaks_in(words: np.ndarray, items: Items, seeds: dict[int, Seeds]) -> dict[i
             for item, offset in sought.places[code]:
                 size = len(items.words[item])
                 starts[item].add((place - offset) // size)  # one alignment for all seeds of a copy, two at a border
-    found: dict[int, tuple[float, int]] = {}
-    for item, where in starts.items():
-        size = len(items.words[item])
-        perfect = 2 * min(size, LONG_PASSAGE)
+    found: dict[int, tuple[float, int, int]] = {}
+    for number, where in starts.items():
+        item, best, copy = items.words[number], 0, None
+        size = len(item)
+        least = LEAST_SCORE * 2 * min(size, LONG_PASSAGE)
         for k in sorted(where):
             low = max(0, k * size - size // 2)
             near = words[low:(k + 2) * size + size // 2]
-            if most_score(items.words[item], near) < LEAST_SCORE * perfect:
+            if most_score(item, near) < max(least, best + 1):
                 continue
-            score, end = align(items.words[item], near)
-            share = min(1.0, score / perfect)
-            if share >= LEAST_SCORE and share > found.get(item, (0.0, 0))[0]:
-                found[item] = share, low + end - 1
-            if share == 1:  # short items may have very many copies
+            score, end = align(item, near)
+            if score >= least and score > best:
+                best, copy = score, (low, near[:end])
+            if score == 2 * size:  # short items may have very many copies
                 break
+        if copy:
+            low, near = copy
+            back = align(item[::-1], near[::-1])[1]  # the same alignment from its other end
+            found[number] = best / (2 * size), low + len(near) - back, low + len(near) - 1
     return found
 
 
@@ -176,15 +180,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items that documents hold, whole or edited.
 
     Both tables have a key column and a text column, in this order. Returns a
-    row for each document and item: the document's key, ``item_id``, ``score``
-    (1 for a perfect copy) and ``last_word``, the place where the copy ends. An
-    edited copy is found if it keeps ``SEED_WORDS`` words in a row somewhere, and
-    an item of fewer words only as an exact copy.
+    row for each document and item: the document's key, ``item_id``, ``score`` (the
+    share of the whole item that is copied, 1 for a perfect copy), ``first_word``
+    and ``last_word`` of the copy in the document, and ``item_words``. An edited
+    copy is found if it keeps ``SEED_WORDS`` words in a row somewhere, and an item
+    with fewer ``item_words`` only as an exact copy.
     Null and empty texts hold nothing; an item given twice is reported twice.
     """
     docs = docs.select(*docs.columns[:2])
     schema = T.StructType([docs.schema[0], T.StructField("item_id", benchmark.schema[0].dataType),
-                           *T.StructType.fromDDL("score double, last_word long")])
+                           *T.StructType.fromDDL("score double, first_word long, last_word long, item_words long")])
     found = [_leaks_of_block(docs, number_items(rows), schema) for rows in _blocks(benchmark)]
     return reduce(DataFrame.unionByName, found)
 
@@ -197,9 +202,9 @@ def _leaks_of_block(docs: DataFrame, items: Items, schema: T.StructType) -> Data
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(key.as_py(), items.keys[item], score, last)
+            rows = [(key.as_py(), items.keys[item], *copy, len(items.words[item]))
                     for key, text in zip(batch.column(0), batch.column(1), strict=True)
-                    for item, (score, last) in leaks_in(items.read(text.as_py()), items, seeds).items()]
+                    for item, copy in leaks_in(items.read(text.as_py()), items, seeds).items()]
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(v, kind.type) for v, kind in zip(zip(*rows), arrow, strict=True)], schema=arrow)

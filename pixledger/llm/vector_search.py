@@ -5,12 +5,15 @@ smallest value of each component, so that the sum of a query's components times
 these bounds the score of every vector in it. Each query visits blocks in the
 order of their bounds, scores whole blocks through their matrix, and stops when
 the next bound can't reach its k-th best score.
+
+Spark brings vectors and queries together; neither passes through the driver.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +23,8 @@ from pyspark.sql import functions as F
 from pixledger.llm.rows import map_batches, read_table
 
 BLOCK_ROWS = 256
-#: Most queries sent to each task at once.
-QUERIES_AT_ONCE = 4096
+#: Vectors that a task holds at once, about.
+PART_ROWS = 32_768
 
 
 class Block:
@@ -62,44 +65,54 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
 def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """The ``k`` vectors with the largest inner product for every query, itself left out.
 
-    Both tables have a long key and an array of longs, in this order; shorter
-    vectors are filled with zeros. Returns ``query_id``, ``rank`` from 1,
-    ``vec_id`` and ``score``. Queries are taken in groups of bounded size, each
-    against all vectors, which are never moved.
+    Both tables have a unique long key, never null, and an array of longs, in this order;
+    shorter vectors are filled with zeros, null ones count as empty. Returns
+    ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. Vectors are dealt
+    to parts of bounded size, ranges of keys together, and every query goes to
+    each part.
     """
-    key = queries.columns[0]
-    n, width = queries.agg(F.count("*"), F.max(F.size(queries.columns[1]))).first()
-    width = max(width or 0, vectors.agg(F.max(F.size(vectors.columns[1]))).first()[0] or 0, 1)
-    parts = n // QUERIES_AT_ONCE + 1
-    found = []
-    for part in range(parts):
-        some = queries.where(F.pmod(F.xxhash64(key), F.lit(parts)) == part).toArrow().combine_chunks().to_batches()
-        if some:
-            ids, wanted = some[0].column(0).to_numpy(), _matrix(some[0].column(1), width)
-            found.append(_search(vectors, ids, wanted, k))
-    if not found:
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    n, width = vectors.agg(F.count("*"), F.max(F.size(vectors.columns[1]))).first()
+    width = max(width or 0, queries.agg(F.max(F.size(queries.columns[1]))).first()[0] or 0, 1)
+    tasks = vectors.sparkSession.sparkContext.defaultParallelism
+    parts = max(n // PART_ROWS, min(n // BLOCK_ROWS, tasks)) + 1
+
+    def rows(df: DataFrame, part: Column, is_query: bool) -> DataFrame:
+        key, vector = df.columns[:2]
+        return df.select(part.alias("part"), F.lit(is_query).alias("is_query"), F.col(key).alias("key"),
+                         F.coalesce(F.col(vector), F.array().cast("array<long>")).alias("vector"))
+
+    own_range = F.pmod(F.xxhash64(F.floor(F.col(vectors.columns[0]) / BLOCK_ROWS)), F.lit(parts)).cast("int")
+    dealt = rows(vectors, own_range, False).unionByName(rows(queries, F.explode(F.sequence(F.lit(0), F.lit(parts - 1))), True))
+    found = map_batches(dealt.repartition("part").sortWithinPartitions("part", "is_query", "key"),
+                        partial(_search, k=k, width=width), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (reduce(DataFrame.unionByName, found).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
-
-
-def _search(vectors: DataFrame, query_ids: np.ndarray, queries: np.ndarray, k: int) -> DataFrame:
-    """Each task's best vectors for each query."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = []
-        for batch in batches:
-            order = np.argsort(ids := batch.column(0).to_numpy(), kind="stable")
-            rows = _matrix(batch.column(1), queries.shape[1])
-            blocks += [Block(ids[part], rows[part]) for at in range(0, len(ids), BLOCK_ROWS) if len(part := order[at:at + BLOCK_ROWS])]
-        if blocks:
-            for query_id, query in zip(query_ids, queries, strict=True):
-                ids, scores = search_blocks(blocks, query_id, query, k)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(ids), query_id)), pa.array(ids), pa.array(scores)],
-                                                 names=["query_id", "vec_id", "score"])
-
-    return map_batches(vectors.select(*vectors.columns[:2]), run, "query_id long, vec_id long, score long")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
+def _search(batches: Iterator[pa.RecordBatch], k: int, width: int) -> Iterator[pa.RecordBatch]:
+    """Each part's best vectors for each query. A part's vectors come before the queries, which aren't kept."""
+    part, held, blocks = None, [], []
+    for batch in batches:
+        parts, is_query, keys = (batch.column(c).to_numpy(zero_copy_only=False) for c in range(3))
+        cuts = np.flatnonzero((parts[1:] != parts[:-1]) | (is_query[1:] != is_query[:-1])) + 1
+        for start, end in itertools.pairwise([0, *cuts.tolist(), len(parts)]):
+            if start == end:
+                continue
+            if parts[start] != part:
+                part, held, blocks = parts[start], [], []
+            ids, rows = keys[start:end], _matrix(batch.column(3).slice(start, end - start), width)
+            if not is_query[start]:
+                held.append((ids, rows))
+                continue
+            if held:
+                own, vectors = (np.concatenate(c) for c in zip(*held, strict=True))
+                blocks = [Block(own[at:at + BLOCK_ROWS], vectors[at:at + BLOCK_ROWS]) for at in range(0, len(own), BLOCK_ROWS)]
+                held = []
+            if blocks:
+                best = [search_blocks(blocks, query_id, query, k) for query_id, query in zip(ids, rows, strict=True)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(ids, [len(found) for found, _ in best])), *(pa.array(np.concatenate(c)) for c in zip(*best, strict=True))],
+                    names=["query_id", "vec_id", "score"])
 
 
 def whole_components(vector: Column, scale: int = 256) -> Column:

@@ -163,6 +163,16 @@ def test_leaks_are_found_wherever_the_edits_fall(spark):
     assert found == {(k, n) for k, (n, *_) in enumerate(cases)} | {(len(texts) + n, n) for n in range(len(items))}
 
 
+def test_a_passage_of_a_long_item_scores_its_share(spark):
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(5))
+    item, other = [word() for _ in range(200)], [word() for _ in range(300)]
+    texts = [other[:70] + item[90:140] + other[70:], other + item[90:110], item[100:] + other + item]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "id long, text string")
+    bench = spark.createDataFrame([(1, " ".join(item))], "item long, text string")
+    assert sorted(map(tuple, decontamination.find_leaks(docs, bench).collect())) == [(0, 1, 0.25, 70, 119, 200), (2, 1, 1.0, 400, 599, 200)]
+
+
 def test_short_items_and_scripts_without_spaces_are_searched(spark):
     items = ["Forty two", "床前明月光疑是地上霜举头望明月低头思故乡", "สวัสดีชาวโลก", "は", "..."]
     texts = ["it is forty-two, they say", "forty or two", "他说床前明月光，疑是地上霜。举头看明月，低头思故乡！", "และสวัสดีชาวโลกครับ", "明日は雨", "..."]
@@ -242,14 +252,16 @@ def test_pieces_of_one_record_are_joined():
     assert [kind for kind, *_ in warc._records(iter([(("f", 0, 0, 0), member), (("f", 0, 0, 1), b"junk")]))] == ["record", "piece"]
 
 
-def test_vector_search_is_exact(spark):
+@pytest.mark.parametrize("part_rows", [100, 32_768])
+def test_vector_search_is_exact(spark, monkeypatch, part_rows):
+    monkeypatch.setattr(vector_search, "PART_ROWS", part_rows)
     rng = np.random.default_rng(4)
-    rows = [(k, rng.integers(-9, 9, 6).tolist()) for k in range(700)] + [(700, [1, 2])]
+    rows = [(k, rng.integers(-9, 9, 6).tolist()) for k in range(700)] + [(700, [1, 2]), (701, None)]
     vectors = spark.createDataFrame(rows, "id long, v array<long>")
     found = vector_search.top_k(vectors, vectors.where("id % 50 = 0"), 5).collect()
-    score = lambda a, b: sum(x * y for x, y in zip(rows[a][1], rows[b][1]))
+    score = lambda a, b: sum(x * y for x, y in zip(rows[a][1] or [], rows[b][1] or []))
     want = {(q, n + 1, -k, s) for q in range(0, 701, 50) for n, (s, k) in enumerate(
-        sorted(((score(q, k), -k) for k in range(701) if k != q), reverse=True)[:5])}
+        sorted(((score(q, k), -k) for k in range(702) if k != q), reverse=True)[:5])}
     assert {tuple(r) for r in found} == want
     assert vector_search.top_k(vectors.limit(0), vectors.limit(0), 5).count() == 0
 
