@@ -49,9 +49,9 @@ def similar_names(names: DataFrame) -> DataFrame:
     An edit inserts, removes or replaces one character. Empty strings are left out.
     """
     known = names.select(F.col(names.columns[0]).alias("name")).where("name != ''").withColumn("size", F.length("name"))
+    # The names are few bytes, which Spark would put into one task, but each becomes hundreds of rows.
+    known = known.repartition(int(names.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     short = known.where(F.col("size") <= SHORT + MOST_EDITS).select("name", F.explode(_shortened(F.col("name"))).alias("key"))
-    crowded = short.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    short = short.join(crowded, "key")
     long = known.where(F.col("size") > SHORT)
     filed = long.select("name", F.explode(_pieces(F.col("name"), F.col("size"), range(1))).alias("key"))
     places = F.flatten(F.array(*(_pieces(F.col("name"), F.col("size") - less, range(-MOST_EDITS, MOST_EDITS + 1))
@@ -59,12 +59,13 @@ def similar_names(names: DataFrame) -> DataFrame:
     looked_up = long.select("name", F.explode(F.array_distinct(places)).alias("key"))
 
     def meeting(left: DataFrame, right: DataFrame, which: Column) -> DataFrame:
-        return left.alias("l").join(right.alias("r"), "key").where(which).select(
+        # Spark takes the index for as small as the names and would send all of it through the driver to every task.
+        return left.alias("l").join(right.alias("r").hint("merge"), "key").where(which).select(
             F.least("l.name", "r.name").alias("name_a"), F.greatest("l.name", "r.name").alias("name_b"))
 
     met = meeting(short, short, F.col("l.name") < F.col("r.name")).union(meeting(filed, looked_up, F.col("l.name") != F.col("r.name")))
-    edits = F.levenshtein("name_a", "name_b", MOST_EDITS)
-    return met.distinct().withColumn("edits", edits).where(F.col("edits") > 0)
+    # Names up to four edits apart meet; those too far apart go before the pairs are shuffled.
+    return met.withColumn("edits", F.levenshtein("name_a", "name_b", MOST_EDITS)).where(F.col("edits") > 0).distinct()
 
 
 def lookalike_merchants(merchants: DataFrame) -> DataFrame:
@@ -76,7 +77,8 @@ def lookalike_merchants(merchants: DataFrame) -> DataFrame:
     named = merchants.select("merchant_id", normalized_col("merchant_name").alias("name")).where("name != ''").checkpoint()
     pairs = similar_names(named.select("name").distinct()).checkpoint()
     wanted = pairs.select(F.explode(F.array("name_a", "name_b")).alias("name")).distinct()
-    bearers = named.join(wanted, "name").groupBy("name").agg(F.sort_array(F.collect_list("merchant_id")).alias("merchants"))
+    # Merged, as a well compressed table of merchants also looks small enough to be sent whole.
+    bearers = named.join(wanted.hint("merge"), "name").groupBy("name").agg(F.sort_array(F.collect_list("merchant_id")).alias("merchants"))
     for side in "ab":
         pairs = pairs.join(bearers.withColumnsRenamed({"name": f"name_{side}", "merchants": f"merchants_{side}"}), f"name_{side}")
     return pairs.select("name_a", "name_b", "edits", "merchants_a", "merchants_b")

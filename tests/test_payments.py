@@ -85,6 +85,14 @@ def test_similar_names_as_by_comparing_all(spark):
     assert len(want) > 150 and sorted(map(tuple, got)) == sorted(want)
 
 
+def test_the_index_of_names_is_not_sent_through_the_driver(spark):
+    names = spark.createDataFrame([(f"padaria {k}",) for k in range(20)], "name string").distinct()
+    pairs = lookalikes.similar_names(names)
+    assert len(pairs.collect()) == 190
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "isFinalPlan=true" in plan and "SortMergeJoin" in plan and "Broadcast" not in plan.split("Initial Plan")[0]
+
+
 def test_lookalikes_ignore_case_accents_and_spaces(spark):
     rows = [(3, "Café  Sol"), (1, " CAFE SOL"), (2, "Cafe Sal"), (4, None), (5, "  "), (6, "Padaria"), (7, "cafe zum")]
     merchants = spark.createDataFrame([(*r, "ATIVO") for r in rows], "merchant_id long, merchant_name string, merchant_status string")
