lookalike_merchants: make shortened spellings after the shuffle

Symptom: the index of merchant names was shuffled as hundreds of rows a name and then read twice, far more than the merchants table itself.
Evidence: on 2,003 merchants the query wrote 6.3 MB of shuffle data and read 12 MB; nearly all of it was 454,000 index rows, most of them spellings that no other name has.
Fix: names travel once for each outline (every third character) that their shortened spellings have; the spellings are made where equal outlines meet, and only those shared by two names are joined.
Effect: at 1 GB of input CPU 531 -> 594 s, shuffle 1.09 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.00 -> 0.00 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 371 -> 237 MB; at 6 GB of input CPU 1469 -> 1409 s, shuffle 6.39 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 309 -> 309 MB; with hot keys, at 1 GB of input CPU 494 -> 614 s, shuffle 1.09 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.00 -> 0.00 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 371 -> 237 MB.

@@ -5,7 +5,10 @@ shortened spellings, so that names within two edits of each other meet there:
 
 - A name of moderate length is filed under every spelling that is left after
   taking out at most two characters. Two edits apart, two names share one of
-  them, and names that share one are at most four edits apart.
+  them, and names that share one are at most four edits apart. These spellings
+  are hundreds a name, so they are made only after a name has gone to the tasks
+  that look for them. A task is chosen by a spelling's outline, every third of
+  its characters, which many spellings of a name have in common.
 - For longer names these would be too many. They are cut into three pieces, of
   which two edits leave one whole, and looked up by the same piece, found up to
   two places further left or right, in names up to two characters shorter.
@@ -13,7 +16,7 @@ shortened spellings, so that names within two edits of each other meet there:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pixledger.functions.text import normalized_col
@@ -21,6 +24,8 @@ from pixledger.functions.text import normalized_col
 #: Longest name filed under its shortened spellings, about 1,300 of them.
 SHORT = 48
 MOST_EDITS = 2
+#: An outline is every ``STEP``-th character of a spelling.
+STEP = 3
 
 
 def _without(text: Column, place: Column) -> Column:
@@ -28,11 +33,29 @@ def _without(text: Column, place: Column) -> Column:
     return F.concat(F.substr(text, F.lit(1), place - 1), F.substr(text, place + 1))
 
 
-def _shortened(name: Column) -> Column:
-    """Hashes of ``name`` without up to two of its characters."""
-    once = F.transform(F.sequence(F.lit(1), F.length(name) + 1), lambda i: F.struct(i.alias("place"), _without(name, i).alias("text")))
+def _outlines(name: Column) -> Column:
+    """Every outline that ``name`` has without up to two of its characters, hashed, and where they are taken out.
+
+    An outline begins with characters of the name itself. From block ``first``
+    on they come from one place further, and from block ``second`` on from two.
+    """
+    blocks = F.floor(F.length(name) / STEP).cast("int")
+    moved = [F.regexp_replace(F.substr(name, F.lit(STEP + by)), f"(?s)(.).{{0,{STEP - 1}}}", "$1") for by in range(MOST_EDITS + 1)]
+
+    def outline(first: Column, second: Column) -> Column:
+        text = F.concat(F.substr(moved[0], F.lit(1), first), F.substr(moved[1], first + 1, second - first), F.substr(moved[2], second + 1))
+        return F.struct(F.hash(text).alias("outline"), first.alias("first"), second.alias("second"))
+
+    return F.flatten(F.transform(F.sequence(F.lit(0), blocks), lambda first: F.transform(
+        F.sequence(first, blocks), lambda second: outline(first, second))))
+
+
+def _shortened(name: Column, first: Column, second: Column) -> Column:
+    """Hashes of ``name`` without a character of block ``first`` and then one of block ``second``; either may be missing."""
+    places = lambda block: F.sequence(block * STEP + 1, F.least((block + 1) * STEP, F.length(name) + 1))
+    once = F.transform(places(first), lambda i: F.struct(i.alias("place"), _without(name, i).alias("text")))
     twice = F.transform(once, lambda one: F.transform(
-        F.sequence(one["place"], F.length(one["text"]) + 1), lambda i: F.xxhash64(_without(one["text"], i))))
+        F.filter(places(second), lambda j: j >= one["place"]), lambda j: F.xxhash64(_without(one["text"], j))))
     return F.array_distinct(F.flatten(twice))
 
 
@@ -43,6 +66,12 @@ def _pieces(name: Column, length: Column, shifts: range) -> Column:
                      for k in range(3) for by in shifts))
 
 
+def _shared(rows: DataFrame, *keys: str) -> DataFrame:
+    """The ``rows`` whose ``keys`` belong to more than one name."""
+    same = Window.partitionBy(*keys)
+    return rows.withColumn("_shared", F.min("name").over(same) != F.max("name").over(same)).where("_shared").drop("_shared")
+
+
 def similar_names(names: DataFrame) -> DataFrame:
     """Pairs ``name_a`` < ``name_b`` of the distinct strings in the only column of ``names`` that are one or two ``edits`` apart.
 
@@ -50,8 +79,12 @@ def similar_names(names: DataFrame) -> DataFrame:
     """
     known = names.select(F.col(names.columns[0]).alias("name")).where("name != ''").withColumn("size", F.length("name"))
     # The names are few bytes, which Spark would put into one task, but each becomes hundreds of rows.
-    known = known.repartition(int(names.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    short = known.where(F.col("size") <= SHORT + MOST_EDITS).select("name", F.explode(_shortened(F.col("name"))).alias("key"))
+    tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    known = known.repartition(tasks)
+    outlined = known.where(F.col("size") <= SHORT + MOST_EDITS).select("name", F.inline(_outlines(F.col("name")))).repartition(tasks, "outline")
+    # Equal spellings have equal outlines, so they meet where they are made. Most outlines and spellings belong to one name only.
+    spelled = _shared(outlined, "outline").select("name", "outline", F.explode(_shortened(*map(F.col, ("name", "first", "second")))).alias("key"))
+    short = _shared(spelled, "outline", "key").select("name", "key").repartition(tasks, "key").distinct()
     long = known.where(F.col("size") > SHORT)
     filed = long.select("name", F.explode(_pieces(F.col("name"), F.col("size"), range(1))).alias("key"))
     places = F.flatten(F.array(*(_pieces(F.col("name"), F.col("size") - less, range(-MOST_EDITS, MOST_EDITS + 1))

@@ -85,6 +85,28 @@ def test_similar_names_as_by_comparing_all(spark):
     assert len(want) > 150 and sorted(map(tuple, got)) == sorted(want)
 
 
+def test_spellings_are_made_where_their_outlines_meet(spark):
+    def spellings(name):
+        return {name[:i] + name[i + 1:j] + name[j + 1:] for i in range(len(name) + 1) for j in range(i, len(name) + 1)}
+
+    names = ["a", "ab", "abc", "aaaa", "👍 café", "padaria", "padarias sol do bairro"]
+    rows = spark.createDataFrame([(n,) for n in names], "name string").select("name", F.inline(lookalikes._outlines(F.col("name"))))
+    made = rows.select("name", "outline", F.explode(lookalikes._shortened(*map(F.col, ("name", "first", "second")))).alias("key")).distinct()
+    wanted = spark.createDataFrame([(n, s) for n in names for s in spellings(n)], "name string, spelling string")
+    outline = F.hash(F.regexp_replace("spelling", "..(.)|.+", "$1"))
+    keyed = wanted.select("name", outline.alias("outline"), F.xxhash64("spelling").alias("key"))
+    assert sorted(made.collect()) == sorted(keyed.collect())
+    # Only outlines travel, a small part of the spellings.
+    assert rows.where("length(name) = 22").count() * 5 < len(spellings(names[-1]))
+
+
+def test_similar_names_among_nulls_and_repeats(spark):
+    names = ["sol", "sol", None, "", "sal", "a" * 30, "a" * 31, "ab" * 15, "a" * 30]
+    pairs = lookalikes.similar_names(spark.createDataFrame([(n,) for n in names], "name string"))
+    assert sorted(map(tuple, pairs.collect())) == [("a" * 30, "a" * 31, 1), ("sal", "sol", 1)]
+    assert lookalikes.similar_names(spark.createDataFrame([], "name string")).count() == 0
+
+
 def test_the_index_of_names_is_not_sent_through_the_driver(spark):
     names = spark.createDataFrame([(f"padaria {k}",) for k in range(20)], "name string").distinct()
     pairs = lookalikes.similar_names(names)
