repair_withdrawals: shuffle small groups once for their running totals

Symptom: matching the withdrawal export with the payout register shuffled about 20 times the size of both tables.
Evidence: on 20,205 withdrawals and 20,050 payouts the query wrote 17.5 MB of shuffle data and read 18 MB; each of its three running totals sorted all rows over the cluster and shuffled them again several times, and the first matching was worked out anew for the result.
Fix: a running total adds up groups that fit one task after a single shuffle by key, and only larger groups are sorted over the cluster; the first matching is kept for its second use.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 583 -> 438 s, shuffle 1.90 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.16 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 168 -> 75 MB; at 6 GB of input CPU 1631 -> 794 s, shuffle 11.31 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 0.93 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 503 -> 268 MB; with hot keys, at 1 GB of input CPU 614 -> 480 s, shuffle 1.94 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.16 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 336 -> 75 MB.

@@ -1,9 +1,10 @@
 """Running totals per group that no single task has to add up.
 
-All rows are sorted once over the cluster, by group and order. Each sort
-partition adds up its own part of a group; a group that spans several
-partitions then takes over what the earlier ones came to, from a table with at
-most two rows for each partition.
+A group that one task can take is added up there, after a single shuffle by
+its key. The rows of larger groups are sorted over the cluster, by group and
+order. Each sort partition adds up its own part of a group; a group that spans
+several partitions then takes over what the earlier ones came to, from a table
+with at most two rows for each partition.
 """
 
 from __future__ import annotations
@@ -13,8 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pixledger.operators.crowded import crowded
 from pixledger.operators.keys import join_null_safe
 from pixledger.operators.numbering import range_sorted
+from pixledger.sources.workspace import shared_root
 
 
 def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: str, name: str) -> DataFrame:
@@ -22,6 +25,16 @@ def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[Column], v
 
     Nulls add nothing. A null key is a group of its own.
     """
+    shared_root(df.sparkSession)
+    kept = df.checkpoint()
+    large = crowded(kept, keys)
+    upto = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    small = kept.where(~large).withColumn(name, F.coalesce(F.sum(value).over(upto), F.lit(0)))
+    return small.unionByName(_spread_total(kept.where(large), keys, order, value, name))
+
+
+def _spread_total(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: str, name: str) -> DataFrame:
+    """The same for groups of any size."""
     rows = range_sorted(df, [*(F.col(k).asc_nulls_first() for k in keys), *order])
     parts = rows.groupBy(*keys, "_part").agg(F.sum(value).alias("_sum"))
     spread = parts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_parts")).where("_parts > 1").drop("_parts")

@@ -23,8 +23,7 @@ def repair_withdrawals(withdrawals: DataFrame, payouts: DataFrame) -> DataFrame:
     times are equal, and otherwise if the row lost its time of day and the
     request is of the same date. Both are numbered within such a group, and
     equal numbers match. Rows and requests without a match stay, but for
-    further copies of a row. Numbers come from one global order, so a group
-    may be larger than a task can hold.
+    further copies of a row. A group may be larger than a task can hold.
     """
     row = WITHDRAWALS.fieldNames()
     told_apart = withdrawals.select(*row, F.lit(1).alias("_one"), F.monotonically_increasing_id().alias("_row"))
@@ -32,7 +31,8 @@ def repair_withdrawals(withdrawals: DataFrame, payouts: DataFrame) -> DataFrame:
     rows = copies.select(*row, F.col("copy").cast("long").alias("copy"), F.lit(False).alias("registered"))
     requests = payouts.select("merchant_id", "requested_at", "amount", "request_id", "executed_at", F.lit(True).alias("registered"))
 
-    timed = _matched(rows.unionByName(requests, allowMissingColumns=True), ["merchant_id", "amount", "requested_at"])
+    # Kept, as both the second matching and the result read it.
+    timed = _matched(rows.unionByName(requests, allowMissingColumns=True), ["merchant_id", "amount", "requested_at"]).checkpoint()
     alone = timed.where("request IS NULL OR row IS NULL").select("merchant_id", "amount", F.coalesce("request", "row").alias("_one_side")).select(
         "merchant_id", "amount", "_one_side.*", F.to_date("_one_side.requested_at").alias("date"))
     undated = F.col("registered") | (F.col("requested_at") == F.col("date").cast("timestamp_ntz"))

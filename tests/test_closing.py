@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal as D
 
+import pytest
+
 from pixledger import jobs
 from pixledger.plans.balances import balance_drift
 from pixledger.plans.changes import monthly_closing
@@ -52,7 +54,9 @@ def test_a_drift_stays_open_until_it_is_put_right(spark):
         (day(1), day(3), D("15.00"), D("10.00"), D("5.00"), D("5.00")), (day(3), day(6), D("-5.00"), D("0.00"), D("-5.00"), D("0.00"))]
 
 
-def test_repair_drops_repeats_restores_times_and_adds_missing_requests(spark, scratch):
+@pytest.mark.parametrize("most_rows", [0, 100_000])
+def test_repair_drops_repeats_restores_times_and_adds_missing_requests(spark, scratch, monkeypatch, most_rows):
+    monkeypatch.setattr("pixledger.operators.crowded.MOST_ROWS", most_rows)
     fee = lambda net: (D("1.00"), D(net))
     withdrawals = spark.createDataFrame([
         (1, AT, "executed", D("5.00"), *fee("6.00")), (1, AT, "executed", D("5.00"), *fee("6.00")),  # one request, exported twice

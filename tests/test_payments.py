@@ -7,6 +7,7 @@ import itertools
 import random
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import functions as F
 
 from pixledger.operators.running import running_total
@@ -23,7 +24,9 @@ def _charges(spark, rows):
     return golden_sources(spark, charges=[(m, str(at or NOON), at and str(at), "CONCLUIDO", a, "0.00", a) for m, at, a in rows]).charges
 
 
-def test_running_totals_of_groups_over_several_sort_partitions(spark):
+@pytest.mark.parametrize("most_rows", [0, 1000, 100_000])
+def test_running_totals_of_groups_over_several_sort_partitions(spark, monkeypatch, most_rows):
+    monkeypatch.setattr("pixledger.operators.crowded.MOST_ROWS", most_rows)
     rng = random.Random(1)
     rows = [(rng.choice(["busy"] * 8 + ["b", "c", None]), k, rng.choice([None, *range(-5, 9)])) for k in range(3000)]
     rng.shuffle(rows)
@@ -35,6 +38,14 @@ def test_running_totals_of_groups_over_several_sort_partitions(spark):
     assert got == want
 
 
+def test_running_totals_of_small_groups_are_shuffled_once(spark):
+    df = spark.createDataFrame([(k % 50, k, 1) for k in range(2000)], "name int, k int, v long").repartition(5)
+    totals = running_total(df, ["name"], [F.col("k")], "v", "sofar")
+    assert {(r.k, r.sofar) for r in totals.collect()} == {(k, k // 50 + 1) for k in range(2000)}
+    plan = totals._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "isFinalPlan=true" in plan and plan.count("ShuffleQueryStage") == 1
+
+
 def test_payouts_see_receipts_of_their_moment_but_not_themselves(spark):
     later = NOON + dt.timedelta(microseconds=1)
     charges = _charges(spark, [(1, NOON, "100.00"), (1, None, "5.00"), (1, later, "50.00"), (2, NOON, None)])
