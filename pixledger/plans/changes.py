charge_status_history: compare a charge's changes after one shuffle

Symptom: the history of charges shuffled three times the size of the charges and their change log.
Evidence: on 150,000 charges and 42,957 changes the query wrote 28.5 MB of shuffle data and read 38 MB; all versions were sorted over the cluster twice and joined with their neighbours by number, each join shuffling them again.
Fix: charges and changes are shuffled once by charge and compared in order of time by window functions; only charges with more than 100,000 changes are still numbered over the whole cluster.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 548 -> 287 s, shuffle 2.98 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.22 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 369 -> 38 MB; at 6 GB of input CPU 2052 -> 711 s, shuffle 18.05 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 2.20 -> 1.32 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 537 -> 84 MB; with hot keys, at 1 GB of input CPU 532 -> 285 s, shuffle 2.98 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.22 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 369 -> 38 MB.

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pixledger.functions.money import or_zero
+from pixledger.operators.crowded import crowded
 from pixledger.operators.numbering import number_rows
 from pixledger.schemas import SETTLED_CHARGE
 from pixledger.sources.tables import Sources
@@ -55,9 +56,44 @@ def charge_status_history(charges: DataFrame, updates: DataFrame) -> DataFrame:
     """Every charge's versions of status and payment time, each with the time it was valid.
 
     The first version is the charge as stored; each later one is a logged
-    change that altered it. Versions are numbered in one global order and
-    compared with their neighbours by equi-joins on these numbers, so a charge
-    with very many changes is spread over many tasks.
+    change that altered it. A charge and its changes are shuffled once and
+    compared in order of time. Only charges with more changes than one task
+    may take are spread over many.
+    """
+    large = crowded(updates, ["charge_id"])
+    return _versions(charges.where(~large), updates.where(~large)).unionByName(
+        _spread_versions(charges.where(large), updates.where(large)))
+
+
+def _versions(charges: DataFrame, updates: DataFrame) -> DataFrame:
+    stored = charges.select("charge_id", F.lit(False).alias("_change"), F.lit(None).cast("timestamp_ntz").alias("valid_from"), "status", "paid_at")
+    changes = updates.select("charge_id", F.lit(True).alias("_change"), F.col("changed_at").alias("valid_from"), "status", "paid_at")
+    time = [F.col("_change"), F.col("valid_from").asc_nulls_first()]
+    in_time = Window.partitionBy("charge_id").orderBy(*time)
+    # Of changes at one time the winner comes first. Charges that aren't stored begin with a change.
+    ranked = Window.partitionBy("charge_id").orderBy(*time, F.col("status").desc_nulls_last(), F.col("paid_at").desc_nulls_last())
+
+    def differs(order: WindowSpec, *columns: str) -> Column:
+        return ~F.struct(*columns).eqNullSafe(F.lag(F.struct(*columns)).over(order))
+
+    # These rows take far less room shuffled than sorted, so Spark would put too many into one task.
+    tasks = int(charges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    states = stored.unionByName(changes).where("charge_id IS NOT NULL").repartition(tasks, "charge_id").select(
+        "*", differs(ranked, "_change", "valid_from").alias("_wins"),
+        F.first("_change").over(ranked.rowsBetween(Window.unboundedPreceding, 0)).alias("_unknown")).where("(_wins OR NOT _change) AND NOT _unknown")
+    versions = states.withColumn("_altered", differs(in_time, "status", "paid_at")).where("_altered").select(
+        "*", F.row_number().over(in_time).cast("long").alias("_at"), F.lead("valid_from").over(in_time).alias("valid_to"),
+        F.count_if(F.col("valid_from").isNull()).over(Window.partitionBy("charge_id")).alias("_starts"))
+    # One start a charge; should it be stored twice with different states, its versions count from either.
+    return versions.withColumn("_start", F.explode(F.sequence(F.lit(1).cast("long"), "_starts"))).select(
+        "charge_id", (F.col("_at") - F.col("_start") + 1).alias("version"), "status", "paid_at", "valid_from", "valid_to")
+
+
+def _spread_versions(charges: DataFrame, updates: DataFrame) -> DataFrame:
+    """The same for charges with any number of changes.
+
+    Versions are numbered in one global order and compared with their
+    neighbours by equi-joins on these numbers.
     """
     first = charges.select("charge_id", F.lit(None).cast("timestamp_ntz").alias("valid_from"), "status", "paid_at")
     changes = updates.groupBy("charge_id", F.col("changed_at").alias("valid_from")).agg(
