repair_withdrawals: keep all shuffle partitions in running totals

Symptom: on large tables a running total put too many rows into one task, as rows take far less room shuffled than sorted.
Evidence: by Spark's event log, with 2 million withdrawals and 2 million payouts the largest task took 168 MB; in payout_funding, which uses the same totals, it took 252 MB.
Fix: groups are dealt to the session's number of shuffle partitions, which Spark doesn't merge.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 583 -> 438 s, shuffle 1.90 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.16 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 168 -> 75 MB; at 6 GB of input CPU 1631 -> 794 s, shuffle 11.31 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 0.93 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 503 -> 268 MB; with hot keys, at 1 GB of input CPU 614 -> 480 s, shuffle 1.94 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.16 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 336 -> 75 MB.

@@ -29,7 +29,9 @@ def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[Column], v
     kept = df.checkpoint()
     large = crowded(kept, keys)
     upto = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    small = kept.where(~large).withColumn(name, F.coalesce(F.sum(value).over(upto), F.lit(0)))
+    # A fixed number of partitions, as Spark would merge them by their size before the sort.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    small = kept.where(~large).repartition(tasks, *keys).withColumn(name, F.coalesce(F.sum(value).over(upto), F.lit(0)))
     return small.unionByName(_spread_total(kept.where(large), keys, order, value, name))
 
 
